@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinegrid.functions.numbers import format_fixed
 from cinegrid.functions.text import parse_finite_double, parse_int, split_fields, strip_space, trimmed_field
 
 BLOCK_ROWS = 100
@@ -226,32 +227,31 @@ def validation_report(lines: DataFrame, order_col: str = "line_id") -> DataFrame
 # ---------------------------------------------------------------- text layout
 
 
-def _grid_lines(data: Column, rows: int, cols: int) -> Column:
+def _grid_lines(data: Column, cols: int) -> Column:
     """The block as ``rows`` lines of ``cols`` cells ``<TAB>%.3f``, each line
-    followed by a line feed."""
-    return F.array_join(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(rows - 1)),
-            lambda r: F.concat(
-                F.array_join(
-                    F.transform(F.slice(data, r * cols + 1, cols), lambda x: F.format_string("\t%.3f", x)), ""
-                ),
-                F.lit("\n"),
-            ),
+    followed by a line feed.
+
+    One pass over the array: the lambda sees each element once, with its
+    index deciding where a line ends, so ``data`` is evaluated once per block.
+    """
+    cells = F.transform(
+        data,
+        lambda x, k: F.concat(
+            F.lit("\t"), format_fixed(x, 3), F.when((k + 1) % cols == 0, F.lit("\n")).otherwise(F.lit(""))
         ),
-        "",
     )
+    return F.array_join(cells, "")
 
 
-def tsv_block_record(bi: Column, bj: Column, data: Column, rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> Column:
+def tsv_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
     """``bi<TAB>bj<TAB>``, the grid, then an empty line."""
-    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), _grid_lines(data, rows, cols), F.lit("\n"))
+    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), _grid_lines(data, cols), F.lit("\n"))
 
 
-def tuple_block_record(bi: Column, bj: Column, data: Column, rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> Column:
+def tuple_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
     """``((bi,bj),``, the grid, then ``)``."""
     return F.concat(
-        F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), _grid_lines(data, rows, cols), F.lit(")\n")
+        F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), _grid_lines(data, cols), F.lit(")\n")
     )
 
 
