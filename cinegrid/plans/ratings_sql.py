@@ -143,3 +143,15 @@ b AS (SELECT lag, CASE WHEN lag < 0 THEN 'early' WHEN lag < 86400000000 THEN 'sa
 SELECT bucket, count(*) AS events, CAST(trunc(max(lag) / 3600000000) AS BIGINT) AS max_lag_hours FROM b GROUP BY bucket
 """
 
+
+STREAMING_USER_SCORES_SQL = _CHECKED + """
+SELECT user_id, count(*) AS ratings, CAST(trunc(CAST(sum(rating) AS DOUBLE) / count(*) * 10) AS INT) AS score
+FROM cl GROUP BY user_id
+"""
+
+# On time: ingested before 00:00 UTC of the third day after rated_on.
+STREAMING_DAILY_MOVIE_RATINGS_SQL = _CHECKED + """
+SELECT movie_id, rated_on, count(*) AS ratings, avg(rating) AS mean_rating FROM cl
+WHERE epoch_us(ingested_at) < (CAST(date_diff('day', DATE '1970-01-01', rated_on) AS BIGINT) + 3) * 86400000000
+GROUP BY movie_id, rated_on
+"""
