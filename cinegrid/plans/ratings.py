@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cinegrid.operators import analytics as an
 from cinegrid.operators import catalog as cat
 from cinegrid.operators import events as ev
+from cinegrid.operators import prediction as pr
 from cinegrid.operators import rating_log as rl
 from cinegrid.operators.sampling import stratified_sample
-from cinegrid.session import new_run_dir, read_table
+from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.storage import complete_partitions
 
 CURRENT_SCHEMA = (
@@ -214,3 +215,15 @@ def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_rating_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     clean = _clean(spark, tables_dir).select("event_id", "movie_id", "user_id", "rating")
     return stratified_sample(clean, "movie_id", "event_id", fraction=0.01, seed=seed)
+
+
+def _checkpointer(spark: SparkSession):
+    work_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
+def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out current ratings scored by a bias model fitted on the rest."""
+    train, test = pr.holdout_split(_current(spark, tables_dir))
+    mu, users, movies = pr.fit_biases(train, _checkpointer(spark))
+    return pr.predict(test.select("user_id", "movie_id", "rating"), mu, users, movies)
