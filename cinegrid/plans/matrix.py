@@ -42,10 +42,11 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv") -> None:
-    """Write one text record per block, ascending by ``(bi, bj)``."""
+def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols: int = mx.BLOCK_COLS) -> None:
+    """Write one text record per block, ascending by ``(bi, bj)``; ``cols``
+    is the block width."""
     make = mx.tsv_block_record if layout == "tsv" else mx.tuple_block_record
-    records = blocks.select("bi", "bj", make(F.col("bi"), F.col("bj"), F.col("data")).alias("record"))
+    records = blocks.select("bi", "bj", make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
     # The text writer ends every record with a line feed; the record already
     # ends with one, so drop it from the value.
     value = F.expr("substring(record, 1, length(record) - 1)")
