@@ -152,43 +152,53 @@ def run_streaming_daily_movie_ratings(
     state_path: str,
     checkpoint: str,
     lateness_days: int = 3,
+    disorder_hours: int = 24,
     available_now: bool = True,
 ):
     """Count on-time ratings per (movie, rated_on day); set late ones aside.
 
     An event is on time when ``ingested_at`` is before 00:00 UTC of
-    ``rated_on + lateness_days``. Per batch: late events are counted per day
-    into ``late/``; on-time counts are added to the open days; a day whose
-    deadline the stream has passed (by the largest ``ingested_at`` seen) can
-    no longer change and is appended once to ``final/``. Each event id counts
-    once (de-duplication state).
+    ``rated_on + lateness_days``. The stream's frontier is the largest
+    ``ingested_at`` seen; events may arrive out of ``ingested_at`` order by
+    up to ``disorder_hours``, so a day closes once the frontier less that
+    allowance has passed its deadline. Per batch: late events (and the rare
+    event whose day had already closed when it arrived) are counted per day
+    into ``late/``; on-time counts are added to the open days; a closed day
+    can no longer change and is appended once to ``final/``. Each event id
+    counts once (de-duplication state), and every batch's output is keyed by
+    its batch id, so a replayed batch after a restart overwrites itself.
     """
     open_path, final_path, late_path = f"{state_path}/open", f"{state_path}/final", f"{state_path}/late"
     progress_path = f"{state_path}/progress"
     deadline_us = (F.unix_date("rated_on").cast("bigint") + F.lit(lateness_days)) * F.lit(DAY_US)
+    allowance_us = disorder_hours * 3_600_000_000
     unique = clean_stream(events, movies).dropDuplicates(["event_id"])
 
+    def closed_by(frontier_us: int | None):
+        if frontier_us is None:
+            return F.lit(False)
+        return F.lit(frontier_us - allowance_us).cast("bigint") >= deadline_us
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_on_time", F.unix_micros("ingested_at") < deadline_us).persist()
+        earlier = [b for b in committed_batches(spark, progress_path) if b < batch_id]
+        previous = spark.read.parquet(f"{progress_path}/batch_id={earlier[-1]}").first()["frontier_us"] if earlier else None
+        on_time = (F.unix_micros("ingested_at") < deadline_us) & ~closed_by(previous)
+        tagged = batch.withColumn("_on_time", on_time).persist()
         late = tagged.where(~F.col("_on_time")).groupBy("rated_on").agg(F.count(F.lit(1)).alias("late_events"))
         write_batch(late, late_path, batch_id)
-        # The stream's event-time frontier: the largest ingested_at so far.
-        frontier = tagged.select(F.unix_micros(F.max("ingested_at")).alias("frontier_us"))
-        earlier = [b for b in committed_batches(spark, progress_path) if b < batch_id]
-        if earlier:
-            frontier = frontier.unionByName(spark.read.parquet(f"{progress_path}/batch_id={earlier[-1]}"))
-        write_batch(frontier.agg(F.max("frontier_us").alias("frontier_us")), progress_path, batch_id)
-        frontier_us = spark.read.parquet(f"{progress_path}/batch_id={batch_id}").first()["frontier_us"]
+        frontier = tagged.agg(F.unix_micros(F.max("ingested_at")).alias("frontier_us")).first()["frontier_us"]
+        frontier = max(x for x in (frontier, previous, -(2**62)) if x is not None)
+        write_batch(spark.createDataFrame([(frontier,)], "frontier_us bigint"), progress_path, batch_id)
         counts = tagged.where("_on_time").groupBy("movie_id", "rated_on").agg(
             F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total")
         )
         older = [b for b in committed_batches(spark, open_path) if b < batch_id]
         if older:
-            counts = counts.unionByName(spark.read.parquet(f"{open_path}/batch_id={older[-1]}"))
+            counts = counts.unionByName(spark.read.parquet(f"{open_path}/batch_id={older[-1]}").drop("batch_id"))
         merged = counts.groupBy("movie_id", "rated_on").agg(
             F.sum("ratings").cast("bigint").alias("ratings"), F.sum("total").cast("bigint").alias("total")
         )
-        closed = F.lit(frontier_us is not None) & (F.lit(frontier_us or 0).cast("bigint") >= deadline_us)
+        closed = closed_by(frontier)
         write_batch(merged.where(closed), final_path, batch_id)
         write_batch(merged.where(~closed), open_path, batch_id)
         tagged.unpersist()
