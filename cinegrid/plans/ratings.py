@@ -11,6 +11,8 @@ from cinegrid.operators import catalog as cat
 from cinegrid.operators import events as ev
 from cinegrid.operators import prediction as pr
 from cinegrid.operators import rating_log as rl
+from cinegrid.operators import recommend as rec
+from cinegrid.operators import similarity as sim
 from cinegrid.operators.sampling import stratified_sample
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.storage import complete_partitions
@@ -227,3 +229,20 @@ def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = pr.holdout_split(_current(spark, tables_dir))
     mu, users, movies = pr.fit_biases(train, _checkpointer(spark))
     return pr.predict(test.select("user_id", "movie_id", "rating"), mu, users, movies)
+
+
+def movie_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of movie pairs with at least 50 common raters."""
+    return sim.movie_pair_correlation(_current(spark, tables_dir))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best unseen movies from an ALS model of current
+    ratings, with the movie's clean title."""
+    work_root(spark)
+    current = _current(spark, tables_dir).select("user_id", "movie_id", "rating").checkpoint(eager=True)
+    model = rec.fit_als(current)
+    titles = cat.clean_catalog(_movies(spark, tables_dir)).select("movie_id", "title")
+    return rec.recommend_unseen(model, current, k).join(titles, "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "score"
+    )

@@ -155,3 +155,16 @@ SELECT movie_id, rated_on, count(*) AS ratings, avg(rating) AS mean_rating FROM
 WHERE epoch_us(ingested_at) < (CAST(date_diff('day', DATE '1970-01-01', rated_on) AS BIGINT) + 3) * 86400000000
 GROUP BY movie_id, rated_on
 """
+
+MOVIE_PAIR_CORRELATION_SQL = _CHECKED + """,
+pairs AS (
+  SELECT x.movie_id AS movie_a, y.movie_id AS movie_b, count(*) AS n,
+         sum(x.rating) AS sa, sum(y.rating) AS sb,
+         sum(x.rating * x.rating) AS saa, sum(y.rating * y.rating) AS sbb, sum(x.rating * y.rating) AS sab
+  FROM cur x JOIN cur y ON x.user_id = y.user_id AND x.movie_id < y.movie_id
+  GROUP BY 1, 2)
+SELECT movie_a, movie_b, n AS common_users,
+       CASE WHEN n * saa - sa * sa > 0 AND n * sbb - sb * sb > 0
+            THEN (n * sab - sa * sb) / (sqrt(n * saa - sa * sa) * sqrt(n * sbb - sb * sb)) END AS correlation
+FROM pairs WHERE n >= 50
+"""
