@@ -1,14 +1,17 @@
 """Numeric text formatting built from arithmetic and string built-ins.
 
 ``format_string('%.3f', x)`` calls Java's formatter once per value, which is
-slow for dense grids of millions of cells. The expression here rounds half up
-on ``|x| * 10^d`` and assembles the digits, which gives the same text as
-``%.3f`` for values that are not exact rounding ties, such as values with at
-most two decimals.
+slow for dense grids of millions of cells. Both forms here round half up on
+the shortest decimal text of ``|x| * 10^d`` and assemble the digits, which
+gives the same text as ``%.3f`` for values that are not exact rounding ties,
+such as values with at most two decimals: ``format_fixed`` as a column
+expression and ``fixed_text`` for one Python float inside vectorized code.
 """
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +29,12 @@ def format_fixed(x: Column, decimals: int = 3) -> Column:
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     text = F.concat(sign, whole.cast("string"), F.lit("."), frac)
     return F.when(x == 0, F.lit("0." + "0" * decimals)).otherwise(text)
+
+
+def fixed_text(x: float, decimals: int = 3) -> str:
+    """The text :func:`format_fixed` gives for one value."""
+    if x == 0:
+        return "0." + "0" * decimals
+    scaled = int(Decimal(repr(abs(x) * 10**decimals)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    whole, frac = divmod(scaled, 10**decimals)
+    return ("-" if x < 0 else "") + f"{whole}.{frac:0{decimals}d}"

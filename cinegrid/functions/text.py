@@ -6,7 +6,7 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Syntax of a whole number with an optional sign.
@@ -80,3 +80,16 @@ def split_fields(c: str | Column, sep: str = ",") -> Column:
 def trimmed_field(fields: Column, index: int) -> Column:
     """Field ``index`` (zero-based) of a split array, trimmed; null when absent."""
     return strip_space(F.get(fields, index))
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, with its columns computed exactly once per row.
+
+    Catalyst moves a filter on a derived column below the projection that
+    derives it by copying the column's expression into the filter, so a
+    filter on a parse result (``reason IS NULL``, or the ``IS NOT NULL``
+    checks a join or aggregate infers) would run the whole parse again.
+    A one-element ``inline`` is a generator, and filters on a generator's
+    output stay above it: later filters read the parsed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegrid.functions.text import split_fields, strip_space
+from cinegrid.functions.text import parsed_once, split_fields, strip_space
 
 # A vertex id: a whole number from 0 to 2^63 - 1.
 VERTEX_ID = r"^[0-9]+$"
@@ -40,21 +40,25 @@ def classify_graph_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(trimmed, r",\z", "")
     fields = F.transform(split_fields(body), lambda f: F.regexp_replace(f, r"^\s+|\s+\z", ""))
     ids = F.transform(fields, lambda f: F.when(f.rlike(VERTEX_ID), f.try_cast("bigint")))
-    valid = F.forall(ids, lambda x: x.isNotNull())
+    # Stacked projections: the neighbour list is parsed once.
+    staged = lines.select("*", trailing.alias("trailing_comma"), (body == "").alias("_blank"), ids.alias("_ids"))
+    valid = F.forall(F.col("_ids"), lambda x: x.isNotNull())
     kind = (
-        F.when(body == "", F.lit("blank"))
+        F.when(F.col("_blank"), F.lit("blank"))
         .when(~valid, F.lit("malformed"))
-        .when(F.size(ids) == 1, F.lit("lone"))
+        .when(F.size(F.col("_ids")) == 1, F.lit("lone"))
         .otherwise(F.lit("adjacency"))
     )
-    parsed = lines.select("*", trailing.alias("trailing_comma"), ids.alias("_ids"), kind.alias("kind"))
+    parsed = staged.select("*", kind.alias("kind"))
     is_valid = F.col("kind").isin("lone", "adjacency")
-    return parsed.select(
-        *[c for c in lines.columns],
-        "trailing_comma",
-        "kind",
-        F.when(is_valid, F.get(F.col("_ids"), 0)).alias("id"),
-        F.when(is_valid, F.slice(F.col("_ids"), 2, F.greatest(F.size(F.col("_ids")) - 1, F.lit(0)))).alias("adj"),
+    return parsed_once(
+        parsed.select(
+            *[c for c in lines.columns],
+            "trailing_comma",
+            "kind",
+            F.when(is_valid, F.get(F.col("_ids"), 0)).alias("id"),
+            F.when(is_valid, F.slice(F.col("_ids"), 2, F.greatest(F.size(F.col("_ids")) - 1, F.lit(0)))).alias("adj"),
+        )
     )
 
 

@@ -2,8 +2,8 @@
 
 A matrix arrives as unordered ``I,J,V`` lines (zero-based row, column and a
 value) with no declared shape. Work stays sparse - one row per cell - until a
-result must be dense; dense 100x100 blocks are built last, from rows of
-cells, in two bounded steps (cells -> block rows -> blocks).
+result must be dense; dense 100x100 blocks are built last, one bounded
+group of cells per block.
 
 Blocks are ``(bi, bj, data)`` with ``data`` a row-major ARRAY<DOUBLE> of
 ``rows * cols`` values: element ``li * cols + lj`` holds cell
@@ -12,11 +12,13 @@ Blocks are ``(bi, bj, data)`` with ``data`` a row-major ARRAY<DOUBLE> of
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegrid.functions.numbers import format_fixed
-from cinegrid.functions.text import parse_finite_double, parse_int, split_fields, strip_space, trimmed_field
+from cinegrid.functions.numbers import fixed_text
+from cinegrid.functions.text import parse_finite_double, parse_int, parsed_once, split_fields, strip_space, trimmed_field
 
 BLOCK_ROWS = 100
 BLOCK_COLS = 100
@@ -33,23 +35,31 @@ def classify_matrix_lines(lines: DataFrame) -> DataFrame:
     has exactly three comma-separated fields: whole numbers ``i`` and ``j``
     from 0 to 2147483647 and a finite decimal ``v`` (exponent allowed).
     """
-    clean = strip_space("line")
-    fields = split_fields(clean)
-    i = parse_int(trimmed_field(fields, 0))
-    j = parse_int(trimmed_field(fields, 1))
-    v = parse_finite_double(trimmed_field(fields, 2))
-    numeric = (F.size(fields) == 3) & i.isNotNull() & j.isNotNull() & v.isNotNull()
+    # Each step is its own projection, so every field is parsed once and the
+    # later steps only read the parsed columns.
+    fields = lines.select("*", strip_space("line").alias("_clean")).select("*", split_fields("_clean").alias("_fields"))
+    parsed = fields.select(
+        "*",
+        parse_int(trimmed_field(F.col("_fields"), 0)).alias("_i"),
+        parse_int(trimmed_field(F.col("_fields"), 1)).alias("_j"),
+        parse_finite_double(trimmed_field(F.col("_fields"), 2)).alias("_v"),
+    )
+    numeric = (F.size("_fields") == 3) & F.col("_i").isNotNull() & F.col("_j").isNotNull() & F.col("_v").isNotNull()
     reason = (
-        F.when(clean == "", F.lit("blank"))
-        .when(numeric & ((i < 0) | (j < 0)), F.lit("negative_index"))
+        F.when(F.col("_clean") == "", F.lit("blank"))
+        .when(numeric & ((F.col("_i") < 0) | (F.col("_j") < 0)), F.lit("negative_index"))
         .when(~numeric, F.lit("malformed"))
     )
-    return lines.select(
-        "*",
-        F.when(reason.isNull(), i).alias("i"),
-        F.when(reason.isNull(), j).alias("j"),
-        F.when(reason.isNull(), v).alias("v"),
-        reason.alias("reason"),
+    with_reason = parsed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return parsed_once(
+        with_reason.select(
+            *lines.columns,
+            F.when(ok, F.col("_i")).alias("i"),
+            F.when(ok, F.col("_j")).alias("j"),
+            F.when(ok, F.col("_v")).alias("v"),
+            "reason",
+        )
     )
 
 
@@ -91,36 +101,22 @@ def block_coords(entries: DataFrame, rows: int = BLOCK_ROWS, cols: int = BLOCK_C
 def to_blocks(cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
     """Gather distinct cells ``(*keys, i, j, v)`` into zero-filled dense blocks.
 
-    Step 1 groups by block row and builds ``cols`` values from at most
-    ``cols`` cells; step 2 groups by block and stacks at most ``rows`` block
-    rows, padding missing rows with zeros. Both groups are bounded by the
-    block shape whatever the data size. A stored -0.0 becomes +0.0.
+    Cells are shuffled by block; each group holds at most ``rows * cols``
+    cells, whatever the data size, and is scattered into a zero array with
+    numpy on Arrow batches. A stored -0.0 becomes +0.0.
     """
-    c = block_coords(cells, rows, cols)
-    row_keys = [*keys, "bi", "bj", "li"]
-    block_rows = c.groupBy(*row_keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("lj", "v"))).alias("_cells")
-    ).select(
-        *row_keys,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(cols - 1)),
-            lambda x: F.coalesce(F.try_element_at(F.col("_cells"), x), F.lit(0.0)) + F.lit(0.0),
-        ).alias("_row"),
-    )
-    zeros = F.array_repeat(F.lit(0.0), cols)
-    return block_rows.groupBy(*keys, "bi", "bj").agg(
-        F.map_from_entries(F.collect_list(F.struct("li", "_row"))).alias("_rows")
-    ).select(
-        *keys,
-        "bi",
-        "bj",
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(rows - 1)),
-                lambda r: F.coalesce(F.try_element_at(F.col("_rows"), r), zeros),
-            )
-        ).alias("data"),
-    )
+    c = block_coords(cells, rows, cols).select(*keys, "bi", "bj", "li", "lj", "v")
+    key_types = ", ".join(f"{k} {c.schema[k].dataType.simpleString()}" for k in keys)
+    schema = (key_types + ", " if key_types else "") + "bi int, bj int, data array<double>"
+
+    def scatter(pdf: pd.DataFrame) -> pd.DataFrame:
+        data = np.zeros(rows * cols)
+        data[pdf["li"].to_numpy() * cols + pdf["lj"].to_numpy()] = pdf["v"].to_numpy(dtype=np.float64)
+        out = {k: [pdf[k].iat[0]] for k in (*keys, "bi", "bj")}
+        out["data"] = [data + 0.0]
+        return pd.DataFrame(out)
+
+    return c.groupBy(*keys, "bi", "bj").applyInPandas(scatter, schema)
 
 
 def _add_arrays(a: Column, b: Column) -> Column:
@@ -227,31 +223,34 @@ def validation_report(lines: DataFrame, order_col: str = "line_id") -> DataFrame
 # ---------------------------------------------------------------- text layout
 
 
-def _grid_lines(data: Column, cols: int) -> Column:
-    """The block as ``rows`` lines of ``cols`` cells ``<TAB>%.3f``, each line
-    followed by a line feed.
+def _grid_text(cols: int):
+    """A vectorized function from block arrays to their grids: ``rows`` lines
+    of ``cols`` cells ``<TAB>%.3f``, each line followed by a line feed.
+    Zeros, the bulk of a sparse block, take a shared constant."""
 
-    One pass over the array: the lambda sees each element once, with its
-    index deciding where a line ends, so ``data`` is evaluated once per block.
-    """
-    cells = F.transform(
-        data,
-        lambda x, k: F.concat(
-            F.lit("\t"), format_fixed(x, 3), F.when((k + 1) % cols == 0, F.lit("\n")).otherwise(F.lit(""))
-        ),
-    )
-    return F.array_join(cells, "")
+    @F.pandas_udf("string")
+    def grid(data: pd.Series) -> pd.Series:
+        out = []
+        for values in data:
+            a = np.asarray(values, dtype=np.float64)
+            cells = np.full(a.shape, "\t0.000", dtype=object)
+            for k in np.flatnonzero(a):
+                cells[k] = "\t" + fixed_text(float(a[k]), 3)
+            out.append("".join("".join(line) + "\n" for line in cells.reshape(-1, cols)))
+        return pd.Series(out, dtype=object)
+
+    return grid
 
 
 def tsv_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
     """``bi<TAB>bj<TAB>``, the grid, then an empty line."""
-    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), _grid_lines(data, cols), F.lit("\n"))
+    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), _grid_text(cols)(data), F.lit("\n"))
 
 
 def tuple_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
     """``((bi,bj),``, the grid, then ``)``."""
     return F.concat(
-        F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), _grid_lines(data, cols), F.lit(")\n")
+        F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), _grid_text(cols)(data), F.lit(")\n")
     )
 
 

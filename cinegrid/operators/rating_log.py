@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cinegrid.functions.text import (
     parse_int,
     parse_mdy_date,
+    parsed_once,
     split_fields,
     strip_space,
     strip_trailing_space,
@@ -45,24 +46,32 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     is invalid. A data line is valid when its first two comma-separated
     fields, trimmed, are whole numbers in INT range; later fields are ignored.
     """
-    clean = strip_space("line")
-    fields = split_fields(clean)
-    user = parse_int(trimmed_field(fields, 0))
-    rating = parse_int(trimmed_field(fields, 1))
+    # Stacked projections: every field is parsed once, later steps read
+    # the parsed columns.
+    fields = lines.select("*", strip_space("line").alias("_clean")).select("*", split_fields("_clean").alias("_fields"))
+    parsed = fields.select(
+        "*",
+        parse_int(trimmed_field(F.col("_fields"), 0)).alias("_user"),
+        parse_int(trimmed_field(F.col("_fields"), 1)).alias("_rating"),
+    )
     reason = (
-        F.when(clean == "", F.lit("blank"))
-        .when(clean.endswith(":"), F.lit("header"))
-        .when(F.size(fields) < 2, F.lit("missing_field"))
-        .when(user.isNull(), F.lit("bad_user"))
-        .when(rating.isNull(), F.lit("bad_rating"))
+        F.when(F.col("_clean") == "", F.lit("blank"))
+        .when(F.col("_clean").endswith(":"), F.lit("header"))
+        .when(F.size("_fields") < 2, F.lit("missing_field"))
+        .when(F.col("_user").isNull(), F.lit("bad_user"))
+        .when(F.col("_rating").isNull(), F.lit("bad_rating"))
     )
-    return lines.select(
-        "line_id",
-        "log_file",
-        "line",
-        F.when(reason.isNull(), user).alias("user_id"),
-        F.when(reason.isNull(), rating).alias("rating"),
-        reason.alias("reason"),
+    with_reason = parsed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return parsed_once(
+        with_reason.select(
+            "line_id",
+            "log_file",
+            "line",
+            F.when(ok, F.col("_user")).alias("user_id"),
+            F.when(ok, F.col("_rating")).alias("rating"),
+            "reason",
+        )
     )
 
 
@@ -110,28 +119,35 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     ``out_of_range`` or ``malformed``. A data line has exactly three fields:
     whole-number user, whole-number rating and a real M/D/YYYY date.
     """
-    clean = strip_space("line")
-    fields = split_fields(clean)
-    header_movie = F.when(clean.rlike(HEADER_PATTERN), F.regexp_replace(clean, ":$", "").try_cast("int"))
-    user = parse_int(trimmed_field(fields, 0))
-    rating = parse_int(trimmed_field(fields, 1))
-    rated_on = parse_mdy_date(trimmed_field(fields, 2))
-    well_formed = (F.size(fields) == 3) & user.isNotNull() & rating.isNotNull() & rated_on.isNotNull()
+    fields = lines.select("*", strip_space("line").alias("_clean")).select("*", split_fields("_clean").alias("_fields"))
+    clean = F.col("_clean")
+    parsed = fields.select(
+        "*",
+        F.when(clean.rlike(HEADER_PATTERN), F.regexp_replace(clean, ":$", "").try_cast("int")).alias("_header"),
+        parse_int(trimmed_field(F.col("_fields"), 0)).alias("_user"),
+        parse_int(trimmed_field(F.col("_fields"), 1)).alias("_rating"),
+        parse_mdy_date(trimmed_field(F.col("_fields"), 2)).alias("_rated_on"),
+    )
+    user, rating, rated_on = F.col("_user"), F.col("_rating"), F.col("_rated_on")
+    well_formed = (F.size("_fields") == 3) & user.isNotNull() & rating.isNotNull() & rated_on.isNotNull()
     kind = (
         F.when(clean == "", F.lit("blank"))
-        .when(header_movie.isNotNull(), F.lit("header"))
+        .when(F.col("_header").isNotNull(), F.lit("header"))
         .when(well_formed & rating.between(1, 5), F.lit("data"))
         .when(well_formed, F.lit("out_of_range"))
         .otherwise(F.lit("malformed"))
     )
-    data = kind.isin("data", "out_of_range")
-    return lines.select(
-        "*",
-        header_movie.alias("header_movie"),
-        F.when(data, user).alias("user_id"),
-        F.when(data, rating).alias("rating"),
-        F.when(data, rated_on).alias("rated_on"),
-        kind.alias("kind"),
+    with_kind = parsed.select("*", kind.alias("kind"))
+    data = F.col("kind").isin("data", "out_of_range")
+    return parsed_once(
+        with_kind.select(
+            *lines.columns,
+            F.col("_header").alias("header_movie"),
+            F.when(data, user).alias("user_id"),
+            F.when(data, rating).alias("rating"),
+            F.when(data, rated_on).alias("rated_on"),
+            "kind",
+        )
     )
 
 

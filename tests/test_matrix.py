@@ -127,3 +127,18 @@ def test_saved_blocks_reload_for_a_later_addition(spark, data_root, tmp_dir):
     assert sparse(mx.nonzero_cells(later)) == sparse(mx.nonzero_cells(jobs.block_add_outer(spark, tables)))
     with pytest.raises(Exception):
         jobs.save_blocks(blocks, f"{tmp_dir}/blocks")
+
+
+def test_fixed_text_agrees_with_column_formatting(spark):
+    import random
+
+    from cinegrid.functions.numbers import fixed_text, format_fixed
+
+    rnd = random.Random(5)
+    values = [0.0, -0.0, 0.0005, -0.0005, 1.0005, 2.675, 125.0, -3.14159, 1e-9, 123456.789]
+    values += [round(rnd.uniform(-1000, 1000), rnd.choice([0, 1, 2, 3, 4])) for _ in range(300)]
+    values += [rnd.uniform(-1e6, 1e6) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = {r.x: r.t for r in df.select("x", format_fixed(F.col("x"), 3).alias("t")).collect()}
+    for v in values:
+        assert fixed_text(v, 3) == got[v], v
