@@ -98,25 +98,54 @@ def block_coords(entries: DataFrame, rows: int = BLOCK_ROWS, cols: int = BLOCK_C
 # ---------------------------------------------------------------- dense blocks
 
 
+def _dense_rows(pdf: pd.DataFrame, key: list[str], rows: int, cols: int, chunk: int = 256):
+    """Dense blocks of cells sorted by ``key``, ``chunk`` blocks at a time."""
+    k = pdf[key]
+    starts = np.flatnonzero((k != k.shift()).any(axis=1).to_numpy())
+    ends = np.append(starts[1:], len(pdf))
+    offset = (pdf["li"].to_numpy() * cols + pdf["lj"].to_numpy()).astype(np.int64)
+    values = pdf["v"].to_numpy(dtype=np.float64)
+    for first in range(0, len(starts), chunk):
+        s, e = starts[first : first + chunk], ends[first : first + chunk]
+        data = np.zeros((len(s), rows * cols))
+        block = np.repeat(np.arange(len(s)), e - s)
+        span = np.arange(s[0], e[-1])
+        data[block, offset[span]] = values[span]
+        out = k.iloc[s].reset_index(drop=True)
+        out["data"] = list(data + 0.0)
+        yield out
+
+
 def to_blocks(cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
     """Gather distinct cells ``(*keys, i, j, v)`` into zero-filled dense blocks.
 
-    Cells are shuffled by block; each group holds at most ``rows * cols``
-    cells, whatever the data size, and is scattered into a zero array with
-    numpy on Arrow batches. A stored -0.0 becomes +0.0.
+    Cells are clustered by block and sorted inside each partition, then
+    scattered into zero arrays with numpy, many blocks per Arrow batch; a
+    block that continues into the next batch is carried over, so memory
+    stays at one batch plus one block (at most ``rows * cols`` cells)
+    whatever the data size. A stored -0.0 becomes +0.0.
     """
-    c = block_coords(cells, rows, cols).select(*keys, "bi", "bj", "li", "lj", "v")
-    key_types = ", ".join(f"{k} {c.schema[k].dataType.simpleString()}" for k in keys)
-    schema = (key_types + ", " if key_types else "") + "bi int, bj int, data array<double>"
-
-    def scatter(pdf: pd.DataFrame) -> pd.DataFrame:
-        data = np.zeros(rows * cols)
-        data[pdf["li"].to_numpy() * cols + pdf["lj"].to_numpy()] = pdf["v"].to_numpy(dtype=np.float64)
-        out = {k: [pdf[k].iat[0]] for k in (*keys, "bi", "bj")}
-        out["data"] = [data + 0.0]
-        return pd.DataFrame(out)
-
-    return c.groupBy(*keys, "bi", "bj").applyInPandas(scatter, schema)
+    key = [*keys, "bi", "bj"]
+    c = block_coords(cells, rows, cols).select(*key, "li", "lj", "v")
+    key_types = ", ".join(f"{k} {c.schema[k].dataType.simpleString()}" for k in key)
+    clustered = c.repartition(*key).sortWithinPartitions(*key)
+
+    def scatter(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf[key] == pdf[key].iloc[-1]).all(axis=1).to_numpy()
+            carry = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                yield from _dense_rows(done.reset_index(drop=True), key, rows, cols)
+        if carry is not None and len(carry):
+            yield from _dense_rows(carry.reset_index(drop=True), key, rows, cols)
+
+    return clustered.mapInPandas(scatter, f"{key_types}, data array<double>")
 
 
 def _add_arrays(a: Column, b: Column) -> Column:
@@ -224,19 +253,24 @@ def validation_report(lines: DataFrame, order_col: str = "line_id") -> DataFrame
 
 
 def _grid_text(cols: int):
-    """A vectorized function from block arrays to their grids: ``rows`` lines
-    of ``cols`` cells ``<TAB>%.3f``, each line followed by a line feed.
-    Zeros, the bulk of a sparse block, take a shared constant."""
+    """A vectorized function from block arrays to their grids: lines of
+    ``cols`` cells ``<TAB>%.3f``, each followed by a line feed. An all-zero
+    line, the bulk of a sparse block, is one shared constant."""
+    zero_cell = "\t0.000"
+    zero_line = zero_cell * cols + "\n"
 
     @F.pandas_udf("string")
     def grid(data: pd.Series) -> pd.Series:
         out = []
         for values in data:
-            a = np.asarray(values, dtype=np.float64)
-            cells = np.full(a.shape, "\t0.000", dtype=object)
-            for k in np.flatnonzero(a):
-                cells[k] = "\t" + fixed_text(float(a[k]), 3)
-            out.append("".join("".join(line) + "\n" for line in cells.reshape(-1, cols)))
+            grid_rows = np.asarray(values, dtype=np.float64).reshape(-1, cols)
+            lines = [zero_line] * len(grid_rows)
+            for r in np.flatnonzero(grid_rows.any(axis=1)):
+                cells = [zero_cell] * cols
+                for k in np.flatnonzero(grid_rows[r]):
+                    cells[k] = "\t" + fixed_text(float(grid_rows[r, k]), 3)
+                lines[r] = "".join(cells) + "\n"
+            out.append("".join(lines))
         return pd.Series(out, dtype=object)
 
     return grid

@@ -46,11 +46,14 @@ def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols:
     """Write one text record per block, ascending by ``(bi, bj)``; ``cols``
     is the block width."""
     make = mx.tsv_block_record if layout == "tsv" else mx.tuple_block_record
-    records = blocks.select("bi", "bj", make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
+    # Sort the blocks first and format after the shuffle, so each block's
+    # text is made once (the range sort samples its input in an extra pass).
+    ordered = blocks.select("bi", "bj", "data").orderBy("bi", "bj")
+    records = ordered.select(make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
     # The text writer ends every record with a line feed; the record already
     # ends with one, so drop it from the value.
     value = F.expr("substring(record, 1, length(record) - 1)")
-    records.orderBy("bi", "bj").select(value.alias("value")).write.mode("errorifexists").text(path)
+    records.select(value.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_block_records(spark: SparkSession, path: str, layout: str = "tsv") -> DataFrame:

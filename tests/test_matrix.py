@@ -142,3 +142,23 @@ def test_fixed_text_agrees_with_column_formatting(spark):
     got = {r.x: r.t for r in df.select("x", format_fixed(F.col("x"), 3).alias("t")).collect()}
     for v in values:
         assert fixed_text(v, 3) == got[v], v
+
+
+def test_blocks_split_across_arrow_batches_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(9)
+    cells = {(rnd.randrange(12), rnd.randrange(12)): float(rnd.randrange(-5, 6)) for _ in range(120)}
+    cells[(0, 0)] = -0.0
+    df = spark.createDataFrame([(i, j, v) for (i, j), v in cells.items()], "i int, j int, v double")
+    want = {}
+    for (i, j), v in cells.items():
+        want.setdefault((i // 3, j // 4), [0.0] * 12)[(i % 3) * 4 + j % 4] = v + 0.0
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = {(r.bi, r.bj): list(r.data) for r in mx.to_blocks(df, keys=(), rows=3, cols=4).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == want
+    assert all(str(x) != "-0.0" for data in got.values() for x in data)
