@@ -241,24 +241,32 @@ def connected_components(
 
 
 def degree_stats(adjacency: DataFrame) -> DataFrame:
-    """Per id on a valid line: its lines, distinct out- and in-neighbours."""
-    edges = edges_of(adjacency)
-    lines = adjacency.groupBy("id").agg(F.count(F.lit(1)).alias("lines"))
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    """Per id on a valid line: its lines, distinct out- and in-neighbours.
+
+    One pass over the lines: each line gives a marker row ``(id, null)`` and
+    a row per neighbour. Grouping by ``(id, neighbour)`` counts the lines and
+    makes the edges distinct; each group then adds to both of its ends, and
+    a second partial aggregate sums per id, so a hub costs one row per task.
+    """
     zero = F.lit(0).cast("bigint")
-    return (
-        all_vertices(adjacency, edges)
-        .join(lines, "id", "left")
-        .join(out_deg, "id", "left")
-        .join(in_deg, "id", "left")
-        .select(
-            "id",
-            F.coalesce("lines", zero).alias("lines"),
-            F.coalesce("out_degree", zero).alias("out_degree"),
-            F.coalesce("in_degree", zero).alias("in_degree"),
+    one = F.lit(1).cast("bigint")
+    offers = adjacency.select("id", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "adj")).alias("nbr"))
+    pairs = offers.groupBy("id", "nbr").agg(F.count(F.lit(1)).alias("n"))
+    is_line = F.col("nbr").isNull()
+    ends = F.when(
+        is_line, F.array(F.struct(F.col("id").alias("v"), F.col("n").alias("l"), zero.alias("o"), zero.alias("i")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("id").alias("v"), zero.alias("l"), one.alias("o"), zero.alias("i")),
+            F.struct(F.col("nbr").alias("v"), zero.alias("l"), zero.alias("o"), one.alias("i")),
         )
     )
+    flat = pairs.select(F.inline(ends))
+    return flat.groupBy(F.col("v").alias("id")).agg(
+        F.sum("l").cast("bigint").alias("lines"),
+        F.sum("o").cast("bigint").alias("out_degree"),
+        F.sum("i").cast("bigint").alias("in_degree"),
+    )
 
 
 def dangling_vertices(adjacency: DataFrame) -> DataFrame:
