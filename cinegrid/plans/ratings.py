@@ -207,7 +207,10 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.approx_distinct_raters(_clean(spark, tables_dir))
+    # Two passes (estimate, then exact counts for small movies) read one
+    # saved copy of the two columns instead of de-duplicating twice.
+    clean = _checkpointer(spark)(_clean(spark, tables_dir).select("movie_id", "user_id"))
+    return an.approx_distinct_raters(clean)
 
 
 def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +218,9 @@ def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_rating_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    clean = _clean(spark, tables_dir).select("event_id", "movie_id", "user_id", "rating")
+    # The sample reads its input in several passes (stratum sizes, bucket
+    # counts, selection); they share one saved copy of the clean events.
+    clean = _checkpointer(spark)(_clean(spark, tables_dir).select("event_id", "movie_id", "user_id", "rating"))
     return stratified_sample(clean, "movie_id", "event_id", fraction=0.01, seed=seed)
 
 
