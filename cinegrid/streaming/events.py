@@ -86,32 +86,54 @@ def read_user_scores(spark: SparkSession, results_path: str) -> DataFrame:
 # ---------------------------------------------------------------- histogram
 
 
+def _score_moves(key, batches, state):
+    """Per user, fold the new events into the running ``(ratings, total)``
+    kept in streaming state and emit the user's old and new score (the old
+    one null for a new user). Scores are ``(total / ratings) * 10``
+    truncated, in double precision, as in the batch job."""
+    import pandas as pd
+
+    ratings, total = state.get if state.exists else (0, 0)
+    old = int((total / ratings) * 10) if ratings else None
+    for pdf in batches:
+        ratings += len(pdf)
+        total += int(pdf["rating"].sum())
+    state.update((ratings, total))
+    yield pd.DataFrame({"user_id": [key[0]], "old_score": [old], "new_score": [int((total / ratings) * 10)]})
+
+
 def run_streaming_rating_histogram(spark: SparkSession, events: DataFrame, movies: DataFrame, state_path: str, checkpoint: str, available_now: bool = True):
     """Keep the users-per-score histogram current.
 
-    Each batch moves every changed user out of its previous score's bucket
-    and into its new one, and saves the whole (small) histogram as the
-    batch's version; the previous scores come from the user changelog of
-    earlier batches.
+    Each user's running ``(ratings, total)`` lives in Spark's keyed streaming
+    state (``applyInPandasWithState``), which emits, per micro-batch, only
+    the users whose events arrived, with their old and new score. The sink
+    moves each such user out of the old bucket and into the new one and
+    saves the (small) histogram as the batch's version, so a batch's work is
+    proportional to its own events, never to the stream's history.
     """
-    users_path = f"{state_path}/users"
     hist_path = f"{state_path}/histogram"
+    unique = clean_stream(events, movies).dropDuplicates(["event_id"]).select("user_id", "rating")
+    moves = unique.groupBy("user_id").applyInPandasWithState(
+        _score_moves,
+        outputStructType="user_id int, old_score int, new_score int",
+        stateStructType="ratings long, total long",
+        outputMode="update",
+        timeoutConf="NoTimeout",
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("user_id", _score().alias("score")).persist()
-        write_batch(changed, users_path, batch_id)
-        earlier = read_batches(spark, users_path, before=batch_id, schema="user_id int, score int, batch_id int")
-        previous = latest_per_key(earlier.join(changed.select("user_id"), "user_id", "left_semi"), ["user_id"], ["score"])
-        moves = changed.select("score", F.lit(1).alias("d")).unionByName(previous.select("score", F.lit(-1).alias("d")))
+        delta = batch.select(F.col("new_score").alias("score"), F.lit(1).alias("d")).unionByName(
+            batch.where(F.col("old_score").isNotNull()).select(F.col("old_score").alias("score"), F.lit(-1).alias("d"))
+        )
         older = [b for b in committed_batches(spark, hist_path) if b < batch_id]
         if older:
             last = spark.read.parquet(f"{hist_path}/batch_id={older[-1]}").select("score", F.col("users").alias("d"))
-            moves = moves.unionByName(last)
-        hist = moves.groupBy("score").agg(F.sum("d").cast("bigint").alias("users")).where(F.col("users") > 0)
+            delta = delta.unionByName(last)
+        hist = delta.groupBy("score").agg(F.sum("d").cast("bigint").alias("users")).where(F.col("users") > 0)
         write_batch(hist, hist_path, batch_id)
-        changed.unpersist()
 
-    writer = _user_totals(events, movies).writeStream.outputMode("update").foreachBatch(sink)
+    writer = moves.writeStream.outputMode("update").foreachBatch(sink)
     return run_until_caught_up(writer, checkpoint, available_now)
 
 

@@ -139,6 +139,26 @@ def test_streaming_histogram_moves_users_between_buckets(spark, tmp_dir):
     assert got == want
 
 
+def test_streaming_histogram_resumes_from_its_state(spark, tmp_dir):
+    from cinegrid.operators import rating_log as rl
+
+    rows = random_events(6)
+    src = f"{tmp_dir}/src"
+    write_event_files(spark, rows[:170], src, 2, "a")
+
+    def run():
+        stream = streams.event_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+        streams.run_streaming_rating_histogram(spark, stream, movies(spark), f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
+
+    run()
+    # the second delivery repeats thirty events already counted
+    write_event_files(spark, rows[170:] + rows[:30], src, 2, "b")
+    run()
+    got = sorted(streams.read_histogram(spark, f"{tmp_dir}/state").collect())
+    want = sorted(rl.score_histogram(rl.user_rating_score(ev.clean_events(events(spark, rows), movies(spark)))).collect())
+    assert got == want
+
+
 def test_daily_counts_split_late_events(spark, tmp_dir):
     rows = [
         (1, 1, 1, 4, D, dt.datetime(2020, 1, 12, 23, 59), "web"),
