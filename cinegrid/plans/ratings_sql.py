@@ -168,3 +168,13 @@ SELECT movie_a, movie_b, n AS common_users,
             THEN (n * sab - sa * sb) / (sqrt(n * saa - sa * sa) * sqrt(n * sbb - sb * sb)) END AS correlation
 FROM pairs WHERE n >= 50
 """
+
+RATINGS_WITH_TITLES_SQL = (
+    _CHECKED
+    + ","
+    + _CLEAN_CATALOG.strip().removeprefix("WITH")
+    + """
+SELECT c.user_id, c.movie_id, c.rating, c.rated_on, cc.title, cc.release_year, cc.genres
+FROM cur c JOIN cc USING (movie_id)
+"""
+)

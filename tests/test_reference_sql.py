@@ -57,6 +57,8 @@ CASES = [
     (ratings.current_ratings_upsert, ratings_sql.CURRENT_RATINGS_UPSERT_SQL),
     (ratings.rating_histogram_events, ratings_sql.RATING_HISTOGRAM_EVENTS_SQL),
     (ratings.movie_catalog_clean, ratings_sql.MOVIE_CATALOG_CLEAN_SQL),
+    (ratings.ratings_with_titles, ratings_sql.RATINGS_WITH_TITLES_SQL),
+    (ratings.movie_pair_correlation, ratings_sql.MOVIE_PAIR_CORRELATION_SQL),
     (ratings.most_active_users, ratings_sql.MOST_ACTIVE_USERS_SQL),
     (ratings.movie_rating_stats, ratings_sql.MOVIE_RATING_STATS_SQL),
     (ratings.top_rated_movies, ratings_sql.TOP_RATED_MOVIES_SQL),
