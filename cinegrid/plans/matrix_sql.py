@@ -87,3 +87,39 @@ SELECT matrix, kind, count(*) AS lines FROM kinds GROUP BY matrix, kind
 # Non-zero elements of the outer block sum are exactly the non-zero cells of
 # the sparse sum.
 BLOCK_ADD_OUTER_NONZERO_SQL = MATRIX_ADD_SPARSE_SQL
+
+
+def _dense_blocks(cells: str) -> str:
+    """SQL of dense 100x100 blocks ``(matrix, bi, bj, data)`` built from a
+    relation ``cells(matrix, i, j, v)`` of distinct cells: every block with a
+    cell, 10000 values in row-major order, zeros elsewhere, -0.0 as +0.0."""
+    return f"""
+cl AS (
+  SELECT matrix, CAST(i // 100 AS INT) AS bi, CAST(j // 100 AS INT) AS bj,
+         CAST((i % 100) * 100 + j % 100 AS INT) AS k, v FROM {cells}),
+bk AS (SELECT DISTINCT matrix, bi, bj FROM cl),
+grid AS (SELECT bk.matrix, bk.bi, bk.bj, CAST(g.range AS INT) AS k FROM bk, range(10000) g),
+dense AS (
+  SELECT grid.matrix, grid.bi, grid.bj, list(coalesce(cl.v, 0.0) + 0.0 ORDER BY grid.k) AS data
+  FROM grid LEFT JOIN cl USING (matrix, bi, bj, k)
+  GROUP BY grid.matrix, grid.bi, grid.bj)
+"""
+
+
+MATRIX_TO_BLOCKS_SQL = _ENTRIES + "," + _dense_blocks("w") + "SELECT matrix, bi, bj, data FROM dense"
+
+BLOCK_MATRIX_STORE_SQL = MATRIX_TO_BLOCKS_SQL
+
+# Element-wise block sums equal the dense blocks of the summed cells, over
+# the blocks of either operand (outer) or of both (inner).
+_SUMMED_CELLS = """,
+sc AS (SELECT 'S' AS matrix, i, j, sum(v) AS v FROM w GROUP BY i, j),
+both_blocks AS (
+  SELECT i // 100 AS bi, j // 100 AS bj FROM w WHERE matrix = 'M'
+  INTERSECT SELECT i // 100, j // 100 FROM w WHERE matrix = 'N'),
+shared AS (SELECT sc.* FROM sc SEMI JOIN both_blocks ON sc.i // 100 = both_blocks.bi AND sc.j // 100 = both_blocks.bj),
+"""
+
+BLOCK_ADD_OUTER_SQL = _ENTRIES + _SUMMED_CELLS + _dense_blocks("sc").lstrip() + "SELECT bi, bj, data FROM dense"
+
+BLOCK_ADD_INNER_SQL = _ENTRIES + _SUMMED_CELLS + _dense_blocks("shared").lstrip() + "SELECT bi, bj, data FROM dense"

@@ -28,6 +28,10 @@ CASES = [
     (matrix.matrix_add_outer, matrix_sql.MATRIX_ADD_OUTER_SQL),
     (matrix.matrix_add_inner, matrix_sql.MATRIX_ADD_INNER_SQL),
     (matrix.matrix_add_sparse, matrix_sql.MATRIX_ADD_SPARSE_SQL),
+    (matrix.matrix_to_blocks, matrix_sql.MATRIX_TO_BLOCKS_SQL),
+    (matrix.block_matrix_store, matrix_sql.BLOCK_MATRIX_STORE_SQL),
+    (matrix.block_add_outer, matrix_sql.BLOCK_ADD_OUTER_SQL),
+    (matrix.block_add_inner, matrix_sql.BLOCK_ADD_INNER_SQL),
     (matrix.matrix_block_stats, matrix_sql.MATRIX_BLOCK_STATS_SQL),
     (matrix.matrix_dimensions, matrix_sql.MATRIX_DIMENSIONS_SQL),
     (matrix.matrix_validation_report, matrix_sql.MATRIX_VALIDATION_REPORT_SQL),
