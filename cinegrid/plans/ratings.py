@@ -17,6 +17,9 @@ from cinegrid.operators.sampling import stratified_sample
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.storage import complete_partitions
 
+MERGED_EVENTS_SCHEMA = (
+    "event_id bigint, user_id int, movie_id int, rating int, rated_on date, ingested_at timestamp, source string, bucket int"
+)
 CURRENT_SCHEMA = (
     "user_id int, movie_id int, rating int, rated_on date, event_id bigint, ingested_at timestamp, versions bigint"
 )
@@ -41,55 +44,97 @@ def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
 class CurrentRatingsTable:
     """A persistent table of one current rating per (user, movie).
 
-    Layout under ``path``: ``events/batch=<id>`` holds the ids of the clean
-    events merged by each batch, ``current/version=<id>`` the table after
-    each batch. Merging a batch:
+    Rows are split into ``buckets`` by a hash of ``user_id``; a merge reads
+    and rewrites only the buckets its events touch. Layout under ``path``:
+
+    * ``events/batch=<id>/bucket=<b>``: ids of the clean events each batch
+      merged. All copies of an event are the same row, hence in one bucket;
+    * ``current/version=<id>/bucket=<b>``: a bucket as rewritten by batch
+      ``id``;
+    * ``manifest/version=<id>``: for every bucket, the version that holds it
+      after batch ``id`` (one small row per bucket).
+
+    Merging a batch:
 
     1. drops events already merged by an earlier batch (anti-join on
-       ``event_id``), so a replayed batch or repeated events change nothing;
+       ``event_id`` against the touched buckets' ids), so a replayed batch
+       or repeated events change nothing;
     2. saves the new event ids under the batch's own folder (a replay
        overwrites it with the same rows);
-    3. folds the new events into the previous version and saves the result
-       as the batch's version.
+    3. folds the new events into the touched buckets' previous rows, saves
+       them as the batch's version and records the manifest.
 
     Batch ids must increase. Folding is associative and commutative, so
     batches of any size and order give the same table as one pass.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> list[int]:
-        return sorted(int(v) for v in complete_partitions(self.spark, f"{self.path}/current", "version"))
+    def _manifest_versions(self) -> list[int]:
+        return sorted(int(v) for v in complete_partitions(self.spark, f"{self.path}/manifest", "version"))
 
-    def _merged_ids(self, batch_id: int) -> DataFrame | None:
+    def _manifest(self, before: int | None = None) -> dict[int, int]:
+        versions = [v for v in self._manifest_versions() if before is None or v < before]
+        if not versions:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path}/manifest/version={versions[-1]}").collect()
+        return {r["bucket"]: r["source"] for r in rows}
+
+    def _merged_ids(self, batch_id: int, clean_batch: DataFrame) -> DataFrame | None:
+        """Ids merged by earlier batches in the buckets ``clean_batch``
+        touches (copies of an event share its user, so the raw batch names
+        the same buckets as the de-duplicated one)."""
         batches = [int(b) for b in complete_partitions(self.spark, f"{self.path}/events", "batch")]
         paths = [f"{self.path}/events/batch={b}" for b in batches if b != batch_id]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths).select("event_id")
+        touched = self._buckets_of(clean_batch.select(self._bucket().alias("bucket")))
+        reader = self.spark.read.schema(MERGED_EVENTS_SCHEMA + ", batch int").option("basePath", f"{self.path}/events")
+        return reader.parquet(*paths).where(F.col("bucket").isin(touched)).select("event_id")
+
+    def _buckets_of(self, df: DataFrame) -> list[int]:
+        # At most ``buckets`` small rows reach the driver.
+        return [r["bucket"] for r in df.select("bucket").distinct().collect()]
 
     def merge(self, clean_batch: DataFrame, batch_id: int) -> None:
-        new = ev.dedup_events(clean_batch)
-        merged = self._merged_ids(batch_id)
+        new = ev.dedup_events(clean_batch).withColumn("bucket", self._bucket())
+        merged = self._merged_ids(batch_id, clean_batch)
         if merged is not None:
             new = new.join(merged, "event_id", "left_anti")
         batch_path = f"{self.path}/events/batch={batch_id}"
-        new.write.mode("overwrite").parquet(batch_path)
-        new = self.spark.read.parquet(batch_path)
-        delta = ev.current_ratings(new)
-        earlier = [v for v in self._versions() if v < batch_id]
-        if earlier:
-            previous = self.spark.read.parquet(f"{self.path}/current/version={earlier[-1]}")
-            delta = ev.merge_current(previous, delta)
-        delta.write.mode("overwrite").parquet(f"{self.path}/current/version={batch_id}")
+        # Clustering by bucket first makes one file per bucket, not one per
+        # task and bucket.
+        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+        new = self.spark.read.schema(MERGED_EVENTS_SCHEMA).parquet(batch_path)
+        touched = self._buckets_of(new)
+        if not touched:
+            return
+        delta = ev.current_ratings(new.drop("bucket"))
+        manifest = self._manifest(before=batch_id)
+        previous = [f"{self.path}/current/version={manifest[b]}/bucket={b}" for b in touched if b in manifest]
+        if previous:
+            delta = ev.merge_current(self.spark.read.schema(CURRENT_SCHEMA).parquet(*previous), delta)
+        delta.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/current/version={batch_id}"
+        )
+        manifest.update({b: batch_id for b in touched})
+        rows = sorted(manifest.items())
+        self.spark.createDataFrame(rows, "bucket int, source int").write.mode("overwrite").parquet(
+            f"{self.path}/manifest/version={batch_id}"
+        )
 
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        manifest = self._manifest()
+        if not manifest:
             return self.spark.createDataFrame([], CURRENT_SCHEMA).select(*ev.CURRENT_COLUMNS)
-        return self.spark.read.parquet(f"{self.path}/current/version={versions[-1]}").select(*ev.CURRENT_COLUMNS)
+        paths = [f"{self.path}/current/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
+        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*paths).select(*ev.CURRENT_COLUMNS)
 
 
 def run_ratings_with_titles(current: DataFrame, movies: DataFrame, path: str) -> None:
