@@ -82,6 +82,25 @@ def test_merging_batches_in_any_order_equals_one_pass(spark, tmp_dir):
     assert current_map(table.read()) == expected
 
 
+def test_merge_rewrites_only_touched_buckets_and_replays_cleanly(spark, tmp_dir):
+    rows = random_events(7)
+    table = jobs.CurrentRatingsTable(spark, f"{tmp_dir}/current", buckets=4)
+    table.merge(events(spark, rows[:200]), 0)
+    before = table._manifest()
+    # a later batch from one user only touches that user's bucket
+    one_user = [r for r in rows[200:] if r[1] == rows[200][1]]
+    table.merge(events(spark, one_user), 1)
+    after = table._manifest()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and after[changed.pop()] == 1
+    # the same batch run again after a failure, then a batch of old events
+    table.merge(events(spark, one_user), 1)
+    table.merge(events(spark, rows[:50]), 2)
+    assert table._manifest() == after
+    clean = ev.clean_events(events(spark, rows[:200] + one_user), movies(spark))
+    assert current_map(table.read()) == current_map(ev.current_ratings(clean))
+
+
 ARROW_SCHEMA = pa.schema(
     [
         ("event_id", pa.int64()),
