@@ -8,6 +8,7 @@ shared work root.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,19 @@ def run_rating_histogram(
     exist yet.
     """
     classified = rl.classify_rating_lines(lines)
-    rl.quarantined_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
-    scores = rl.user_rating_score(rl.valid_ratings(classified))
-    write_key_value_tsv(scores, "user_id", "score", scores_path, sort=False)
+    # The log is read and parsed once: both writes use a compact persisted
+    # copy that keeps the text only of the rejected lines. A lost executor's
+    # share is recomputed from the log.
+    bad = ~F.col("reason").isin("blank", "header") & F.col("reason").isNotNull()
+    compact = classified.select(
+        "line_id", "log_file", F.when(bad, F.col("line")).alias("line"), "user_id", "rating", "reason"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rl.quarantined_lines(compact).write.mode("errorifexists").parquet(quarantine_path)
+        scores = rl.user_rating_score(rl.valid_ratings(compact))
+        write_key_value_tsv(scores, "user_id", "score", scores_path, sort=False)
+    finally:
+        compact.unpersist()
     return run_histogram_from_scores(spark, scores_path, histogram_path)
 
 
