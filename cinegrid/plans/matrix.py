@@ -8,11 +8,12 @@ touch, summing sparse cells first and building dense blocks once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import matrix as mx
-from cinegrid.session import new_run_dir, read_table
+from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.lines import read_text_lines
 
 # Rows per Parquet row group for dense blocks: the vectorized reader never
@@ -21,16 +22,30 @@ from cinegrid.sources.lines import read_text_lines
 BLOCK_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
-def _resolved(lines: DataFrame, name: str, order_col: str) -> DataFrame:
-    entries = mx.classify_matrix_lines(lines.withColumn("matrix", F.lit(name))).where(F.col("reason").isNull())
-    return mx.last_write_wins(entries, order_col)
-
-
-def _quarantine(m_lines: DataFrame, n_lines: DataFrame, path: str) -> None:
-    bad = mx.matrix_quarantine(mx.classify_matrix_lines(m_lines.withColumn("matrix", F.lit("M")))).unionByName(
-        mx.matrix_quarantine(mx.classify_matrix_lines(n_lines.withColumn("matrix", F.lit("N"))))
+def _parse_operands(
+    spark: SparkSession, m_lines: DataFrame, n_lines: DataFrame, quarantine_path: str, order_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Parse both operands once: write their rejected lines to
+    ``quarantine_path`` and return each operand's resolved cells, saved in
+    the session's checkpoint folder so later steps never re-read the lines."""
+    work_root(spark)
+    classified = mx.classify_matrix_lines(m_lines.withColumn("matrix", F.lit("M"))).unionByName(
+        mx.classify_matrix_lines(n_lines.withColumn("matrix", F.lit("N")))
     )
-    bad.write.mode("errorifexists").parquet(path)
+    bad = F.col("reason").isNotNull() & (F.col("reason") != "blank")
+    # Text is kept only for rejected lines; a lost executor's share is
+    # recomputed from the lines.
+    compact = classified.select(
+        order_col, "matrix", F.when(bad, F.col("line")).alias("line"), "i", "j", "v", "reason",
+        *([] if order_col == "line_id" else ["line_id"]),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mx.matrix_quarantine(compact).write.mode("errorifexists").parquet(quarantine_path)
+        valid = compact.where(F.col("reason").isNull())
+        cells = mx.last_write_wins(valid, order_col).checkpoint(eager=True)
+    finally:
+        compact.unpersist()
+    return cells.where(F.col("matrix") == "M").drop("matrix"), cells.where(F.col("matrix") == "N").drop("matrix")
 
 
 def save_blocks(blocks: DataFrame, path: str) -> None:
@@ -88,9 +103,7 @@ def run_matrix_add_outer(
     ``output_path``. Returns the sparse sum: one ``(i, j, v)`` row per cell
     held by M or N.
     """
-    _quarantine(m_lines, n_lines, quarantine_path)
-    m = _resolved(m_lines, "M", order_col)
-    n = _resolved(n_lines, "N", order_col)
+    m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
     save_blocks(mx.to_blocks(m, keys=()), m_blocks_path)
     save_blocks(mx.to_blocks(n, keys=()), n_blocks_path)
     summed = mx.block_add(load_blocks(spark, m_blocks_path), load_blocks(spark, n_blocks_path), "outer")
@@ -110,9 +123,7 @@ def run_matrix_add_inner(
 
     Returns the sparse sum over the kept blocks.
     """
-    _quarantine(m_lines, n_lines, quarantine_path)
-    m = _resolved(m_lines, "M", order_col)
-    n = _resolved(n_lines, "N", order_col)
+    m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
     kept = mx.sparse_sum_shared_blocks(m, n)
     write_block_records(mx.to_blocks(kept, keys=()), output_path, "tuple")
     return kept

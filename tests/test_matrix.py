@@ -162,3 +162,20 @@ def test_blocks_split_across_arrow_batches_match_brute_force(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == want
     assert all(str(x) != "-0.0" for data in got.values() for x in data)
+
+
+def test_text_file_jobs_resolve_repeats_by_line_order(spark, tmp_dir):
+    m_path, n_path = os.path.join(tmp_dir, "M.txt"), os.path.join(tmp_dir, "N.txt")
+    with open(m_path, "w") as f:
+        f.write("0,0,1.5\n0,0,2.5\n150,3,4\n\n7,x,1\n-1,2,3\n")
+    with open(n_path, "w") as f:
+        f.write("0,1,1\n0,0,0.5\n250,250,0\n")
+    out = jobs.matrix_add_outer_job(spark, m_path, n_path, f"{tmp_dir}/mb", f"{tmp_dir}/nb", f"{tmp_dir}/sum")
+    got = {(r.i, r.j): r.v for r in out.collect()}
+    assert got == {(0, 0): 3.0, (0, 1): 1.0, (150, 3): 4.0, (250, 250): 0.0}
+    rejected = {r.reason for r in spark.read.parquet(f"{tmp_dir}/sum-quarantine").collect()}
+    assert rejected == {"malformed", "negative_index"}
+    blocks = sorted(r.value.split("\t")[:2] for r in spark.read.text(f"{tmp_dir}/sum").collect() if r.value[:1].isdigit() and "\t" in r.value[:8] and r.value.count("\t") == 2)
+    assert blocks == [["0", "0"], ["1", "0"], ["2", "2"]]
+    inner = jobs.matrix_add_inner_job(spark, m_path, n_path, f"{tmp_dir}/inner")
+    assert {(r.i, r.j): r.v for r in inner.collect()} == {(0, 0): 3.0, (0, 1): 1.0}
