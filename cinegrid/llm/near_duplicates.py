@@ -1,8 +1,8 @@
 """Near-duplicate documents: many MinHash minima, banding and verification.
 
 A document is its set of five-word shingles. Documents whose minima agree in a
-whole band become candidates, a sketch of all minima drops the hopeless ones,
-and the full sets decide. Linked documents form groups; the one with the
+whole band become candidates, a parity signature rules out those that differ too
+much, and the full sets decide. Linked documents form groups; the one with the
 smallest id stays.
 """
 
@@ -22,10 +22,11 @@ SHINGLE_WORDS = 5
 MIN_SIMILAR_PERCENT = 75
 BANDS = 32
 ROWS = 4
-#: Of the 128 sketch bits, two sets of similarity 0.75 agree in 112 on average; under 93 lie five standard deviations.
-MIN_EQUAL_BITS = 93
+#: 64-bit words of a signature. Each shingle flips one bit, so two signatures
+#: differ in no more bits than their sets differ in shingles.
+PARITY_WORDS = 32
 
-MARKS_SCHEMA = "doc_id long, n_shingles long, name_a long, name_b long, bands array<long>, bits_a long, bits_b long"
+MARKS_SCHEMA = "doc_id long, n_shingles long, name_a long, name_b long, bands array<long>, parity array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,30 +78,37 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The signature of each set: for every bit, whether an odd number of its
+    shingles fall on it."""
+    bit = hashes % np.uint64(64 * PARITY_WORDS)
+    word = np.repeat(np.arange(len(counts)) * PARITY_WORDS, counts) + (bit >> np.uint64(6)).astype(np.int64)
+    out = np.zeros(len(counts) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, a 128-bit name of the set, band keys and sketch."""
+    """Per document: set size, a 128-bit name of the set, band keys and signature."""
     for batch in bounded(batches):
         hashes, counts = shingle_sets(batch.column("text"))
         some = counts > 0
-        names, bits = np.zeros((2, len(counts)), np.uint64), np.zeros((2, len(counts)), np.uint64)
+        names = np.zeros((2, len(counts)), np.uint64)
         keys = np.empty((BANDS, 0), np.uint64)
         if len(hashes):
             starts = (np.cumsum(counts) - counts)[some]
             names[0, some] = np.add.reduceat(mix(hashes), starts)
             names[1, some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts)
-            lowest = minima(hashes, counts)
-            keys = band_keys(lowest)
-            for k in range(BANDS * ROWS):
-                bits[k % 2, some] |= (mix(lowest[k]) & np.uint64(1)) << np.uint64(k // 2)
+            keys = band_keys(minima(hashes, counts))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
                 pa.array(counts.astype(np.int64)),
                 *(pa.array(x.view(np.int64)) for x in names),
                 list_array(keys.T.ravel().view(np.int64), some * BANDS, pa.int64()),
-                *(pa.array(x.view(np.int64)) for x in bits),
+                list_array(parity(hashes, counts).view(np.int64), np.full(len(counts), PARITY_WORDS), pa.int64()),
             ],
-            ["doc_id", "n_shingles", "name_a", "name_b", "bands", "bits_a", "bits_b"],
+            ["doc_id", "n_shingles", "name_a", "name_b", "bands", "parity"],
         )
 
 
@@ -130,7 +138,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_similar_percent: i
 
     Equal sets are compared once, whatever their number. First each document is
     compared with the smallest id of its bands; then, within a band, only with
-    documents that are not in its group yet. Texts without a word have no
+    documents that are not in its group yet and whose signature differs in few
+    enough bits. Texts without a word have no
     shingles and no links. Rows with a null id are kept and group with nothing;
     repeated rows stay or go together. Columns other than ``doc_id`` and
     ``text`` are ignored.
@@ -138,7 +147,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_similar_percent: i
     texts = docs.select("doc_id", "text")
     marks = saved(spark, texts.mapInArrow(_marks, MARKS_SCHEMA), "near-duplicates-marks")
     distinct = marks.where("n_shingles > 0 and doc_id is not null").groupBy("name_a", "name_b")
-    kinds = ["n_shingles", "bands", "bits_a", "bits_b"]
+    kinds = ["n_shingles", "bands", "parity"]
     leaders = saved(spark, distinct.agg(F.min("doc_id").alias("u"), *(F.first(c).alias(c) for c in kinds)), "near-duplicates-distinct")
 
     members = leaders.select("u", F.explode("bands").alias("band"))
@@ -152,20 +161,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_similar_percent: i
     groups = connected_components(spark, first)
 
     placed = members.select("band", "u").join(groups.withColumnRenamed("node", "u"), "u", "left")
-    placed = placed.join(leaders.select("u", "n_shingles", "bits_a", "bits_b"), "u").withColumn("component", F.coalesce("component", "u"))
+    placed = placed.join(leaders.select("u", "n_shingles", "parity"), "u").withColumn("component", F.coalesce("component", "u"))
     placed = saved(spark, placed, "near-duplicates-placed")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     placed = placed.join(open_bands, "band")
     other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in placed.columns if c != "band"))
-    equal_bits = 128 - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("other_bits_a"))) - F.bit_count(F.col("bits_b").bitwiseXOR(F.col("other_bits_b")))
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other_parity")[k])) for k in range(PARITY_WORDS))
+    both = F.col("n_shingles") + F.col("other_n_shingles")
     rest = placed.join(
         other,
         (placed["band"] == other["band"])
         & (F.col("u") > F.col("other_u"))
         & (F.col("component") != F.col("other_component"))
-        & (F.col("n_shingles") * 100 >= F.col("other_n_shingles") * min_similar_percent)
-        & (F.col("other_n_shingles") * 100 >= F.col("n_shingles") * min_similar_percent)
-        & (equal_bits >= MIN_EQUAL_BITS),
+        & (differing * (100 + min_similar_percent) <= both * (100 - min_similar_percent)),
     )
     rest = confirmed(rest.select("u", F.col("other_u").alias("v")).distinct(), sets, min_similar_percent)
     groups = connected_components(spark, first.union(rest))
