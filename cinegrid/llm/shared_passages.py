@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinegrid.llm.words import bounded, list_array, mix, owners, saved, split_words, window_hashes, word_hashes
@@ -67,15 +67,20 @@ def replace_pairs(symbols: Symbols, beyond: int, level: int) -> Symbols:
 
 def anchors(words: np.ndarray, width: int = WINDOW_WORDS) -> np.ndarray:
     """For each window of ``width`` words, one symbol that every equal window
-    has too: the smallest name among the symbols certain within the window, or
-    the window's own hash if there is none."""
+    has too, named by all words that the symbol depends on: the smallest such
+    name within the window, or the window's own hash if there is none."""
     n = len(words)
     symbols = Symbols(words, np.arange(n), np.arange(n) + 1)
     for level in range(1, LEVELS + 1):
         symbols = replace_pairs(replace_runs(symbols, n + 1), n + 1, level)
     size = symbols.right - symbols.left
     usable = (size <= width) & (symbols.left >= 0) & (symbols.right <= n)
-    name, left, size = mix(symbols.name[usable]), symbols.left[usable], size[usable]
+    left, size = symbols.left[usable], size[usable]
+    name = size.astype(np.uint64)
+    for k in range(width):
+        longer = np.flatnonzero(size > k)
+        name[longer] = name[longer] * np.uint64(0x9E3779B97F4A7C15) + words[left[longer] + k]
+    name = mix(name)
     none = np.uint64(2**64 - 1)
     chosen = np.full(n + 1, none, np.uint64)
     for back in range(width):
@@ -88,17 +93,38 @@ def anchors(words: np.ndarray, width: int = WINDOW_WORDS) -> np.ndarray:
     return chosen
 
 
+def combine(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row: whether its document is the smallest of the batch with that
+    key, and whether another document of the batch has the key too.
+
+    Only the smallest has to be compared with other batches, so a key that most
+    documents share sends one row per batch.
+    """
+    if not len(keys):
+        return np.zeros(0, bool), np.zeros(0, bool)
+    order = np.lexsort((docs, keys))
+    starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    low, high = docs[order][starts], docs[order][starts + sizes - 1]
+    smallest, common = np.empty(len(keys), bool), np.empty(len(keys), bool)
+    smallest[order] = docs[order] == np.repeat(low, sizes)
+    common[order] = np.repeat(low < high, sizes)
+    return smallest, common
+
+
 def _parse(width: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: word count, a 128-bit name of all words, and its anchors."""
+        """Per text: word count, a 128-bit name of all words, anchors to look for
+        in other batches, and anchors known to be shared within this one."""
         for batch in bounded(batches):
-            words, bounds, _, _ = _hashed(batch.column("text"))
+            words, bounds = _hashed(batch.column("text"))
             owner, n_words = owners(bounds), np.diff(bounds)
             chosen = anchors(words, width)
             inside = np.arange(len(chosen)) + width <= bounds[1:][owner[: len(chosen)]]
             chosen, text = chosen[inside], owner[: len(chosen)][inside]
             new = np.append(True, (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1]))[: len(chosen)]
             chosen, text = chosen[new], text[new]
+            smallest, common = combine(chosen, batch.column("doc_id").to_numpy(zero_copy_only=False)[text])
             place = (np.arange(len(words)) - bounds[owner]).astype(np.uint64)
             names = [np.zeros(len(n_words), np.uint64), np.zeros(len(n_words), np.uint64)]
             for k, name in enumerate(names):
@@ -108,25 +134,27 @@ def _parse(width: int):
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(n_words),
                     *(pa.array(name.view(np.int64)) for name in names),
-                    list_array(chosen.view(np.int64), np.bincount(text, minlength=len(n_words)), pa.int64()),
+                    *(list_array(chosen[x].view(np.int64), np.bincount(text[x], minlength=len(n_words)), pa.int64()) for x in (smallest, common)),
                 ],
-                ["doc_id", "n_words", "name_a", "name_b", "anchors"],
+                ["doc_id", "n_words", "name_a", "name_b", "anchors", "known"],
             )
 
     return parse
 
 
-def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of a batch, and where each text's words end."""
     bounds, ids, distinct = split_words(texts)
-    return (word_hashes(distinct)[ids] if len(ids) else np.empty(0, np.uint64)), bounds, ids, distinct
+    return (word_hashes(distinct)[ids] if len(ids) else np.empty(0, np.uint64)), bounds
 
 
 def _compare(width: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: its words, whether it is a copy, and the start and 128-bit
-        hash of each window that has a shared anchor."""
+        """Per text: its words, whether it is a copy, the windows with a shared
+        anchor to look for in other batches (start and hash), and the starts of
+        windows that a smaller document of this batch has."""
         for batch in bounded(batches):
-            words, bounds, ids, distinct = _hashed(batch.column("text"))
+            words, bounds = _hashed(batch.column("text"))
             owner = owners(bounds)
             shared = batch.column("shared")
             common = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -135,19 +163,23 @@ def _compare(width: int):
             inside = np.arange(len(chosen)) + width <= bounds[1:][owner[: len(chosen)]]
             of_text = lambda names, text: names ^ mix(text.astype(np.uint64) + np.uint64(1))
             starts = np.flatnonzero(inside & np.isin(of_text(chosen, owner[: len(chosen)]), of_text(common, text_of)))
-            counts = np.bincount(owner[starts], minlength=batch.num_rows)
-            other = mix(words ^ np.uint64(0x5851F42D4C957F2D))
-            text = [b" ".join(t.split()).decode() for t in batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
+            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
+            hashes, text_of = window_hashes(words, width)[starts], owner[starts]
+            smallest, _ = combine(hashes, ids[text_of])
+            places = (starts - bounds[text_of]).astype(np.int32)
+            count = lambda rows: np.bincount(text_of[rows], minlength=batch.num_rows)
+            plain = [b" ".join(t.split()).decode() for t in batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(np.diff(bounds)),
                     batch.column("copy"),
-                    pa.array(text, pa.string()),
-                    list_array((starts - bounds[owner[starts]]).astype(np.int32), counts, pa.int32()),
-                    *(list_array(window_hashes(x, width)[starts].view(np.int64), counts, pa.int64()) for x in (words, other)),
+                    pa.array(plain, pa.string()),
+                    list_array(places[smallest], count(smallest), pa.int32()),
+                    list_array(hashes[smallest].view(np.int64), count(smallest), pa.int64()),
+                    list_array(places[~smallest], count(~smallest), pa.int32()),
                 ],
-                ["doc_id", "n_words", "copy", "words", "starts", "hash_a", "hash_b"],
+                ["doc_id", "n_words", "copy", "words", "starts", "hashes", "known"],
             )
 
     return compare
@@ -157,12 +189,13 @@ def _remove(width: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
             removed, kept = [], []
-            for text, starts in zip(batch.column("words").to_pylist(), batch.column("repeated").to_pylist(), strict=True):
+            for text, *both in zip(*(batch.column(c).to_pylist() for c in ("words", "known", "repeated")), strict=True):
+                starts = [start for own in both for start in own or ()]
                 if starts:
                     words = text.split(" ")
                     change = np.zeros(len(words) + 1, np.int64)
-                    change[starts] += 1
-                    change[np.array(starts) + width] -= 1
+                    np.add.at(change, starts, 1)
+                    np.subtract.at(change, np.array(starts) + width, 1)
                     stays = np.cumsum(change)[:-1] == 0
                     text = " ".join(w for w, stay in zip(words, stays.tolist(), strict=True) if stay)
                     removed.append(int(len(words) - stays.sum()))
@@ -190,7 +223,7 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, width: int = WI
     """
     texts = docs.select("doc_id", "text")
     parsed = texts.where("doc_id is not null and text is not null").mapInArrow(
-        _parse(width), "doc_id long, n_words long, name_a long, name_b long, anchors array<long>"
+        _parse(width), "doc_id long, n_words long, name_a long, name_b long, anchors array<long>, known array<long>"
     )
     parsed = saved(spark, parsed, "shared-passages-parsed")
 
@@ -199,25 +232,29 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, width: int = WI
     first = long_enough.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = long_enough.join(first.where("first < last"), ["name_a", "name_b"]).where("doc_id > first")
 
+    documents = Window.partitionBy("anchor")
     anchor = parsed.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = anchor.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    hits = anchor.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    anchor = anchor.withColumn("low", F.min("doc_id").over(documents)).withColumn("high", F.max("doc_id").over(documents))
+    shared = anchor.where("low < high").select("doc_id", "anchor").union(parsed.select("doc_id", F.explode("known")))
+    hits = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     hits = hits.join(copies.select("doc_id", F.lit(True).alias("copy")).distinct(), "doc_id", "full")
     hits = hits.select("doc_id", F.when(F.col("copy").isNull(), F.col("shared")).alias("shared"), F.coalesce("copy", F.lit(False)).alias("copy"))
 
     compared = texts.join(hits, "doc_id", "left").mapInArrow(
         _compare(width),
-        "doc_id long, n_words long, copy boolean, words string, starts array<int>, hash_a array<long>, hash_b array<long>",
+        "doc_id long, n_words long, copy boolean, words string, starts array<int>, hashes array<long>, known array<int>",
     )
     compared = saved(spark, compared.withColumn("row", F.monotonically_increasing_id()), "shared-passages-compared")
 
-    window = compared.select("row", "doc_id", F.explode(F.arrays_zip("starts", "hash_a", "hash_b")).alias("w")).select("row", "doc_id", "w.*")
-    earliest = window.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeated = window.join(earliest, ["hash_a", "hash_b"]).where("doc_id > low")
-    repeated = repeated.groupBy("row").agg(F.collect_list("starts").alias("repeated"))
+    window = compared.select("row", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("row", "doc_id", "w.*")
+    window = window.withColumn("low", F.min("doc_id").over(Window.partitionBy("hashes"))).where("doc_id > low")
+    repeated = window.groupBy("row").agg(F.collect_list("starts").alias("repeated"))
 
-    rest = compared.where("copy is null or not copy").select("row", "doc_id", "n_words", "words")
-    rest = rest.join(repeated, "row", "left").select("doc_id", "n_words", "words", "repeated")
-    rest = rest.mapInArrow(_remove(width), "doc_id long, n_words long, n_removed long, kept_text string")
+    judged = compared.where("copy is null or not copy").select("row", "doc_id", "n_words", "words", "known", F.size("starts").alias("open"))
+    rest = judged.where("open > 0").join(repeated, "row", "left")
+    rest = rest.union(judged.where("open = 0").withColumn("repeated", F.lit(None).cast("array<int>")))
+    rest = rest.select("doc_id", "n_words", "words", "known", "repeated").mapInArrow(
+        _remove(width), "doc_id long, n_words long, n_removed long, kept_text string"
+    )
     gone = compared.where("copy").select("doc_id", "n_words", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text"))
     return rest.union(gone)
