@@ -65,7 +65,11 @@ def classify_matrix_lines(lines: DataFrame) -> DataFrame:
 
 def matrix_scan(lines: DataFrame) -> DataFrame:
     """``(line_id, matrix, i, j, v)``, one row per valid line; repeats kept."""
-    return classify_matrix_lines(lines).where(F.col("reason").isNull()).select("line_id", "matrix", "i", "j", "v")
+    return valid_entries(classify_matrix_lines(lines))
+
+
+def valid_entries(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("line_id", "matrix", "i", "j", "v")
 
 
 def matrix_quarantine(classified: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ order inside a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrid.functions.text import (
@@ -90,6 +90,13 @@ def ratings_scan(lines: DataFrame) -> DataFrame:
     return valid_ratings(classify_rating_lines(lines))
 
 
+def truncated_score(total: Column, count: Column) -> Column:
+    """``total / count * 10`` in double precision, truncated toward zero and
+    held within the range of INT, so that one absurd rating cannot stop a job."""
+    score = (total / count) * F.lit(10)
+    return F.least(F.greatest(score, F.lit(-(2.0**31))), F.lit(2.0**31 - 1)).cast("int")
+
+
 def user_rating_score(ratings: DataFrame) -> DataFrame:
     """Each user's mean rating times ten, truncated toward zero, as INT.
 
@@ -100,8 +107,7 @@ def user_rating_score(ratings: DataFrame) -> DataFrame:
     agg = ratings.groupBy("user_id").agg(
         F.sum("rating").alias("_sum"), F.count("rating").alias("_n")
     )
-    score = ((F.col("_sum") / F.col("_n")) * F.lit(10)).cast("int")
-    return agg.select("user_id", score.alias("score"))
+    return agg.select("user_id", truncated_score(F.col("_sum"), F.col("_n")).alias("score"))
 
 
 def score_histogram(scores: DataFrame) -> DataFrame:

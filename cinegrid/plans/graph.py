@@ -8,13 +8,15 @@ most the round in flight, and each round's plan stays the same size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import graph as gr
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.lines import read_text_lines
-from cinegrid.sources.storage import complete_partitions
+from cinegrid.sources.storage import complete_partitions, path_exists
 from cinegrid.sources.text_sinks import read_lines, write_key_value_tsv, write_tuples
 
 ROUNDS = 5
@@ -33,11 +35,28 @@ def checkpointed(spark: SparkSession):
     return persist
 
 
+def _saved_rounds(spark: SparkSession, state_dir: str) -> tuple[dict[int, str], str]:
+    """Folder of each completely saved round, and a free folder for more.
+
+    Every start of the job saves its rounds under a folder of its own
+    (``labels``, ``labels-2``, ...), so a round that a crash left half written
+    is neither read nor in the way.
+    """
+    rounds: dict[int, str] = {}
+    attempt, folder = 1, f"{state_dir}/labels"
+    while path_exists(spark, folder):
+        rounds |= {int(r): f"{folder}/round={r}" for r in complete_partitions(spark, folder, "round")}
+        attempt += 1
+        folder = f"{state_dir}/labels-{attempt}"
+    return rounds, folder
+
+
 def snapshots(spark: SparkSession, state_dir: str):
-    """Persist a round as the Parquet folder ``<state_dir>/labels/round=<r>``."""
+    """Persist each round as a Parquet folder ``round=<r>`` under ``state_dir``."""
+    _, folder = _saved_rounds(spark, state_dir)
 
     def persist(state: DataFrame, r: int) -> DataFrame:
-        path = f"{state_dir}/labels/round={r}"
+        path = f"{folder}/round={r}"
         state.select("id", "label", "changed").write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
@@ -45,22 +64,21 @@ def snapshots(spark: SparkSession, state_dir: str):
 
 
 def load_round(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
-    """Reload one saved round; the partition filter prunes every other round."""
-    return (
-        spark.read.parquet(f"{state_dir}/labels")
-        .where(F.col("round") == r)
-        .select("id", "label", "changed")
-    )
+    """Reload one saved round; no other round is read."""
+    return spark.read.parquet(_saved_rounds(spark, state_dir)[0][r]).select("id", "label", "changed")
 
 
 def load_all_rounds(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/labels").select(F.col("round").cast("int").alias("round"), "id", "label")
+    rounds = [
+        spark.read.parquet(path).select(F.lit(r).alias("round"), "id", "label")
+        for r, path in sorted(_saved_rounds(spark, state_dir)[0].items())
+    ]
+    return reduce(DataFrame.union, rounds)
 
 
 def latest_complete_round(spark: SparkSession, state_dir: str) -> int | None:
     """The highest saved round whose write committed."""
-    rounds = [int(v) for v in complete_partitions(spark, f"{state_dir}/labels", "round")]
-    return max(rounds) if rounds else None
+    return max(_saved_rounds(spark, state_dir)[0], default=None)
 
 
 # ---------------------------------------------------------------- jobs
@@ -154,6 +172,13 @@ def component_sizes_job(spark: SparkSession, input_path: str, intermediate_path:
     )
 
 
+def component_sizes_drop_dangling_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """The same over declared vertices only; it saves no rounds."""
+    return run_component_sizes_drop_dangling(
+        spark, read_text_lines(spark, input_path), output_path, output_path.rstrip("/") + "-quarantine"
+    )
+
+
 def weakly_connected(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """``(id, label)``: the smallest id of each true connected component,
     direction ignored, over declared and dangling ids."""
@@ -177,8 +202,16 @@ def _round_one(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return gr.min_label(gr.label_candidates(state)), state
 
 
+def run_adjacency_scan(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """``(line_id, id, adj)`` of the valid lines; malformed ones are written to
+    ``quarantine_path`` with a reason."""
+    classified = gr.classify_graph_lines(lines)
+    gr.graph_quarantine(classified).write.mode("errorifexists").parquet(quarantine_path)
+    return gr.valid_adjacency(classified)
+
+
 def adjacency_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _adjacency(spark, tables_dir)
+    return run_adjacency_scan(_lines(spark, tables_dir), f"{new_run_dir(spark, 'adjacency_scan')}/quarantine")
 
 
 def graph_init_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

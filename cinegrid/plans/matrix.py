@@ -170,9 +170,8 @@ def _lww(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _operand_blocks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    blocks = mx.to_blocks(_lww(spark, tables_dir))
-    m = blocks.where(F.col("matrix") == "M").drop("matrix")
-    n = blocks.where(F.col("matrix") == "N").drop("matrix")
+    cells = _lww(spark, tables_dir)
+    m, n = (mx.to_blocks(cells.where(F.col("matrix") == name)).drop("matrix") for name in ("M", "N"))
     return m, n
 
 
@@ -196,8 +195,16 @@ def matrix_add_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_matrix_scan(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """``(line_id, matrix, i, j, v)`` of the valid lines; rejected ones are
+    written to ``quarantine_path`` with a reason."""
+    classified = mx.classify_matrix_lines(lines)
+    mx.matrix_quarantine(classified).write.mode("errorifexists").parquet(quarantine_path)
+    return mx.valid_entries(classified)
+
+
 def matrix_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mx.matrix_scan(_lines(spark, tables_dir))
+    return run_matrix_scan(_lines(spark, tables_dir), f"{new_run_dir(spark, 'matrix_scan')}/quarantine")
 
 
 def matrix_last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:

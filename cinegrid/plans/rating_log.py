@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import rating_log as rl
-from cinegrid.session import new_run_dir, read_table
+from cinegrid.session import new_run_dir, table_path
 from cinegrid.sources.lines import read_text_lines
 from cinegrid.sources.text_sinks import (
     read_key_value_tsv,
@@ -22,6 +22,9 @@ from cinegrid.sources.text_sinks import (
 )
 
 
+LOG_SCHEMA = "line_id bigint, log_file string, line string"
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -84,9 +87,9 @@ def run_rating_log_ingest(lines: DataFrame, table_path: str, quarantine_path: st
     """Write the typed ratings table partitioned by year of ``rated_on``.
 
     The table and its quarantine are replaced whole on a rerun, so running
-    the same input twice never duplicates rows.
+    the same input twice never duplicates rows. The log is parsed once for both.
     """
-    ingested = rl.ingest_rating_log(lines, order_col)
+    ingested = rl.ingest_rating_log(lines, order_col).persist(StorageLevel.MEMORY_AND_DISK)
     (
         rl.ingested_ratings(ingested)
         .withColumn("rated_year", F.year("rated_on"))
@@ -95,6 +98,7 @@ def run_rating_log_ingest(lines: DataFrame, table_path: str, quarantine_path: st
         .parquet(table_path)
     )
     rl.ingest_quarantine(ingested).write.mode("overwrite").parquet(quarantine_path)
+    ingested.unpersist()
 
 
 def read_ingested_ratings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -107,7 +111,7 @@ def read_ingested_ratings(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rating_log").select("line_id", "log_file", "line")
+    return spark.read.schema(LOG_SCHEMA).parquet(table_path(tables_dir, "rating_log"))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +121,16 @@ def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_ratings_scan(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """``(line_id, user_id, rating)`` of the valid data lines; invalid ones are
+    written to ``quarantine_path`` with a reason."""
+    classified = rl.classify_rating_lines(lines)
+    rl.quarantined_lines(classified).write.mode("errorifexists").parquet(quarantine_path)
+    return rl.valid_ratings(classified)
+
+
 def ratings_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rl.ratings_scan(_log(spark, tables_dir))
+    return run_ratings_scan(_log(spark, tables_dir), f"{new_run_dir(spark, 'ratings_scan')}/quarantine")
 
 
 def rating_lines_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,10 +146,10 @@ def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the scores over several files, then rebuild the histogram from them alone."""
+    """Save the scores, then rebuild the histogram from the saved files alone."""
     run = new_run_dir(spark, "rating_histogram_resume")
     scores = rl.user_rating_score(rl.ratings_scan(_log(spark, tables_dir)))
-    write_key_value_tsv(scores.repartition(4), "user_id", "score", f"{run}/scores", sort=False)
+    write_key_value_tsv(scores, "user_id", "score", f"{run}/scores", sort=False)
     return run_histogram_from_scores(spark, f"{run}/scores", f"{run}/histogram")
 
 

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,7 +40,8 @@ def work_root(spark: SparkSession) -> str:
 
     It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
     folder given to ``SparkContext.setCheckpointDir``), which every executor
-    can reach. Jobs never fall back to a machine-local folder.
+    can reach. Only in local mode, where one machine runs everything, a
+    temporary folder serves if none is set.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import events as ev
+from cinegrid.operators.rating_log import truncated_score
 from cinegrid.plans.ratings import CurrentRatingsTable
 from cinegrid.session import new_run_dir, read_table
-from cinegrid.streaming.tables import committed_batches, latest_per_key, read_batches, write_batch
+from cinegrid.streaming.tables import committed_batches, latest_per_key, read_batches, table_files, write_batch
 
 EVENT_SCHEMA = (
     "event_id bigint, user_id int, movie_id int, rating int, rated_on date, ingested_at timestamp, source string"
@@ -62,7 +63,7 @@ def _user_totals(events: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _score(ratings: str = "ratings", total: str = "total"):
-    return ((F.col(total) / F.col(ratings)) * F.lit(10)).cast("int")
+    return truncated_score(F.col(total), F.col(ratings))
 
 
 def run_streaming_user_scores(spark: SparkSession, events: DataFrame, movies: DataFrame, results_path: str, checkpoint: str, available_now: bool = True):
@@ -183,10 +184,11 @@ def run_streaming_daily_movie_ratings(
     ``rated_on + lateness_days``. The stream's frontier is the largest
     ``ingested_at`` seen; events may arrive out of ``ingested_at`` order by
     up to ``disorder_hours``, so a day closes once the frontier less that
-    allowance has passed its deadline. Per batch: late events (and the rare
-    event whose day had already closed when it arrived) are counted per day
-    into ``late/``; on-time counts are added to the open days; a closed day
-    can no longer change and is appended once to ``final/``. Each event id
+    allowance has passed its deadline. Per batch: late events are counted per
+    day into ``late/``; on-time counts are added to the open days; a closed day
+    is appended to ``final/``. An on-time event that arrives after its day has
+    closed is appended there too, as a further count, so that the sums do not
+    depend on the order of arrival. Each event id
     counts once (de-duplication state), and every batch's output is keyed by
     its batch id, so a replayed batch after a restart overwrites itself.
     """
@@ -204,7 +206,7 @@ def run_streaming_daily_movie_ratings(
     def sink(batch: DataFrame, batch_id: int) -> None:
         earlier = [b for b in committed_batches(spark, progress_path) if b < batch_id]
         previous = spark.read.parquet(f"{progress_path}/batch_id={earlier[-1]}").first()["frontier_us"] if earlier else None
-        on_time = (F.unix_micros("ingested_at") < deadline_us) & ~closed_by(previous)
+        on_time = F.unix_micros("ingested_at") < deadline_us
         tagged = batch.withColumn("_on_time", on_time).persist()
         late = tagged.where(~F.col("_on_time")).groupBy("rated_on").agg(F.count(F.lit(1)).alias("late_events"))
         write_batch(late, late_path, batch_id)
@@ -230,7 +232,8 @@ def run_streaming_daily_movie_ratings(
 
 
 def read_daily_movie_ratings(spark: SparkSession, state_path: str) -> DataFrame:
-    """Final days plus the days still open at the end of the stream."""
+    """Final days plus the days still open at the end of the stream, summed per
+    movie and day."""
     schema = "movie_id int, rated_on date, ratings bigint, total bigint, batch_id int"
     final = read_batches(spark, f"{state_path}/final", schema=schema).select("movie_id", "rated_on", "ratings", "total")
     opened = [b for b in committed_batches(spark, f"{state_path}/open")]
@@ -239,6 +242,7 @@ def read_daily_movie_ratings(spark: SparkSession, state_path: str) -> DataFrame:
         rows = rows.unionByName(
             spark.read.parquet(f"{state_path}/open/batch_id={opened[-1]}").select("movie_id", "rated_on", "ratings", "total")
         )
+    rows = rows.groupBy("movie_id", "rated_on").agg(F.sum("ratings").alias("ratings"), F.sum("total").alias("total"))
     return rows.select("movie_id", "rated_on", "ratings", (F.col("total") / F.col("ratings")).alias("mean_rating"))
 
 
@@ -251,7 +255,7 @@ def read_late_events(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return event_stream(spark, tables_dir, "ratings.parquet"), read_table(spark, tables_dir, "movies")
+    return event_stream(spark, *table_files(spark, tables_dir, "ratings")), read_table(spark, tables_dir, "movies")
 
 
 def streaming_user_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

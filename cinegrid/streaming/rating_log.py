@@ -14,28 +14,40 @@ from pyspark.sql import functions as F
 from cinegrid.operators import rating_log as rl
 from cinegrid.session import new_run_dir
 from cinegrid.streaming.events import run_until_caught_up
-from cinegrid.streaming.tables import read_batches, write_batch
+from cinegrid.streaming.tables import read_batches, table_files, write_batch
 
 LINES_SCHEMA = "line_id bigint, log_file string, line string"
 
 
 def log_text_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw text log files arriving in ``source_dir``, one row per line with
-    its file and a file-order position."""
+    """Raw text log files arriving in ``source_dir``, one row per line with its
+    file and the start of its split; the sink numbers the lines."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(source_dir)
     return raw.select(
         F.col("_metadata.file_path").alias("log_file"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.struct(F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("line_id")).alias(
-            "line_order"
-        ),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
+def number_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give the text lines of a micro-batch their ``line_id`` and
+    ``line_order``, as the batch reader does.
+
+    The id holds the batch (20 bits), the split (13) and the line within the
+    split (30), so it is unique over all batches and the same on a replay.
+    """
+    place = F.monotonically_increasing_id()
+    numbered = batch.withColumn("_split", F.shiftright(place, 33)).withColumn("_line", place.bitwiseAND(2**33 - 1))
+    fits = (F.col("_split") < 2**13) & (F.col("_line") < 2**30) & F.lit(batch_id < 2**20)
+    line_id = F.lit(batch_id * 2**43).cast("bigint") + F.col("_split") * F.lit(2**30) + F.col("_line")
+    numbered = numbered.withColumn("line_id", F.when(fits, line_id).otherwise(F.raise_error(F.lit("too many lines for one batch"))))
+    return numbered.select("log_file", "line_id", F.struct(F.col("block").alias("_block"), "line_id").alias("line_order"), "line")
+
+
 def log_table_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Tables of log lines ``(line_id, log_file, line)`` arriving as Parquet files."""
     reader = spark.readStream.format("parquet").schema(LINES_SCHEMA).option("pathGlobFilter", file_glob)
@@ -50,14 +62,17 @@ def run_incremental_ingest(
     table_path: str,
     quarantine_path: str,
     checkpoint: str,
-    order_col: str = "line_id",
     available_now: bool = True,
 ):
     """Append each batch's typed ratings (partitioned by year of rated_on)
-    and its quarantined lines, under the batch's own folder."""
+    and its quarantined lines, under the batch's own folder. ``lines`` comes
+    from :func:`log_text_stream` or :func:`log_table_stream`."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingested = rl.ingest_rating_log(batch, order_col).persist()
+        if "line_id" in batch.columns:
+            ingested = rl.ingest_rating_log(batch).persist()
+        else:
+            ingested = rl.ingest_rating_log(number_lines(batch, batch_id), "line_order").persist()
         typed = rl.ingested_ratings(ingested).withColumn("rated_year", F.year("rated_on"))
         write_batch(typed, table_path, batch_id, partition_by=["rated_year"])
         write_batch(rl.ingest_quarantine(ingested), quarantine_path, batch_id)
@@ -75,6 +90,6 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 def rating_log_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rating_log_incremental_ingest")
-    lines = log_table_stream(spark, tables_dir, "rating_log.parquet")
+    lines = log_table_stream(spark, *table_files(spark, tables_dir, "rating_log"))
     run_incremental_ingest(spark, lines, f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoint")
     return read_ingested(spark, f"{run}/ratings")

@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegrid.sources.storage import complete_partitions
+from cinegrid.session import table_path
+from cinegrid.sources.storage import complete_partitions, is_folder
+
+
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a stream finds a table: its own
+    folder if it is stored as part files, else the one file among the others."""
+    path = table_path(tables_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -194,6 +194,34 @@ def test_daily_counts_split_late_events(spark, tmp_dir):
     assert dict(streams.read_late_events(spark, f"{tmp_dir}/state").collect()) == {D: 1}
 
 
+def test_on_time_event_after_its_day_closed_still_counts(spark, tmp_dir):
+    later = D + dt.timedelta(days=30)
+    src = f"{tmp_dir}/src"
+
+    def deliver(rows, name):
+        write_event_files(spark, rows, src, 1, name)
+        stream = streams.event_stream(spark, src, "*.parquet")
+        streams.run_streaming_daily_movie_ratings(spark, stream, movies(spark), f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
+
+    deliver([(1, 1, 1, 4, D, T, "web"), (2, 1, 2, 3, later, dt.datetime(2020, 2, 9), "web")], "a")
+    deliver([(3, 2, 1, 2, D, T + dt.timedelta(hours=1), "web")], "b")
+    got = {(r.movie_id, r.rated_on): (r.ratings, r.mean_rating) for r in streams.read_daily_movie_ratings(spark, f"{tmp_dir}/state").collect()}
+    assert got == {(1, D): (2, 3.0), (2, later): (1, 3.0)}
+    assert streams.read_late_events(spark, f"{tmp_dir}/state").count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_dir):
+    rows = random_events(8)
+    write_event_files(spark, rows, f"{tmp_dir}/ratings.parquet", 3, "part-")
+    movies(spark).write.parquet(f"{tmp_dir}/movies.parquet")
+    clean = ev.clean_events(events(spark, rows), movies(spark))
+    assert clean.count() > 0
+    assert current_map(streams.streaming_current_ratings(spark, tmp_dir)) == current_map(ev.current_ratings(clean))
+    assert {r.user_id for r in streams.streaming_user_scores(spark, tmp_dir).collect()} == {r.user_id for r in clean.select("user_id").collect()}
+    assert sum(r.users for r in streams.streaming_rating_histogram(spark, tmp_dir).collect()) == clean.select("user_id").distinct().count()
+    assert streams.streaming_daily_movie_ratings(spark, tmp_dir).count() > 0
+
+
 def test_stratified_sample_sizes_and_repeatability(spark):
     df = spark.createDataFrame([(i, i % 7 if i % 3 else 0) for i in range(5000)], "event_id bigint, movie_id int")
     sample = stratified_sample(df, "movie_id", "event_id", fraction=0.01, seed=5, rows_per_bucket=64)

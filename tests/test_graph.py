@@ -1,3 +1,4 @@
+import os
 import random
 from collections import defaultdict, deque
 
@@ -167,3 +168,30 @@ def test_symmetrize_is_symmetric(spark):
     adj = {r.id: set(r.adj) for r in gr.symmetrize(gr.adjacency_scan(lines(spark, texts))).collect()}
     assert all(v in adj[w] for v, ws in adj.items() for w in ws)
     assert all(v not in ws for v, ws in adj.items())
+
+
+def test_resume_after_a_crash_in_mid_write(spark, tmp_dir):
+    texts = [f"{i},{i + 1}" for i in range(9)]
+    state = f"{tmp_dir}/state"
+    jobs.label_propagation(spark, lines(spark, texts), 2, "keep", state)
+    half = f"{state}/labels/round=3"
+    spark.createDataFrame([(1, 999, True)], "id bigint, label bigint, changed boolean").write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    assert jobs.latest_complete_round(spark, state) == 2
+    resumed = {r.id: r.label for r in jobs.resume_label_propagation(spark, state, 5).collect()}
+    assert resumed == labels(spark, texts, rounds=5)
+    assert {r.round for r in jobs.load_all_rounds(spark, state).collect()} == {0, 1, 2, 3, 4, 5}
+
+
+def test_scan_writes_malformed_lines_aside(spark, tmp_dir):
+    valid = jobs.run_adjacency_scan(lines(spark, ["1,2", "n/a"]), f"{tmp_dir}/bad")
+    assert [r.id for r in valid.collect()] == [1]
+    assert [(r.line, r.reason) for r in spark.read.parquet(f"{tmp_dir}/bad").collect()] == [("n/a", "malformed")]
+
+
+def test_drop_dangling_job_reads_text_files(spark, tmp_dir):
+    with open(f"{tmp_dir}/graph.txt", "w") as f:
+        f.write("3,1\n1,3,9\nbad line\n")
+    sizes = jobs.component_sizes_drop_dangling_job(spark, f"{tmp_dir}/graph.txt", f"{tmp_dir}/out")
+    assert [tuple(r) for r in sizes.collect()] == [(1, 2)]
+    assert [r.value for r in spark.read.text(f"{tmp_dir}/out").collect() if r.value] == ["(1,2)"]

@@ -7,6 +7,7 @@ from cinegrid.operators import rating_log as rl
 from cinegrid.plans import rating_log as jobs
 from cinegrid.sources.lines import read_text_lines
 from cinegrid.sources.text_sinks import read_key_value_tsv, write_key_value_tsv
+from cinegrid.streaming import rating_log as stream_jobs
 
 # The small sample log: three movies, CRLF line ends, every date 8/5/2022.
 SAMPLE = {
@@ -104,6 +105,42 @@ def test_text_reader_orders_sections_within_files(spark, tmp_dir):
     assert got == {1: 3, 2: 4, 3: 7}
 
 
+def test_text_logs_stream_in_batches_and_across_a_restart(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "logs")
+    os.mkdir(src)
+
+    def deliver(**files):
+        for name, text in files.items():
+            with open(os.path.join(src, f"{name}.txt"), "w") as f:
+                f.write(text)
+        lines = stream_jobs.log_text_stream(spark, src, max_files_per_trigger=1)
+        stream_jobs.run_incremental_ingest(spark, lines, f"{tmp_dir}/ratings", f"{tmp_dir}/bad", f"{tmp_dir}/ckpt")
+
+    deliver(one="3:\n1,2,1/1/2020\n4:\n2,5,1/1/2020\n", two="7:\r\n3,1,1/1/2020\r\n")
+    deliver(three="8:\n4,1,1/1/2020\nnonsense\n")
+    got = stream_jobs.read_ingested(spark, f"{tmp_dir}/ratings").collect()
+    assert {r.user_id: r.movie_id for r in got} == {1: 3, 2: 4, 3: 7, 4: 8}
+    assert len({r.line_id for r in got}) == len(got) == 4
+
+
+def test_log_table_stored_as_a_folder_streams_whole(spark, tmp_dir):
+    texts = ["3:", "1,2,1/1/2020", "4:", "2,5,1/1/2020"]
+    lines_df(spark, texts).coalesce(1).write.parquet(f"{tmp_dir}/rating_log.parquet")
+    got = stream_jobs.rating_log_incremental_ingest(spark, tmp_dir).collect()
+    assert {r.user_id: r.movie_id for r in got} == {1: 3, 2: 4}
+
+
+def test_an_absurd_rating_stays_in_range(spark):
+    scores = rl.user_rating_score(rl.ratings_scan(lines_df(spark, ["1,2147483647,1/1/2020", "2,-2147483648,1/1/2020"])))
+    assert dict(scores.collect()) == {1: 2**31 - 1, 2: -(2**31)}
+
+
+def test_scan_writes_invalid_lines_aside(spark, tmp_dir):
+    valid = jobs.run_ratings_scan(lines_df(spark, ["3:", "1,2,1/1/2020", "x,2,1/1/2020", ""]), f"{tmp_dir}/bad")
+    assert [tuple(r) for r in valid.collect()] == [(2, 1, 2)]
+    assert [(r.line_id, r.reason) for r in spark.read.parquet(f"{tmp_dir}/bad").collect()] == [(3, "bad_user")]
+
+
 def test_saved_scores_with_a_bad_line_fail(spark, tmp_dir):
     with open(os.path.join(tmp_dir, "part-0"), "w") as f:
         f.write("1\t16\n2\tx\n")
