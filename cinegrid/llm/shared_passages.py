@@ -70,6 +70,8 @@ def anchors(words: np.ndarray, width: int = WINDOW_WORDS) -> np.ndarray:
     has too, named by all words that the symbol depends on: the smallest such
     name within the window, or the window's own hash if there is none."""
     n = len(words)
+    if n < width:
+        return np.empty(0, np.uint64)
     symbols = Symbols(words, np.arange(n), np.arange(n) + 1)
     for level in range(1, LEVELS + 1):
         symbols = replace_pairs(replace_runs(symbols, n + 1), n + 1, level)
@@ -86,7 +88,7 @@ def anchors(words: np.ndarray, width: int = WINDOW_WORDS) -> np.ndarray:
     for back in range(width):
         fits = (size + back <= width) & (left >= back)
         np.minimum.at(chosen, left[fits] - back, name[fits])
-    chosen = chosen[: max(0, n - width + 1)]
+    chosen = chosen[: n - width + 1]
     alone = np.flatnonzero(chosen == none)
     if len(alone):
         chosen[alone] = window_hashes(words, width)[alone]
