@@ -3,7 +3,6 @@
 from cinegrid.functions.text import (
     parse_finite_double,
     parse_int,
-    parse_long,
     parse_mdy_date,
     parse_unsigned_long,
     split_fields,
@@ -15,7 +14,6 @@ from cinegrid.functions.text import (
 __all__ = [
     "parse_finite_double",
     "parse_int",
-    "parse_long",
     "parse_mdy_date",
     "parse_unsigned_long",
     "split_fields",

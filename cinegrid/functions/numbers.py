@@ -1,40 +1,22 @@
-"""Numeric text formatting built from arithmetic and string built-ins.
-
-``format_string('%.3f', x)`` calls Java's formatter once per value, which is
-slow for dense grids of millions of cells. Both forms here round half up on
-the shortest decimal text of ``|x| * 10^d`` and assemble the digits, which
-gives the same text as ``%.3f`` for values that are not exact rounding ties,
-such as values with at most two decimals: ``format_fixed`` as a column
-expression and ``fixed_text`` for one Python float inside vectorized code.
-"""
+"""Rounding for fixed-point text of many numbers at once."""
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+import numpy as np
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+#: Doubles from here on have no digits beyond the third decimal to round.
+WHOLE_FROM = 1e12
 
 
-def format_fixed(x: Column, decimals: int = 3) -> Column:
-    """``x`` with exactly ``decimals`` fractional digits, '-' for negatives.
+def round_half_up(values: np.ndarray, decimals: int = 3) -> np.ndarray:
+    """Values that ``%.<decimals>f`` prints with ties rounded away from zero.
 
-    Works for ``|x|`` below about 9.2e15, where ``|x| * 10^decimals`` fits a
-    BIGINT; larger values fail under ANSI mode instead of printing wrong text.
+    Negative zero becomes zero. Values of ``WHOLE_FROM`` or more are returned
+    as they are.
     """
-    scale = 10**decimals
-    scaled = F.round(F.abs(x) * F.lit(float(scale)), 0).cast("bigint")
-    whole = F.floor(scaled / F.lit(scale))
-    frac = F.lpad((scaled % F.lit(scale)).cast("string"), decimals, "0")
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    text = F.concat(sign, whole.cast("string"), F.lit("."), frac)
-    return F.when(x == 0, F.lit("0." + "0" * decimals)).otherwise(text)
-
-
-def fixed_text(x: float, decimals: int = 3) -> str:
-    """The text :func:`format_fixed` gives for one value."""
-    if x == 0:
-        return "0." + "0" * decimals
-    scaled = int(Decimal(repr(abs(x) * 10**decimals)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
-    whole, frac = divmod(scaled, 10**decimals)
-    return ("-" if x < 0 else "") + f"{whole}.{frac:0{decimals}d}"
+    small = np.abs(values) < WHOLE_FROM
+    scaled = np.abs(np.where(small, values, 0.0)) * 10**decimals
+    whole = np.floor(scaled)
+    whole += scaled - whole >= 0.5
+    rounded = np.where(small, np.copysign(whole / 10**decimals, values), values)
+    return np.where(values == 0, 0.0, rounded)

@@ -33,22 +33,12 @@ def strip_trailing_space(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"\s+\z", "")
 
 
-def is_whole_number(c: str | Column) -> Column:
-    return col_of(c).rlike(WHOLE_NUMBER)
-
-
 def parse_int(c: str | Column) -> Column:
     """INT value of a whole-number text, null when it is no whole number or out of range."""
     c = col_of(c)
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("int"))
 
 
-def parse_long(c: str | Column) -> Column:
-    """BIGINT value of a whole-number text, null when invalid or out of range."""
-    c = col_of(c)
-    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("bigint"))
-
-
 def parse_unsigned_long(c: str | Column) -> Column:
     c = col_of(c)
     return F.when(c.rlike(UNSIGNED_WHOLE_NUMBER), c.try_cast("bigint"))

@@ -41,9 +41,16 @@ def with_status(events: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(*[events[c] for c in events.columns], status.alias("status"))
 
 
+def passing_events(events: DataFrame, movies: DataFrame) -> DataFrame:
+    """Events that pass every check of :func:`with_status`, repeats included."""
+    whole = events.where("user_id is not null and rating between 1 and 5 and rated_on is not null")
+    return whole.join(movies.select("movie_id"), "movie_id", "left_semi").select(*EVENT_COLUMNS)
+
+
 def clean_events(events: DataFrame, movies: DataFrame) -> DataFrame:
-    """De-duplicated events that pass every check."""
-    return with_status(dedup_events(events), movies).where(F.col("status") == "clean").select(*EVENT_COLUMNS)
+    """De-duplicated events that pass every check. Copies of an event are
+    identical, so the checks come first and reach the table scan."""
+    return dedup_events(passing_events(events, movies))
 
 
 # The winning event of a (user, movie) pair: latest rated_on, then latest

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from cinegrid.functions.text import parsed_once, split_fields, strip_space
 
+#: Tasks that share the pairs of one vertex when components are found.
+HUB_PARTS = 8
+
 # A vertex id: a whole number from 0 to 2^63 - 1.
 VERTEX_ID = r"^[0-9]+$"
 
@@ -97,6 +100,12 @@ def init_labels(adjacency: DataFrame) -> DataFrame:
     ).select("id", F.col("id").alias("label"), "adj")
 
 
+def own_labels(adjacency: DataFrame) -> DataFrame:
+    """Adjacency lines labelled with their own id. A vertex may have several
+    rows, so no hub's neighbours are gathered."""
+    return adjacency.select("id", F.col("id").alias("label"), "adj")
+
+
 def label_candidates(state: DataFrame) -> DataFrame:
     """Distinct ``(id, label)`` offers: each vertex to itself and to each
     out-neighbour."""
@@ -194,21 +203,26 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add to each pair ``(a, b)`` the smallest neighbour ``m`` of ``a``. The
+    pairs of one vertex are dealt to ``HUB_PARTS`` tasks."""
+    smallest = pairs.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = smallest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))))
+    return pairs.withColumn("part", F.pmod(F.hash("b"), F.lit(HUB_PARTS))).join(smallest, ["a", "part"]).drop("part")
+
+
 def large_star(pairs: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest of ``u`` and
     its neighbours."""
-    s = _both_ways(pairs)
-    m = s.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = s.join(m, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    larger = _with_smallest(_both_ways(pairs)).where(F.col("b") > F.col("a"))
+    out = larger.select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
     return _undirected(out)
 
 
 def small_star(pairs: DataFrame) -> DataFrame:
     """Connect ``u`` and its smaller neighbours to the smallest of them."""
-    m = pairs.groupBy("a").agg(F.min("b").alias("m"))
-    linked = pairs.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = m.select("a", F.col("m").alias("b"))
-    return _undirected(linked.unionByName(own))
+    linked = _with_smallest(pairs)
+    return _undirected(linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")))
 
 
 def is_star_forest(pairs: DataFrame) -> bool:

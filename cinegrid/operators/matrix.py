@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegrid.functions.numbers import fixed_text
+from cinegrid.functions.numbers import round_half_up
 from cinegrid.functions.text import parse_finite_double, parse_int, parsed_once, split_fields, strip_space, trimmed_field
 
 BLOCK_ROWS = 100
@@ -245,12 +245,12 @@ def validation_report(lines: DataFrame, order_col: str = "line_id") -> DataFrame
     superseded (a later valid line gives the same cell) or current."""
     classified = classify_matrix_lines(lines)
     valid = classified.where(F.col("reason").isNull())
-    latest = valid.groupBy("matrix", "i", "j").agg(F.max(order_col).alias("_latest"))
-    kinds_valid = valid.join(latest, ["matrix", "i", "j"]).select(
-        "matrix", F.when(F.col(order_col) == F.col("_latest"), "current").otherwise("superseded").alias("kind")
-    )
-    kinds_bad = classified.where(F.col("reason").isNotNull()).select("matrix", F.col("reason").alias("kind"))
-    return kinds_valid.unionByName(kinds_bad).groupBy("matrix", "kind").agg(F.count(F.lit(1)).alias("lines"))
+    by_line = valid.groupBy("matrix", "i", "j", order_col).agg(F.count(F.lit(1)).alias("n"))
+    cells = by_line.groupBy("matrix", "i", "j").agg(F.max_by("n", order_col).alias("current"), F.sum("n").alias("all"))
+    kinds = F.create_map(F.lit("current"), F.col("current"), F.lit("superseded"), F.col("all") - F.col("current"))
+    kinds_valid = cells.select("matrix", F.explode(kinds).alias("kind", "lines")).where("lines > 0")
+    kinds_bad = classified.where(F.col("reason").isNotNull()).select("matrix", F.col("reason").alias("kind"), F.lit(1).cast("bigint").alias("lines"))
+    return kinds_valid.unionByName(kinds_bad).groupBy("matrix", "kind").agg(F.sum("lines").alias("lines"))
 
 
 # ---------------------------------------------------------------- text layout
@@ -260,21 +260,16 @@ def _grid_text(cols: int):
     """A vectorized function from block arrays to their grids: lines of
     ``cols`` cells ``<TAB>%.3f``, each followed by a line feed. An all-zero
     line, the bulk of a sparse block, is one shared constant."""
-    zero_cell = "\t0.000"
-    zero_line = zero_cell * cols + "\n"
+    zero_line = "\t0.000" * cols + "\n"
+    line = "\t%.3f" * cols + "\n"
 
     @F.pandas_udf("string")
     def grid(data: pd.Series) -> pd.Series:
         out = []
         for values in data:
-            grid_rows = np.asarray(values, dtype=np.float64).reshape(-1, cols)
-            lines = [zero_line] * len(grid_rows)
-            for r in np.flatnonzero(grid_rows.any(axis=1)):
-                cells = [zero_cell] * cols
-                for k in np.flatnonzero(grid_rows[r]):
-                    cells[k] = "\t" + fixed_text(float(grid_rows[r, k]), 3)
-                lines[r] = "".join(cells) + "\n"
-            out.append("".join(lines))
+            grid_rows = round_half_up(np.asarray(values, dtype=np.float64)).reshape(-1, cols)
+            filled = np.asarray(values).reshape(-1, cols).any(axis=1)
+            out.append("".join(line % tuple(row) if some else zero_line for row, some in zip(grid_rows, filled, strict=True)))
         return pd.Series(out, dtype=object)
 
     return grid

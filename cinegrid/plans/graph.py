@@ -198,8 +198,8 @@ def _adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _round_one(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    state = gr.init_labels(_adjacency(spark, tables_dir))
-    return gr.min_label(gr.label_candidates(state)), state
+    adjacency = _adjacency(spark, tables_dir)
+    return gr.min_label(gr.label_candidates(gr.own_labels(adjacency))), gr.init_labels(adjacency)
 
 
 def run_adjacency_scan(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -219,11 +219,11 @@ def graph_init_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_label_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gr.label_candidates(gr.init_labels(_adjacency(spark, tables_dir)))
+    return gr.label_candidates(gr.own_labels(_adjacency(spark, tables_dir)))
 
 
 def graph_min_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _round_one(spark, tables_dir)[0]
+    return gr.min_label(graph_label_candidates(spark, tables_dir))
 
 
 def graph_step_keep_dangling(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,9 +106,10 @@ def run_matrix_add_outer(
     m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
     save_blocks(mx.to_blocks(m, keys=()), m_blocks_path)
     save_blocks(mx.to_blocks(n, keys=()), n_blocks_path)
-    summed = mx.block_add(load_blocks(spark, m_blocks_path), load_blocks(spark, n_blocks_path), "outer")
-    write_block_records(summed, output_path, "tsv")
-    return mx.sparse_sum(m, n)
+    # Cells are added before they become dense: only sparse rows are joined up.
+    summed = mx.sparse_sum(m, n)
+    write_block_records(mx.to_blocks(summed, keys=()), output_path, "tsv")
+    return summed
 
 
 def run_matrix_add_inner(

@@ -37,8 +37,10 @@ def run_ratings_quarantine(events: DataFrame, movies: DataFrame, out_dir: str) -
     checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
 
 
-def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outcome=clean").select(*ev.EVENT_COLUMNS)
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows grouped by ``bucket`` for writing. Small buckets share a task and
+    large ones are split over several, so tasks and files keep a moderate size."""
+    return rows.hint("rebalance", "bucket")
 
 
 class CurrentRatingsTable:
@@ -108,9 +110,7 @@ class CurrentRatingsTable:
         if merged is not None:
             new = new.join(merged, "event_id", "left_anti")
         batch_path = f"{self.path}/events/batch={batch_id}"
-        # Clustering by bucket first makes one file per bucket, not one per
-        # task and bucket.
-        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+        _by_bucket(new).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
         new = self.spark.read.schema(MERGED_EVENTS_SCHEMA).parquet(batch_path)
         touched = self._buckets_of(new)
         if not touched:
@@ -120,7 +120,7 @@ class CurrentRatingsTable:
         previous = [f"{self.path}/current/version={manifest[b]}/bucket={b}" for b in touched if b in manifest]
         if previous:
             delta = ev.merge_current(self.spark.read.schema(CURRENT_SCHEMA).parquet(*previous), delta)
-        delta.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        _by_bucket(delta.withColumn("bucket", self._bucket())).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.path}/current/version={batch_id}"
         )
         manifest.update({b: batch_id for b in touched})
@@ -252,10 +252,9 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Two passes (estimate, then exact counts for small movies) read one
-    # saved copy of the two columns instead of de-duplicating twice.
-    clean = _checkpointer(spark)(_clean(spark, tables_dir).select("movie_id", "user_id"))
-    return an.approx_distinct_raters(clean)
+    # Repeated events cannot change a distinct count, so they stay in.
+    passing = ev.passing_events(_events(spark, tables_dir), _movies(spark, tables_dir))
+    return an.approx_distinct_raters(passing.select("movie_id", "user_id"))
 
 
 def approx_score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,14 +275,16 @@ def _checkpointer(spark: SparkSession):
 
 def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out current ratings scored by a bias model fitted on the rest."""
-    train, test = pr.holdout_split(_current(spark, tables_dir))
-    mu, users, movies = pr.fit_biases(train, _checkpointer(spark))
+    persist = _checkpointer(spark)
+    train, test = pr.holdout_split(persist(_current(spark, tables_dir)))
+    mu, users, movies = pr.fit_biases(train, persist)
     return pr.predict(test.select("user_id", "movie_id", "rating"), mu, users, movies)
 
 
 def movie_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of movie pairs with at least 50 common raters."""
-    return sim.movie_pair_correlation(_current(spark, tables_dir))
+    current = _current(spark, tables_dir).select("user_id", "movie_id", "rating")
+    return sim.movie_pair_correlation(_checkpointer(spark)(current))
 
 
 def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -40,10 +40,3 @@ def read_text_lines(spark: SparkSession, path: str | list[str], line_sep: str |
         .withColumn("line_order", F.struct(F.col("_block"), F.col("line_id")))
         .drop("_block")
     )
-
-
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add ``line_order`` to a table of lines whose ``line_id`` follows line order."""
-    if "line_order" in lines.columns:
-        return lines
-    return lines.withColumn("line_order", F.struct(F.lit(0).cast("bigint").alias("_block"), F.col("line_id")))

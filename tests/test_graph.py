@@ -195,3 +195,16 @@ def test_drop_dangling_job_reads_text_files(spark, tmp_dir):
     sizes = jobs.component_sizes_drop_dangling_job(spark, f"{tmp_dir}/graph.txt", f"{tmp_dir}/out")
     assert [tuple(r) for r in sizes.collect()] == [(1, 2)]
     assert [r.value for r in spark.read.text(f"{tmp_dir}/out").collect() if r.value] == ["(1,2)"]
+
+
+def test_change_trace_counts_changed_labels_until_none_changes(spark, tmp_dir):
+    texts = random_graph(3)
+    lines(spark, texts).write.parquet(f"{tmp_dir}/traced/graph_lines.parquet")
+    got = {r["round"]: (r.changed, r.groups) for r in jobs.label_change_trace(spark, f"{tmp_dir}/traced").collect()}
+    want, before, r = {}, brute_labels(texts, 0), 0
+    while not want or want[r][0]:
+        r += 1
+        after = brute_labels(texts, r)
+        want[r] = (sum(before.get(v) != label for v, label in after.items()), len(set(after.values())))
+        before = after
+    assert got == want

@@ -129,19 +129,28 @@ def test_saved_blocks_reload_for_a_later_addition(spark, data_root, tmp_dir):
         jobs.save_blocks(blocks, f"{tmp_dir}/blocks")
 
 
-def test_fixed_text_agrees_with_column_formatting(spark):
+def test_rounding_for_text_takes_ties_away_from_zero():
     import random
+    from decimal import ROUND_HALF_UP, Decimal
 
-    from cinegrid.functions.numbers import fixed_text, format_fixed
+    import numpy as np
+
+    from cinegrid.functions.numbers import round_half_up
 
     rnd = random.Random(5)
     values = [0.0, -0.0, 0.0005, -0.0005, 1.0005, 2.675, 125.0, -3.14159, 1e-9, 123456.789]
     values += [round(rnd.uniform(-1000, 1000), rnd.choice([0, 1, 2, 3, 4])) for _ in range(300)]
-    values += [rnd.uniform(-1e6, 1e6) for _ in range(300)]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = {r.x: r.t for r in df.select("x", format_fixed(F.col("x"), 3).alias("t")).collect()}
-    for v in values:
-        assert fixed_text(v, 3) == got[v], v
+    for value, near in zip(values, round_half_up(np.array(values)), strict=True):
+        want = Decimal(repr(value or 0.0)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+        assert "%.3f" % near == f"{want:f}", value
+
+
+def test_block_text_holds_very_large_values(spark, tmp_dir):
+    blocks = spark.createDataFrame([(0, 0, [1e25, -2.5, 0.0, 1e300])], "bi int, bj int, data array<double>")
+    jobs.write_block_records(blocks, f"{tmp_dir}/large", "tsv", cols=2)
+    record = jobs.read_block_records(spark, f"{tmp_dir}/large").first()["record"]
+    cells = record.split("\n")[1].split("\t")[1:] + record.split("\n")[2].split("\t")[1:]
+    assert [float(c) for c in cells] == [1e25, -2.5, 0.0, 1e300]
 
 
 def test_blocks_split_across_arrow_batches_match_brute_force(spark):
