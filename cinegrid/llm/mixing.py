@@ -2,8 +2,9 @@
 
 A token budget flows down a tree of domains, languages and sources by weight.
 A branch that holds fewer tokens than its share gives what is left to its
-siblings; only what they cannot use goes back to the level above. Each leaf
-then contributes whole epochs and, of one more, the documents that come first
+siblings; only what they cannot use goes back to the level above. Unless a size
+is asked for, the budget is the least that holds every document once, and short
+branches are repeated towards their weight. Each leaf then contributes whole epochs and, of one more, the documents that come first
 in that epoch's seeded order.
 """
 
@@ -22,12 +23,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 @dataclass
 class Mixture:
-    """Target weights by level and value (1 where none is given), the share of
-    the corpus to select, and how often a document may be repeated."""
+    """Target weights by level and value (1 where none is given), how often a
+    document may be taken, and the size of the mixture as a share of the corpus
+    (by default, what the weights need to leave no document out)."""
 
     domain: Column
     weights: dict[str, dict[str, float]] = field(default_factory=dict)
-    share: float = 0.8
+    share: float | None = None
     max_epochs: int = 1
     seed: int = 1
 
@@ -68,15 +70,32 @@ def spread(nodes: DataFrame, parents: list[str], weight: Column) -> DataFrame:
     return nodes.withColumn("budget", F.least(F.col("supply").cast("double"), level * F.col("weight"))).drop("weight", "level")
 
 
+def least_budget(leaves: DataFrame, mixture: Mixture) -> DataFrame:
+    """The smallest ``budget`` from which ``spread`` gives every leaf its
+    ``tokens`` at least once: on each level, the node with the most need per
+    weight sets the level for its siblings."""
+    nodes = leaves.withColumn("budget", F.col("tokens").cast("double"))
+    for depth in range(len(LEVELS), 0, -1):
+        parents = list(LEVELS[: depth - 1])
+        nodes = nodes.withColumn("weight", mixture.weight(LEVELS[depth - 1]))
+        nodes = nodes.withColumn("level", F.max(F.col("budget") / F.col("weight")).over(Window.partitionBy(*parents)))
+        shared = F.least(F.col("supply").cast("double"), F.col("level") * F.col("weight"))
+        nodes = nodes.groupBy(*parents).agg(F.sum("supply").alias("supply"), F.sum(shared).alias("budget"))
+    return nodes.select("budget")
+
+
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """Tokens to take from each leaf. ``leaves`` has the three levels and the
     ``tokens`` of each leaf."""
     leaves = leaves.withColumn("supply", F.col("tokens") * mixture.max_epochs)
-    total = leaves.agg((F.sum("tokens") * mixture.share).alias("budget"))
+    wanted = leaves
+    for level in LEVELS:
+        wanted = wanted.where(mixture.weight(level) > 0)
+    total = least_budget(wanted, mixture) if mixture.share is None else leaves.agg((F.sum("tokens") * mixture.share).alias("budget"))
     budgets = None
     for depth, level in enumerate(LEVELS, 1):
         path = list(LEVELS[:depth])
-        nodes = leaves.groupBy(*path).agg(F.sum("supply").alias("supply"), F.sum("tokens").alias("tokens"))
+        nodes = wanted.groupBy(*path).agg(F.sum("supply").alias("supply"), F.sum("tokens").alias("tokens"))
         nodes = nodes.crossJoin(F.broadcast(total)) if budgets is None else nodes.join(budgets, path[:-1])
         shared = spread(nodes, path[:-1], mixture.weight(level))
         budgets = shared.select(*path, "budget")

@@ -21,10 +21,11 @@ CRAWL_SOURCES = ("src0",)
 
 
 def production_mixture() -> mixing.Mixture:
-    """Curated sources over the crawl, English over other languages, and four
-    fifths of the corpus without repeats."""
+    """Curated sources over the crawl, and English over other languages. Every
+    document is taken; those of short branches up to four times, as further
+    repeats teach a model little."""
     domain = F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated")
-    return mixing.Mixture(domain, {"domain": {"curated": 3}, "lang": {"en": 4}})
+    return mixing.Mixture(domain, {"domain": {"curated": 3}, "lang": {"en": 4}}, max_epochs=4)
 
 
 def tokenizer_path() -> str:

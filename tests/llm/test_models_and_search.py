@@ -100,3 +100,13 @@ def test_mixture_spreads_shortages_and_respects_budgets(spark):
     taken = mixing.mix_sources(spark, docs, mixing.Mixture(F.col("kind"), {"domain": {"b": 3}}, share=0.5))
     got = {(r.domain, r.lang, r.source): r.n for r in taken.groupBy("domain", "lang", "source").agg(F.sum("copies").alias("n")).collect()}
     assert got == {("a", "en", "x"): 10, ("a", "en", "y"): 140, ("a", "de", "x"): 30, ("b", "en", "z"): 540}
+
+
+def test_production_mixture_repeats_short_branches_and_drops_nothing(spark):
+    sizes = {("src0", "en"): 100, ("src0", "de"): 10, ("src1", "en"): 600, ("src1", "de"): 200}
+    rows = [(source, lang) for (source, lang), n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(k, "w " * 9, lang, source) for k, (source, lang) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    taken = mixing.mix_sources(spark, docs, queries.production_mixture())
+    got = {(r.source, r.lang): (r.least, r.n) for r in taken.groupBy("source", "lang").agg(F.min("copies").alias("least"), F.sum("copies").alias("n")).collect()}
+    # Curated German sets the scale: 200 is a fifth of its domain, which is to be three times the crawl.
+    assert got == {("src1", "de"): (1, 200), ("src1", "en"): (1, 800), ("src0", "de"): (4, 40), ("src0", "en"): (2, 293)}
