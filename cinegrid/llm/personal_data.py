@@ -91,14 +91,36 @@ def _context(text: str, start: int, stop: int) -> list[str]:
     return patterns + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _identifiers(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Spans of the tokens outside those ``taken``. Groups of figures and capitals with single spaces
+    between them are one, from the first to the last that has a figure."""
+    spans: list[tuple[int, int]] = []
+    first, end = None, -1
+    for m in IDENTIFIER.finditer(text):
+        start, stop = m.span()
+        if taken and any(start < b and a < stop for _, a, b in taken):
+            end = -1
+            continue
+        grouped = m[0] == m[0].upper()
+        if not (grouped and start == end + 1 and text[end] == " "):
+            first = None
+        figures = grouped and DIGIT.search(m[0])
+        if figures and first is not None:
+            spans[first:] = [(spans[first][0], stop)]
+        else:
+            spans.append((start, stop))
+            if figures:
+                first = len(spans) - 1
+        end = stop if grouped else -1
+    return spans
+
+
 def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds, and other tokens with enough figures to identify someone."""
+    """Seeds, and other tokens or groups with enough figures to identify someone."""
     spans = [(start, stop, True) for _, start, stop in base]
     if DIGIT.search(text):
-        for m in IDENTIFIER.finditer(text):
-            if m.end() - m.start() >= MIN_DIGITS and len(_digits(m[0])) >= MIN_DIGITS:
-                if not any(m.start() < stop and start < m.end() for _, start, stop in base):
-                    spans.append((*m.span(), False))
+        found = _identifiers(text, base)
+        spans += [(a, b, False) for a, b in found if b - a >= MIN_DIGITS and len(_digits(text[a:b])) >= MIN_DIGITS]
     return [{"start": a, "stop": b, "value": text[a:b], "seed": seed, "patterns": _context(text, a, b)} for a, b, seed in spans]
 
 
