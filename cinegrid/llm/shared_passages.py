@@ -1,10 +1,10 @@
 """Removal of passages that also occur in an earlier document.
 
-Each text is parsed by recompression: runs of one symbol, then pairs of
-symbols, are replaced by new symbols, level after level. A symbol's name is a
-function of what it replaces and is the same in every task, so equal passages
-get equal symbols inside. Symbols that more than one document has reveal where
-passages can repeat; there, and only there, all word windows are compared.
+One level of recompression, first of runs of one word, then of pairs, only picks
+borders in each text; they fall alike in equal passages. The words between two
+borders, hashed, are an anchor, and every word window has one. Anchors that more
+than one document has reveal where passages can repeat; there, and only there,
+all word windows are compared.
 """
 
 from __future__ import annotations
