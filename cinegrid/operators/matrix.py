@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from cinegrid.functions.numbers import round_half_up
 from cinegrid.functions.text import parse_finite_double, parse_int, parsed_once, split_fields, strip_space, trimmed_field
 
+# The first two fields of a line when both are whole numbers and one of them is
+# below 0, whatever their length.
+NEGATIVE_INDEX = r"^(-0*[1-9][0-9]*\s*,\s*[+-]?[0-9]+|[+-]?[0-9]+\s*,\s*-0*[1-9][0-9]*)\s*,"
+
 BLOCK_ROWS = 100
 BLOCK_COLS = 100
 
@@ -47,8 +51,9 @@ def classify_matrix_lines(lines: DataFrame) -> DataFrame:
     numeric = (F.size("_fields") == 3) & F.col("_i").isNotNull() & F.col("_j").isNotNull() & F.col("_v").isNotNull()
     reason = (
         F.when(F.col("_clean") == "", F.lit("blank"))
-        .when(numeric & ((F.col("_i") < 0) | (F.col("_j") < 0)), F.lit("negative_index"))
-        .when(~numeric, F.lit("malformed"))
+        .when(numeric & (F.col("_i") >= 0) & (F.col("_j") >= 0), F.lit(None))
+        .when((F.size("_fields") == 3) & F.col("_v").isNotNull() & F.col("_clean").rlike(NEGATIVE_INDEX), F.lit("negative_index"))
+        .otherwise(F.lit("malformed"))
     )
     with_reason = parsed.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()

@@ -120,16 +120,17 @@ def score_histogram(scores: DataFrame) -> DataFrame:
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Strict, section-aware parse used for ingestion and the validation report.
 
-    Adds ``header_movie`` (INT, on header lines), ``user_id``, ``rating``,
-    ``rated_on`` and ``kind``: ``blank``, ``header``, ``data``,
-    ``out_of_range`` or ``malformed``. A data line has exactly three fields:
-    whole-number user, whole-number rating and a real M/D/YYYY date.
+    Adds ``section``, ``user_id``, ``rating``, ``rated_on`` and ``kind``:
+    ``blank``, ``header``, ``data``, ``out_of_range`` or ``malformed``. A data
+    line has exactly three fields: whole-number user, whole-number rating and a
+    real M/D/YYYY date. ``section`` is set on header lines and holds the INT
+    ``movie_id``, null if the header's number is no INT.
     """
     fields = lines.select("*", strip_space("line").alias("_clean")).select("*", split_fields("_clean").alias("_fields"))
     clean = F.col("_clean")
     parsed = fields.select(
         "*",
-        F.when(clean.rlike(HEADER_PATTERN), F.regexp_replace(clean, ":$", "").try_cast("int")).alias("_header"),
+        F.when(clean.rlike(HEADER_PATTERN), F.struct(F.regexp_replace(clean, ":$", "").try_cast("int").alias("movie_id"))).alias("_header"),
         parse_int(trimmed_field(F.col("_fields"), 0)).alias("_user"),
         parse_int(trimmed_field(F.col("_fields"), 1)).alias("_rating"),
         parse_mdy_date(trimmed_field(F.col("_fields"), 2)).alias("_rated_on"),
@@ -148,7 +149,7 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     return parsed_once(
         with_kind.select(
             *lines.columns,
-            F.col("_header").alias("header_movie"),
+            F.col("_header").alias("section"),
             F.when(data, user).alias("user_id"),
             F.when(data, rating).alias("rating"),
             F.when(data, rated_on).alias("rated_on"),
@@ -158,7 +159,8 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def attach_sections(classified: DataFrame, order_col: str = "line_id") -> DataFrame:
-    """Give each line the movie of the nearest preceding header in its file.
+    """Give each line the ``section`` of the nearest preceding header in its
+    file, and that section's ``movie_id``.
 
     Lines are bucketed by ``line_id`` (unique, so each bucket holds a bounded
     number of rows); see :func:`cinegrid.operators.sequences.fill_forward`.
@@ -169,23 +171,26 @@ def attach_sections(classified: DataFrame, order_col: str = "line_id") -> DataFr
         bucket = id_bucket("line_id")
     else:
         bucket = F.col(order_col).getField("_block")
-    with_bucket = classified.withColumn("_bucket", bucket)
-    return fill_forward(with_bucket, "log_file", order_col, "_bucket", "header_movie", "movie_id").drop("_bucket")
+    marked = classified.withColumn("_bucket", bucket).withColumnRenamed("section", "_marker")
+    filled = fill_forward(marked, "log_file", order_col, "_bucket", "_marker", "section").drop("_bucket", "_marker")
+    return filled.withColumn("movie_id", F.col("section.movie_id"))
 
 
 def ingest_rating_log(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
     """All lines with their section's ``movie_id`` and a ``reason``.
 
     ``reason`` is null for a row of the typed table, ``'skip'`` for blank and
-    header lines, and names the fault otherwise (``malformed`` or
-    ``no_section`` for a data line before any header).
+    header lines, and names the fault otherwise: ``malformed``, ``no_section``
+    for a data line before any header, or ``movie_out_of_range`` for one below a
+    header whose number is no INT.
     """
     sectioned = attach_sections(classify_log_lines(lines), order_col)
     is_data = F.col("kind").isin("data", "out_of_range")
     reason = (
         F.when(F.col("kind").isin("blank", "header"), F.lit("skip"))
         .when(~is_data, F.lit("malformed"))
-        .when(F.col("movie_id").isNull(), F.lit("no_section"))
+        .when(F.col("section").isNull(), F.lit("no_section"))
+        .when(F.col("movie_id").isNull(), F.lit("movie_out_of_range"))
     )
     return sectioned.withColumn("reason", reason)
 

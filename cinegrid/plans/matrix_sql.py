@@ -24,8 +24,9 @@ p AS (
 k AS (
   SELECT *,
     CASE WHEN clean = '' THEN 'blank'
-         WHEN len(fs) = 3 AND pi IS NOT NULL AND pj IS NOT NULL AND pv IS NOT NULL AND (pi < 0 OR pj < 0) THEN 'negative_index'
-         WHEN len(fs) = 3 AND pi IS NOT NULL AND pj IS NOT NULL AND pv IS NOT NULL THEN 'valid'
+         WHEN len(fs) = 3 AND pi >= 0 AND pj >= 0 AND pv IS NOT NULL THEN 'valid'
+         WHEN len(fs) = 3 AND pv IS NOT NULL AND regexp_full_match(ti, '[+-]?[0-9]+') AND regexp_full_match(tj, '[+-]?[0-9]+')
+              AND (regexp_full_match(ti, '-0*[1-9][0-9]*') OR regexp_full_match(tj, '-0*[1-9][0-9]*')) THEN 'negative_index'
          ELSE 'malformed' END AS kind
   FROM p),
 e AS (

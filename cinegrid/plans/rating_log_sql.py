@@ -56,6 +56,7 @@ p AS (
   SELECT *, string_split(clean, ',') AS fs FROM c),
 q AS (
   SELECT *,
+    regexp_full_match(clean, '[+-]?[0-9]+:') AS is_header,
     CASE WHEN regexp_full_match(clean, '[+-]?[0-9]+:') THEN TRY_CAST(rtrim(clean, ':') AS INT) END AS header_movie,
     regexp_replace(fs[1], '^\s+|\s+$', '', 'g') AS u,
     regexp_replace(fs[2], '^\s+|\s+$', '', 'g') AS r,
@@ -70,7 +71,7 @@ k AS (
 cl AS (
   SELECT *,
     CASE WHEN clean = '' THEN 'blank'
-         WHEN header_movie IS NOT NULL THEN 'header'
+         WHEN is_header THEN 'header'
          WHEN len(fs) = 3 AND user_id IS NOT NULL AND rating IS NOT NULL AND rated_on IS NOT NULL
               AND rating BETWEEN 1 AND 5 THEN 'data'
          WHEN len(fs) = 3 AND user_id IS NOT NULL AND rating IS NOT NULL AND rated_on IS NOT NULL THEN 'out_of_range'
@@ -84,7 +85,7 @@ SELECT log_file, kind, count(*) AS lines FROM cl GROUP BY log_file, kind
 
 RATING_LOG_INGEST_SQL = _CLASSIFIED_LOG_LINES + """,
 s AS (
-  SELECT *, max(CASE WHEN header_movie IS NOT NULL THEN line_id END)
+  SELECT *, max(CASE WHEN is_header THEN line_id END)
               OVER (PARTITION BY log_file ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hdr
   FROM cl),
 m AS (

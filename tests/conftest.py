@@ -1,14 +1,9 @@
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ratings", "rating_log", "movies", "matrix_lines", "graph_lines"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -41,29 +36,3 @@ def small_tables(data_root):
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        import datetime
-
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    return v
-
-
-def rows(df_or_list):
-    data = df_or_list.collect() if hasattr(df_or_list, "collect") else df_or_list
-    out = [tuple(norm(x) for x in r) for r in data]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def duck_rows(tables_dir, sql):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return rows(con.execute(sql).fetchall())

@@ -78,6 +78,13 @@ def test_negative_and_malformed_lines_are_rejected(spark):
     assert got[5] == (None, 125.0) and got[6][0] == "blank" and got[7][0] is None
 
 
+def test_sign_of_an_index_counts_before_its_range(spark):
+    texts = ["-3000000000,1,5", "1,-99999999999999999999,5", "3000000000,1,5", "3000000000,-1,5", "-0,1,5", "-1,2,x"]
+    classified = mx.classify_matrix_lines(text_lines(spark, texts).withColumn("matrix", F.lit("M")))
+    got = {r.line_id: r.reason for r in classified.collect()}
+    assert got == {1: "negative_index", 2: "negative_index", 3: "malformed", 4: "negative_index", 5: None, 6: "malformed"}
+
+
 def test_row_major_offsets_with_a_non_square_block(spark):
     block = mx.to_blocks(spark.createDataFrame([(1, 0, 9.0)], "i int, j int, v double"), keys=(), rows=2, cols=3).first()
     assert block.data == [0.0, 0.0, 0.0, 9.0, 0.0, 0.0]

@@ -87,6 +87,14 @@ def test_ingest_attaches_sections_per_file_and_checks_dates(spark):
     assert reasons == {3: "malformed", 4: "no_section", 8: "malformed"}
 
 
+def test_a_header_beyond_the_id_range_ends_the_section_above(spark):
+    lines = lines_df(spark, ["10:", "1,5,1/1/2020", "3000000000:", "2,4,1/1/2020", "11:", "3,3,1/1/2020"])
+    ingested = rl.ingest_rating_log(lines)
+    assert {r.user_id: r.movie_id for r in rl.ingested_ratings(ingested).collect()} == {1: 10, 3: 11}
+    assert {r.line_id: r.reason for r in rl.ingest_quarantine(ingested).collect()} == {4: "movie_out_of_range"}
+    assert {r.kind: r.lines for r in rl.rating_log_validation_report(lines).collect()} == {"header": 3, "data": 3}
+
+
 def test_sections_carry_across_id_buckets(spark):
     # Line ids far apart fall into different buckets of the section fill.
     rows = [(1, "a", "9:"), (5 << 20, "a", "1,3,1/1/2020"), (9 << 20, "a", "8:"), ((9 << 20) + 1, "a", "2,3,1/1/2020")]

@@ -4,7 +4,7 @@ states, on the small tables and on the tables with nulls and repeats."""
 import os
 
 import pytest
-from conftest import duck_rows, rows
+from table_rows import duck_rows, rows
 
 from cinegrid.plans import graph, graph_sql, matrix, matrix_sql, rating_log, rating_log_sql, ratings, ratings_sql
 from cinegrid.streaming import events as stream_events
