@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegrid.llm import exact_search, language, mixing, near_duplicates, packing, personal_data, quality, repetition, secret_scan
+from cinegrid.llm import exact_search, filter_audit, language, mixing, near_duplicates, packing, personal_data, quality, repetition, secret_scan
 from cinegrid.llm import shared_passages as passages
 from cinegrid.session import read_table
 
@@ -121,3 +121,8 @@ def personal_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_span_text(F.col("found")), 256).alias("base_sha256"),
         _span_text(F.concat("found", "learned")).alias("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return filter_audit.audit_filters(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
