@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegrid.llm import exact_search, filter_audit, language, mixing, near_duplicates, packing, personal_data, quality, repetition, secret_scan
+from cinegrid.llm import exact_search, filter_audit, importance, language, mixing, near_duplicates, packing, personal_data, quality, repetition, secret_scan
 from cinegrid.llm import shared_passages as passages
 from cinegrid.session import read_table
 
@@ -126,3 +126,8 @@ def personal_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove in every order, by language."""
     return filter_audit.audit_filters(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return importance.resample(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
