@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinegrid.llm import exact_search, filter_audit, importance, language, mixing, near_duplicates, packing, personal_data, quality, repetition, secret_scan
 from cinegrid.llm import shared_passages as passages
+from cinegrid.llm import vector_duplicates as vector_groups
 from cinegrid.session import read_table
 
 #: The crawl is plentiful but of mixed quality; curated sources weigh more.
@@ -131,3 +132,8 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quarter of the documents, drawn by their likeness to the benchmark texts."""
     return importance.resample(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every vector, and which one stays."""
+    return vector_groups.vector_duplicates(spark, read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
