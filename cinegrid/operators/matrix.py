@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinegrid.functions.numbers import round_half_up
 from cinegrid.functions.text import parse_finite_double, parse_int, parsed_once, split_fields, strip_space, trimmed_field
+from cinegrid.operators.skew import join_heavy
 
 # The first two fields of a line when both are whole numbers and one of them is
 # below 0, whatever their length.
@@ -209,6 +210,39 @@ def sparse_sum_shared_blocks(m_cells: DataFrame, n_cells: DataFrame, rows: int =
     return keyed.join(shared, ["bi", "bj"], "left_semi").select("i", "j", "v")
 
 
+# ---------------------------------------------------------------- products
+
+
+def sparse_product(m_cells: DataFrame, n_cells: DataFrame, cells_per_part: int = 2000) -> DataFrame:
+    """``(i, j, v, terms)`` of M times N for every cell with a common inner index.
+
+    ``v`` is the sum of ``M(i, k) * N(k, j)`` and ``terms`` the number of such
+    ``k``; explicit zeros count. An exact zero is +0.0. Both inputs hold distinct
+    cells; their shapes need not match.
+
+    Column ``k`` of M meets row ``k`` of N in a join whose products are summed
+    before they are shuffled. A column or row of more than ``cells_per_part``
+    cells is cut into parts, and each pair of parts is a join key of its own. So
+    a dense inner index is spread over tasks, and a cell is copied only once for
+    each part on the other side.
+    """
+    m = m_cells.select(F.col("j").alias("k"), "i", F.col("v").alias("a"))
+    n = n_cells.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
+    one, none = F.lit(1), F.lit(0)
+    cells = m.select("k", one.alias("m"), none.alias("n")).union(n.select("k", none, one)).groupBy("k").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+    parts = [F.greatest(F.ceil(F.col(side) / cells_per_part), one).cast("int").alias(f"{side}_parts") for side in ("m", "n")]
+    heavy = cells.where(F.greatest("m", "n") > cells_per_part).where("m > 0 and n > 0").select("k", *parts)
+
+    def dealt(side: DataFrame, outer: str, own: str, other: str) -> DataFrame:
+        placed = join_heavy(side, heavy, "k", outer)
+        own_part = F.pmod(F.xxhash64(outer), F.coalesce(f"{own}_parts", one)).alias(f"{own}_part")
+        copies = F.explode(F.sequence(none.cast("long"), F.coalesce(f"{other}_parts", one).cast("long") - 1)).alias(f"{other}_part")
+        return placed.select(*side.columns, own_part, copies)
+
+    pairs = dealt(m, "i", "m", "n").join(dealt(n, "j", "n", "m"), ["k", "m_part", "n_part"])
+    return pairs.groupBy("i", "j").agg((F.sum(F.col("a") * F.col("b")) + F.lit(0.0)).alias("v"), F.count("*").alias("terms"))
+
+
 # ---------------------------------------------------------------- reports
 
 

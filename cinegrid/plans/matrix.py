@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinegrid.operators import matrix as mx
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.lines import read_text_lines
+from cinegrid.sources.text_sinks import write_lines
 
 # Rows per Parquet row group for dense blocks: the vectorized reader never
 # spans row groups, so this bounds a read batch to a few megabytes however
@@ -130,6 +131,20 @@ def run_matrix_add_inner(
     return kept
 
 
+def run_matrix_multiply(
+    spark: SparkSession, m_lines: DataFrame, n_lines: DataFrame, output_path: str, quarantine_path: str, order_col: str = "line_id"
+) -> DataFrame:
+    """M times N as coordinate lines ``I,J,V``, in order of their cells.
+
+    Only cells with a common inner index are written; all others are zero.
+    Returns the product as :func:`~cinegrid.operators.matrix.sparse_product` does.
+    """
+    m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
+    product = mx.sparse_product(m, n).checkpoint(eager=True)
+    write_lines(product.select("i", "j", F.concat_ws(",", "i", "j", "v").alias("line")), output_path, order_by=["i", "j"])
+    return product
+
+
 def matrix_add_outer_job(spark: SparkSession, m_path: str, n_path: str, m_blocks_path: str, n_blocks_path: str, output_path: str) -> DataFrame:
     """Command-line shape over text files; rejects go to ``<output_path>-quarantine``."""
     return run_matrix_add_outer(
@@ -155,6 +170,17 @@ def matrix_add_inner_job(spark: SparkSession, m_path: str, n_path: str, output_p
     )
 
 
+def matrix_multiply_job(spark: SparkSession, m_path: str, n_path: str, output_path: str) -> DataFrame:
+    return run_matrix_multiply(
+        spark,
+        read_text_lines(spark, m_path),
+        read_text_lines(spark, n_path),
+        output_path,
+        output_path.rstrip("/") + "-quarantine",
+        order_col="line_order",
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -196,6 +222,12 @@ def matrix_add_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "matrix_multiply")
+    m, n = (_operand(spark, tables_dir, name) for name in ("M", "N"))
+    return run_matrix_multiply(spark, m, n, f"{run}/product", f"{run}/quarantine")
+
+
 def run_matrix_scan(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """``(line_id, matrix, i, j, v)`` of the valid lines; rejected ones are
     written to ``quarantine_path`` with a reason."""

@@ -75,6 +75,12 @@ SELECT matrix, n_rows, n_cols, cells, blocks,
 FROM d
 """
 
+MATRIX_MULTIPLY_SQL = _ENTRIES + """
+SELECT m.i, n.j, sum(m.v * n.v) + 0.0 AS v, count(*) AS terms
+FROM w m JOIN w n ON m.matrix = 'M' AND n.matrix = 'N' AND m.j = n.i
+GROUP BY m.i, n.j
+"""
+
 MATRIX_VALIDATION_REPORT_SQL = _ENTRIES + """,
 latest AS (SELECT matrix, i, j, max(line_id) AS last_id FROM e GROUP BY matrix, i, j),
 kinds AS (

@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,31 @@ def test_text_file_jobs_resolve_repeats_by_line_order(spark, tmp_dir):
     assert blocks == [["0", "0"], ["1", "0"], ["2", "2"]]
     inner = jobs.matrix_add_inner_job(spark, m_path, n_path, f"{tmp_dir}/inner")
     assert {(r.i, r.j): r.v for r in inner.collect()} == {(0, 0): 3.0, (0, 1): 1.0}
+
+
+@pytest.mark.parametrize("cells_per_part", [3, 2000])
+def test_product_with_a_dense_inner_index_matches_numpy(spark, cells_per_part):
+    draw = np.random.default_rng(4)
+    m, n = (draw.integers(-3, 4, shape) * (draw.random(shape) < 0.2) for shape in ((30, 12), (9, 25)))
+    m[:, 5], n[5, :], m[:, 11] = 1, 2, 3
+    cells = [spark.createDataFrame([(int(i), int(j), float(x[i, j])) for i, j in zip(*x.nonzero())], "i int, j int, v double") for x in (m, n)]
+    got = {(r.i, r.j): (r.v, r.terms) for r in mx.sparse_product(*cells, cells_per_part).collect()}
+    product, terms = m[:, :9] @ n, (m[:, :9] != 0).astype(int) @ (n != 0)
+    assert got == {(i, j): (product[i, j], terms[i, j]) for i, j in zip(*terms.nonzero())}
+
+
+def test_a_dense_inner_index_is_spread_over_join_keys(spark):
+    m = spark.range(5000).selectExpr("cast(id as int) i", "7 j", "1.0D v")
+    n = spark.range(5000).selectExpr("7 i", "cast(id as int) j", "1.0D v")
+    plan = mx.sparse_product(m, n, 500)._jdf.queryExecution().optimizedPlan().toString()
+    assert "m_part" in plan and "n_part" in plan
+    assert mx.sparse_product(m, n.where("j < 40"), 500).agg(F.count("*"), F.max("terms")).first() == (200_000, 1)
+
+
+def test_product_of_text_files_is_written_as_coordinates(spark, tmp_dir):
+    for name, lines in (("M", ["0,1,2", "0,2,9", "0,2,3", "x"]), ("N", ["1,5,4", "2,5,-1", "3,3,3"])):
+        with open(f"{tmp_dir}/{name}.txt", "w") as out:
+            out.write("\n".join(lines))
+    got = jobs.matrix_multiply_job(spark, f"{tmp_dir}/M.txt", f"{tmp_dir}/N.txt", f"{tmp_dir}/out")
+    assert [tuple(r) for r in got.collect()] == [(0, 5, 5.0, 2)]
+    assert [r.value for r in spark.read.text(f"{tmp_dir}/out").collect()] == ["0,5,5.0"]

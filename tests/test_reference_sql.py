@@ -28,6 +28,7 @@ CASES = [
     (matrix.matrix_add_outer, matrix_sql.MATRIX_ADD_OUTER_SQL),
     (matrix.matrix_add_inner, matrix_sql.MATRIX_ADD_INNER_SQL),
     (matrix.matrix_add_sparse, matrix_sql.MATRIX_ADD_SPARSE_SQL),
+    (matrix.matrix_multiply, matrix_sql.MATRIX_MULTIPLY_SQL),
     (matrix.matrix_to_blocks, matrix_sql.MATRIX_TO_BLOCKS_SQL),
     (matrix.block_matrix_store, matrix_sql.BLOCK_MATRIX_STORE_SQL),
     (matrix.block_add_outer, matrix_sql.BLOCK_ADD_OUTER_SQL),
