@@ -3,7 +3,7 @@
 A line ``ID,N1,N2,...`` lists a vertex and its out-neighbours. A vertex may
 have several lines; a neighbour with no line of its own is *dangling*.
 
-Propagation runs in edge form: one row per distinct edge ``(src, dst)`` and
+Propagation runs in edge form: one row per distinct edge, stored by source, and
 one row per labelled vertex, never one huge row per hub. After round ``k``
 the label of ``v`` is the smallest declared id with a directed path of at
 most ``k`` edges to ``v``. Rounds are semi-naive: only vertices whose label
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegrid.functions.text import parsed_once, split_fields, strip_space
+from cinegrid.operators.edges import StoredEdges
 
 #: Tasks that share the pairs of one vertex when components are found.
 HUB_PARTS = 8
@@ -142,7 +143,7 @@ def seed_labels(declared: DataFrame) -> DataFrame:
     return declared.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
 
 
-def propagation_round(labels: DataFrame, edges: DataFrame) -> DataFrame:
+def propagation_round(labels: DataFrame, edges: StoredEdges) -> DataFrame:
     """One synchronous round over ``(id, label, changed)`` state.
 
     Vertices whose label changed offer it along their out-edges; every
@@ -150,7 +151,7 @@ def propagation_round(labels: DataFrame, edges: DataFrame) -> DataFrame:
     for the first time (a dangling id) counts as changed.
     """
     senders = labels.where("changed").select(F.col("id").alias("src"), "label")
-    offers = senders.join(edges, "src").groupBy("dst").agg(F.min("label").alias("offer"))
+    offers = edges.follow(senders).groupBy("dst").agg(F.min("label").alias("offer"))
     current = labels.select("id", F.col("label").alias("old"), F.lit(None).cast("bigint").alias("offer"))
     incoming = offers.select(F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("old"), "offer")
     merged = current.unionByName(incoming).groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer"))
@@ -160,7 +161,7 @@ def propagation_round(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 def propagate(
     labels: DataFrame,
-    edges: DataFrame,
+    edges: StoredEdges,
     rounds: int | None,
     persist: Callable[[DataFrame, int], DataFrame],
     start_round: int = 0,

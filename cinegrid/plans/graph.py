@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import graph as gr
+from cinegrid.operators.edges import StoredEdges
+from cinegrid.operators.pagerank import pagerank
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.lines import read_text_lines
-from cinegrid.sources.storage import complete_partitions, path_exists
+from cinegrid.sources.storage import complete_partitions, path_exists, stored
 from cinegrid.sources.text_sinks import read_lines, write_key_value_tsv, write_tuples
 
 ROUNDS = 5
@@ -84,11 +86,16 @@ def latest_complete_round(spark: SparkSession, state_dir: str) -> int | None:
 # ---------------------------------------------------------------- jobs
 
 
-def prepare(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(classified lines, valid adjacency, distinct edges)``."""
+def read_graph(spark: SparkSession, lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """``(line_id, id, adj)`` of the valid lines, parsed once and saved in the
+    work folder. Malformed lines go to ``quarantine_path`` with a reason."""
     classified = gr.classify_graph_lines(lines)
-    adjacency = gr.valid_adjacency(classified)
-    return classified, adjacency, gr.edges_of(adjacency)
+    if quarantine_path is None:
+        return stored(spark, gr.valid_adjacency(classified), new_run_dir(spark, "adjacency"))
+    text = F.when(F.col("kind") == "malformed", F.col("line")).alias("line")
+    compact = stored(spark, classified.select("line_id", text, "kind", "id", "adj"), new_run_dir(spark, "adjacency"))
+    gr.graph_quarantine(compact).write.mode("errorifexists").parquet(quarantine_path)
+    return gr.valid_adjacency(compact)
 
 
 def label_propagation(
@@ -107,17 +114,18 @@ def label_propagation(
     declared ids. With ``state_dir`` the edges and every round, 0 included,
     are saved there; otherwise rounds are checkpointed.
     """
+    return propagate_labels(spark, read_graph(spark, lines), rounds, dangling, state_dir)
+
+
+def propagate_labels(
+    spark: SparkSession, adjacency: DataFrame, rounds: int | None, dangling: str, state_dir: str | None = None
+) -> tuple[DataFrame, int]:
+    """:func:`label_propagation` over lines already read by :func:`read_graph`."""
     if dangling not in ("keep", "drop"):
         raise ValueError("dangling must be 'keep' or 'drop'")
-    _, adjacency, edges = prepare(lines)
     declared = gr.declared_ids(adjacency)
-    if state_dir is not None:
-        edges.write.mode("errorifexists").parquet(f"{state_dir}/edges")
-        edges = spark.read.parquet(f"{state_dir}/edges")
-        persist = snapshots(spark, state_dir)
-    else:
-        persist = checkpointed(spark)
-        edges = edges.checkpoint(eager=True)
+    edges = StoredEdges.save(spark, adjacency, f"{state_dir or new_run_dir(spark, 'propagation')}/edges")
+    persist = checkpointed(spark) if state_dir is None else snapshots(spark, state_dir)
     labels = persist(gr.seed_labels(declared), 0)
     labels, last = gr.propagate(labels, edges, rounds, persist)
     if dangling == "drop":
@@ -135,7 +143,7 @@ def resume_label_propagation(spark: SparkSession, state_dir: str, rounds: int =
     if start is None:
         raise FileNotFoundError(f"no complete saved round under {state_dir}/labels")
     labels = load_round(spark, state_dir, start)
-    edges = spark.read.parquet(f"{state_dir}/edges")
+    edges = StoredEdges(spark, f"{state_dir}/edges")
     labels, _ = gr.propagate(labels, edges, rounds, snapshots(spark, state_dir), start_round=start)
     return labels.select("id", "label")
 
@@ -145,9 +153,7 @@ def run_component_sizes_keep_dangling(
 ) -> DataFrame:
     """Five rounds with dangling ids kept; saves every round under
     ``state_dir`` and writes ``label<TAB>size`` lines ascending by label."""
-    classified, _, _ = prepare(lines)
-    gr.graph_quarantine(classified).write.mode("errorifexists").parquet(quarantine_path)
-    labels, _ = label_propagation(spark, lines, rounds, "keep", state_dir)
+    labels, _ = propagate_labels(spark, read_graph(spark, lines, quarantine_path), rounds, "keep", state_dir)
     sizes = gr.group_sizes(labels)
     write_key_value_tsv(sizes, "label", "size", output_path)
     return sizes
@@ -157,9 +163,7 @@ def run_component_sizes_drop_dangling(
     spark: SparkSession, lines: DataFrame, output_path: str, quarantine_path: str, rounds: int = ROUNDS
 ) -> DataFrame:
     """Five rounds over declared ids only; writes ``(label,size)`` lines."""
-    classified, _, _ = prepare(lines)
-    gr.graph_quarantine(classified).write.mode("errorifexists").parquet(quarantine_path)
-    labels, _ = label_propagation(spark, lines, rounds, "drop")
+    labels, _ = propagate_labels(spark, read_graph(spark, lines, quarantine_path), rounds, "drop")
     sizes = gr.group_sizes(labels)
     write_tuples(sizes, "label", "size", output_path)
     return sizes
@@ -182,10 +186,29 @@ def component_sizes_drop_dangling_job(spark: SparkSession, input_path: str, outp
 def weakly_connected(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """``(id, label)``: the smallest id of each true connected component,
     direction ignored, over declared and dangling ids."""
-    _, adjacency, edges = prepare(lines)
+    adjacency = read_graph(spark, lines)
+    edges = gr.edges_of(adjacency)
     return gr.connected_components(gr.all_vertices(adjacency, edges), edges, checkpointed(spark))
 
 
+def round_tables(spark: SparkSession, name: str):
+    """Persist each round as a Parquet table in the shared work folder."""
+    folder = new_run_dir(spark, name)
+
+    def persist(state: DataFrame, r: int) -> DataFrame:
+        return stored(spark, state, f"{folder}/round={r}")
+
+    return persist
+
+
+def page_ranks(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``(id, rank)``: the PageRank of every id on a valid line."""
+    adjacency = read_graph(spark, lines)
+    edges = StoredEdges.save(spark, adjacency, f"{new_run_dir(spark, 'pagerank')}/edges")
+    vertices = gr.all_vertices(adjacency, edges.table)
+    return pagerank(vertices, edges, round_tables(spark, "pagerank"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -317,3 +340,7 @@ def graph_symmetrize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.validation_report(_lines(spark, tables_dir))
+
+
+def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ranks(spark, _lines(spark, tables_dir))

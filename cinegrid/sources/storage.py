@@ -1,8 +1,8 @@
-"""File-system metadata helpers (listing only; no data passes through)."""
+"""Intermediate tables, and file-system helpers that only list."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def complete_partitions(spark: SparkSession, table_path: str, column: str) -> list[str]:
@@ -37,3 +37,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, where = _file_system(spark, path)
     return bool(files.exists(where) and files.getFileStatus(where).isDirectory())
+
+
+def stored(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and return it as read from there, which
+    cuts its lineage and tells the planner its size."""
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -2,7 +2,11 @@ import os
 import random
 from collections import defaultdict, deque
 
+import numpy as np
+import pytest
+
 from cinegrid.operators import graph as gr
+from cinegrid.operators.edges import StoredEdges
 from cinegrid.plans import graph as jobs
 
 SMALL_GRAPH = ["3,2,1", "2,4,3", "1,3,4,6", "5,6", "6,5,7,1", "0,8,9", "4,2,1", "8,0", "9,0", "7,6"]
@@ -208,3 +212,51 @@ def test_change_trace_counts_changed_labels_until_none_changes(spark, tmp_dir):
         want[r] = (sum(before.get(v) != label for v, label in after.items()), len(set(after.values())))
         before = after
     assert got == want
+
+
+def edges_in(texts):
+    """Distinct edges and all ids of valid lines."""
+    rows = [[int(x) for x in t.strip().rstrip(",").split(",")] for t in texts]
+    return {(r[0], w) for r in rows for w in r[1:]}, sorted({v for r in rows for v in r})
+
+
+def exact_ranks(texts):
+    edges, ids = edges_in(texts)
+    place, n = {v: k for k, v in enumerate(ids)}, len(ids)
+    follow = np.zeros((n, n))
+    for v, w in edges:
+        follow[place[w], place[v]] = 1
+    out = follow.sum(axis=0)
+    follow = np.where(out > 0, follow / np.maximum(out, 1), 1 / n)
+    return dict(zip(ids, np.linalg.solve(np.eye(n) - 0.85 * follow, np.full(n, 0.15 / n)), strict=True))
+
+
+def test_every_page_rank_is_within_one_percent(spark):
+    hub = ["201," + ",".join(str(k) for k in range(202, 260))] + [f"{k},201" for k in range(202, 250)]
+    texts = random_graph(2) + hub + ["207,207,208,208", "100,101,102", "103"]
+    got = {r.id: r["rank"] for r in jobs.page_ranks(spark, lines(spark, texts)).collect()}
+    assert got == pytest.approx(exact_ranks(texts), rel=0.01) and sum(got.values()) == pytest.approx(1)
+    assert jobs.page_ranks(spark, lines(spark, ["n/a"])).collect() == []
+
+
+def test_rounds_leave_stored_edges_in_place(spark, tmp_dir):
+    texts = ["1," + ",".join(str(k) for k in range(200)) + ",5,5", "1,300", "2,1", "3"]
+    edges = StoredEdges.save(spark, gr.adjacency_scan(lines(spark, texts)), f"{tmp_dir}/edges", edges_per_part=50)
+    assert edges.table.where("src = 1").select("part").distinct().count() == 5
+    values = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "src bigint, x string")
+    assert {tuple(r) for r in edges.follow(values).collect()} == {(1, "a", k) for k in [*range(200), 300]} | {(2, "b", 1)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gr.propagation_round(gr.seed_labels(spark.range(9)), edges)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above, depth = [], None
+    for line in reversed(plan.splitlines()):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is None and "Bucketed: true" in line and "dst" in line:
+            depth = indent
+        elif depth is not None and indent < depth:
+            depth = indent
+            above.append(line)
+    assert "Exchange" not in "".join(above[: next(k for k, line in enumerate(above) if "Join" in line)])
