@@ -15,7 +15,7 @@ from cinegrid.operators import recommend as rec
 from cinegrid.operators import similarity as sim
 from cinegrid.operators.sampling import stratified_sample
 from cinegrid.session import new_run_dir, read_table, work_root
-from cinegrid.sources.storage import complete_partitions
+from cinegrid.sources.storage import complete_partitions, stored
 
 MERGED_EVENTS_SCHEMA = (
     "event_id bigint, user_id int, movie_id int, rating int, rated_on date, ingested_at timestamp, source string, bucket int"
@@ -147,6 +147,26 @@ def run_ratings_with_titles(current: DataFrame, movies: DataFrame, path: str) ->
     wide.write.mode("overwrite").partitionBy("rated_year").parquet(path)
 
 
+def run_recommendation_quality(spark: SparkSession, current: DataFrame, path: str, k: int = 10) -> DataFrame:
+    """Judge recommendations by each user's latest rating, which the model never sees.
+
+    Writes one row per held-out rating to ``<path>/ratings`` and the number of
+    users, the hit rate and that of a plain popularity list to ``<path>/summary``.
+    """
+    train, test = pr.holdout_split(current)
+    train = stored(spark, train.select("user_id", "movie_id", "rating"), f"{path}/train")
+    test = stored(spark, test.select("user_id", "movie_id"), f"{path}/test")
+    if train.isEmpty():
+        recommended = popular = spark.createDataFrame([], "user_id int, rank int, movie_id int, score double")
+    else:
+        recommended = rec.recommend_unseen(rec.fit_als(train), train, k, test)
+        popular = rec.popular_unseen(train, test, k)
+    judged = stored(spark, rec.recommendation_hits(test, recommended, popular), f"{path}/ratings")
+    rates = [F.avg(F.col(hit).cast("int")).alias(rate) for hit, rate in (("hit", "hit_rate"), ("popular_hit", "popular_hit_rate"))]
+    judged.agg(F.count("*").alias("users"), *rates).write.mode("errorifexists").parquet(f"{path}/summary")
+    return judged
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -297,3 +317,8 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return rec.recommend_unseen(model, current, k).join(titles, "movie_id", "left").select(
         "user_id", "rank", "movie_id", "title", "score"
     )
+
+
+def movie_recommendations_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = stored(spark, _current(spark, tables_dir), f"{new_run_dir(spark, 'current_ratings')}/current")
+    return run_recommendation_quality(spark, current, new_run_dir(spark, "movie_recommendations_quality"))

@@ -126,3 +126,48 @@ def test_recommendations_query_shape(spark, small_tables):
     expected = F.least(F.lit(3), F.lit(rated_movies) - F.col("s"))
     checked = seen.join(per_user, "user_id", "left").fillna(0, ["n", "d"])
     assert checked.where((F.col("n") != expected) | (F.col("d") != expected)).count() == 0
+
+
+def test_best_unseen_matches_brute_force_for_any_blocks(spark):
+    rnd = np.random.default_rng(2)
+    users, movies = rnd.integers(-2, 3, (15, 2)), rnd.integers(-2, 3, (40, 2))
+    seen = sorted({(u, m) for u in range(14) for m in rnd.integers(0, 40, 3 * u).tolist()} | {(14, m) for m in range(38)})
+    tables = [
+        spark.createDataFrame([(k, [float(x) for x in row]) for k, row in enumerate(rows.tolist())], f"{name} int, features array<double>")
+        for rows, name in ((users, "user_id"), (movies, "movie_id"))
+    ]
+    want = {}
+    for u in range(15):
+        unseen = sorted((-int(users[u] @ movies[m]), m) for m in range(40) if (u, m) not in seen)
+        want |= {(u, rank): (m, -score) for rank, (score, m) in enumerate(unseen[:5], 1)}
+    for block in (7, 1000):
+        got = rec.best_unseen(*tables, spark.createDataFrame(seen, "user_id int, movie_id int"), 5, block).collect()
+        assert {(r.user_id, r["rank"]): (r.movie_id, r.score) for r in got} == want
+
+
+def test_recommendations_are_judged_by_ratings_the_model_never_saw(spark, tmp_dir):
+    import datetime
+
+    from cinegrid.plans import ratings
+
+    rnd = random.Random(5)
+    # Two tastes: users like and rate the movies of their own half.
+    rows = []
+    for u in range(60):
+        for n, m in enumerate(rnd.sample(range(0, 20) if u % 2 else range(20, 40), 4 if u < 3 else 12)):
+            rows.append((u, m, 5 if m % 3 else 4, datetime.date(2020, 1, 1 + n), 100 * u + n))
+    current = spark.createDataFrame(rows, "user_id int, movie_id int, rating int, rated_on date, event_id bigint")
+    got = ratings.run_recommendation_quality(spark, current, f"{tmp_dir}/quality").collect()
+    last = {u: m for u, m, *_ in rows if u >= 3}
+    train = [(u, m) for u, m, *_ in rows if last.get(u) != m]
+    counts = {m: sum(n == m for _, n in train) for m in range(40)}
+    assert {r.user_id: r.movie_id for r in got} == last
+    for r in got:
+        unseen = [m for m in counts if counts[m] and (r.user_id, m) not in train]
+        assert len(set(r.recommended)) == 10 and set(r.recommended) <= set(unseen)
+        assert r.hit == (r.movie_id in r.recommended)
+        assert r.popular_hit == (r.movie_id in sorted(unseen, key=lambda m: (-counts[m], m))[:10])
+    summary = spark.read.parquet(f"{tmp_dir}/quality/summary").first()
+    assert tuple(summary) == (57, sum(r.hit for r in got) / 57, sum(r.popular_hit for r in got) / 57)
+    empty = ratings.run_recommendation_quality(spark, current.limit(0), f"{tmp_dir}/none")
+    assert empty.collect() == []
