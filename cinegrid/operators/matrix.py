@@ -126,19 +126,27 @@ def _dense_rows(pdf: pd.DataFrame, key: list[str], rows: int, cols: int, chunk:
         yield out
 
 
-def to_blocks(cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
+def to_blocks(
+    cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS, in_order: bool = False
+) -> DataFrame:
     """Gather distinct cells ``(*keys, i, j, v)`` into zero-filled dense blocks.
 
     Cells are clustered by block and sorted inside each partition, then
     scattered into zero arrays with numpy, many blocks per Arrow batch; a
     block that continues into the next batch is carried over, so memory
     stays at one batch plus one block (at most ``rows * cols`` cells)
-    whatever the data size. A stored -0.0 becomes +0.0.
+    whatever the data size. A stored -0.0 becomes +0.0. With ``in_order`` the
+    cells are sorted over all partitions, so the blocks come out in order of
+    their keys and no dense block is ever sorted.
     """
     key = [*keys, "bi", "bj"]
     c = block_coords(cells, rows, cols).select(*key, "li", "lj", "v")
     key_types = ", ".join(f"{k} {c.schema[k].dataType.simpleString()}" for k in key)
-    clustered = c.repartition(*key).sortWithinPartitions(*key)
+    # A dense block is far larger than its cells, so Spark must not merge tasks by
+    # the size of the cells: the number of tasks is given.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deal = c.repartitionByRange if in_order else c.repartition
+    clustered = deal(tasks, *key).sortWithinPartitions(*key)
 
     def scatter(batches):
         carry = None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinegrid.operators import matrix as mx
 from cinegrid.session import new_run_dir, read_table, work_root
 from cinegrid.sources.lines import read_text_lines
+from cinegrid.sources.storage import stored
 from cinegrid.sources.text_sinks import write_lines
 
 # Rows per Parquet row group for dense blocks: the vectorized reader never
@@ -58,20 +59,30 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols: int = mx.BLOCK_COLS) -> None:
-    """Write one text record per block, ascending by ``(bi, bj)``; ``cols``
-    is the block width."""
+def _write_in_order(blocks: DataFrame, path: str, layout: str, cols: int) -> None:
     make = mx.tsv_block_record if layout == "tsv" else mx.tuple_block_record
-    # Sort the blocks first and format after the shuffle, so each block's
-    # text is made once (the range sort samples its input in an extra pass).
-    ordered = blocks.select("bi", "bj", "data").orderBy("bi", "bj")
-    records = ordered.select(make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
+    records = blocks.select(make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
     # The text writer ends every record with a line feed; the record already
     # ends with one, so drop it from the value.
     value = F.expr("substring(record, 1, length(record) - 1)")
     records.select(value.alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols: int = mx.BLOCK_COLS) -> None:
+    """Write one text record per stored block, ascending by ``(bi, bj)``; ``cols``
+    is the block width. If the cells are at hand, :func:`write_cell_records` sorts
+    those instead."""
+    _write_in_order(blocks.select("bi", "bj", "data").orderBy("bi", "bj"), path, layout, cols)
+
+
+def write_cell_records(cells: DataFrame, path: str, layout: str = "tsv") -> None:
+    """Write the blocks of distinct cells ``(i, j, v)`` as text records in order.
+
+    The sparse cells are sorted, and each block is built and printed once.
+    """
+    _write_in_order(mx.to_blocks(cells, keys=(), in_order=True), path, layout, mx.BLOCK_COLS)
+
+
 def read_block_records(spark: SparkSession, path: str, layout: str = "tsv") -> DataFrame:
     """Read block records back, one row per block with its full text."""
     if layout == "tsv":
@@ -108,8 +119,8 @@ def run_matrix_add_outer(
     save_blocks(mx.to_blocks(m, keys=()), m_blocks_path)
     save_blocks(mx.to_blocks(n, keys=()), n_blocks_path)
     # Cells are added before they become dense: only sparse rows are joined up.
-    summed = mx.sparse_sum(m, n)
-    write_block_records(mx.to_blocks(summed, keys=()), output_path, "tsv")
+    summed = stored(spark, mx.sparse_sum(m, n), new_run_dir(spark, "matrix_sum"))
+    write_cell_records(summed, output_path, "tsv")
     return summed
 
 
@@ -126,8 +137,8 @@ def run_matrix_add_inner(
     Returns the sparse sum over the kept blocks.
     """
     m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
-    kept = mx.sparse_sum_shared_blocks(m, n)
-    write_block_records(mx.to_blocks(kept, keys=()), output_path, "tuple")
+    kept = stored(spark, mx.sparse_sum_shared_blocks(m, n), new_run_dir(spark, "matrix_sum"))
+    write_cell_records(kept, output_path, "tuple")
     return kept
 
 
@@ -196,9 +207,13 @@ def _lww(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.last_write_wins(mx.matrix_scan(_lines(spark, tables_dir)))
 
 
+def _operands(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    cells = stored(spark, _lww(spark, tables_dir), new_run_dir(spark, "cells"))
+    return cells.where("matrix = 'M'"), cells.where("matrix = 'N'")
+
+
 def _operand_blocks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    cells = _lww(spark, tables_dir)
-    m, n = (mx.to_blocks(cells.where(F.col("matrix") == name)).drop("matrix") for name in ("M", "N"))
+    m, n = (mx.to_blocks(cells, keys=()) for cells in _operands(spark, tables_dir))
     return m, n
 
 
@@ -266,13 +281,15 @@ def block_add_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def block_text_sink_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "block_text_sink_tsv")
-    write_block_records(block_add_outer(spark, tables_dir), f"{run}/blocks", "tsv")
+    summed = mx.sparse_sum(*_operands(spark, tables_dir))
+    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tsv")
     return read_block_records(spark, f"{run}/blocks", "tsv")
 
 
 def block_text_sink_tuple(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "block_text_sink_tuple")
-    write_block_records(block_add_inner(spark, tables_dir), f"{run}/blocks", "tuple")
+    summed = mx.sparse_sum_shared_blocks(*_operands(spark, tables_dir))
+    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tuple")
     return read_block_records(spark, f"{run}/blocks", "tuple")
 
 

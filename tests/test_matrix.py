@@ -44,6 +44,18 @@ def test_tsv_layout_of_one_block(spark, tmp_dir):
     assert [(r.bi, r.bj, r.record) for r in back] == [(0, 0, "0\t0\t\n\t0.000\t12.500\n\t-3.000\t0.000\n\n")]
 
 
+def test_sorted_cells_and_sorted_blocks_give_the_same_text(spark, tmp_dir):
+    cells = [(i * 37 % 900, i * 101 % 700, i / 8) for i in range(400)]
+    cells = spark.createDataFrame(cells, "i int, j int, v double").repartition(7)
+    jobs.write_cell_records(cells, f"{tmp_dir}/cells")
+    jobs.write_block_records(mx.to_blocks(cells, keys=()), f"{tmp_dir}/blocks")
+    texts = []
+    for name in ("cells", "blocks"):
+        parts = sorted(p for p in os.listdir(f"{tmp_dir}/{name}") if p.startswith("part-"))
+        texts.append("".join(open(f"{tmp_dir}/{name}/{p}").read() for p in parts))
+    assert texts[0] == texts[1] and texts[0].startswith("0\t0\t\n")
+
+
 def test_outer_keeps_one_sided_blocks_inner_drops_them(spark):
     m = mx.last_write_wins(mx.matrix_scan(text_lines(spark, ["0,0,1", "100,0,5"]).withColumn("matrix", F.lit("M"))))
     n = mx.last_write_wins(mx.matrix_scan(text_lines(spark, ["0,1,2"]).withColumn("matrix", F.lit("N"))))
