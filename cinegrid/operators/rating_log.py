@@ -208,3 +208,14 @@ def ingest_quarantine(ingested: DataFrame) -> DataFrame:
 def rating_log_validation_report(lines: DataFrame) -> DataFrame:
     """Lines per file and kind (blank, header, data, out_of_range, malformed)."""
     return classify_log_lines(lines).groupBy("log_file", "kind").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def duplicate_lines(ratings: DataFrame) -> DataFrame:
+    """Per file and movie of :func:`ingested_ratings`: valid lines, lines that
+    repeat another's user, rating and day, and users with such lines."""
+    copies = ratings.groupBy("log_file", "movie_id", "user_id", "rating", "rated_on").agg(F.count("*").alias("n"))
+    return copies.groupBy("log_file", "movie_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("n") - 1).alias("repeated_lines"),
+        F.count_distinct(F.when(F.col("n") > 1, F.col("user_id"))).alias("users"),
+    )

@@ -179,5 +179,9 @@ def rating_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested_ratings(spark, f"{run}/ratings")
 
 
+def rating_log_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.duplicate_lines(rating_log_ingest(spark, tables_dir))
+
+
 def rating_log_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.rating_log_validation_report(_log(spark, tables_dir))

@@ -93,3 +93,11 @@ m AS (
 SELECT line_id, log_file, movie_id, user_id, rating, rated_on FROM m
 WHERE kind IN ('data', 'out_of_range') AND movie_id IS NOT NULL
 """
+
+RATING_LOG_DUPLICATE_LINES_SQL = f"""
+WITH copies AS (
+  SELECT log_file, movie_id, user_id, rating, rated_on, count(*) AS n FROM ({RATING_LOG_INGEST_SQL}) GROUP BY ALL)
+SELECT log_file, movie_id, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(n - 1) AS BIGINT) AS repeated_lines,
+       count(DISTINCT CASE WHEN n > 1 THEN user_id END) AS users
+FROM copies GROUP BY log_file, movie_id
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cinegrid.operators import analytics as an
 from cinegrid.operators import catalog as cat
 from cinegrid.operators import events as ev
+from cinegrid.operators import genres as gen
+from cinegrid.operators import history
 from cinegrid.operators import prediction as pr
 from cinegrid.operators import rating_log as rl
 from cinegrid.operators import recommend as rec
@@ -322,3 +324,29 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def movie_recommendations_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = stored(spark, _current(spark, tables_dir), f"{new_run_dir(spark, 'current_ratings')}/current")
     return run_recommendation_quality(spark, current, new_run_dir(spark, "movie_recommendations_quality"))
+
+
+def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gen.user_genre_profile(_current(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def genre_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gen.genre_demand_trend(_clean(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def genre_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gen.genre_pair_correlation(user_genre_profile(spark, tables_dir))
+
+
+def user_rating_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.user_rating_streaks(_clean(spark, tables_dir))
+
+
+def movie_mean_before_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # The events are read for the sums and again for the join.
+    clean = _clean(spark, tables_dir).select("event_id", "movie_id", "rating", "rated_on")
+    return history.movie_mean_before_rating(stored(spark, clean, f"{new_run_dir(spark, 'clean_events')}/events"))
+
+
+def movie_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.movie_rating_shifts(_clean(spark, tables_dir))

@@ -178,3 +178,43 @@ SELECT c.user_id, c.movie_id, c.rating, c.rated_on, cc.title, cc.release_year, c
 FROM cur c JOIN cc USING (movie_id)
 """
 )
+
+_GENRES = _CHECKED + r""",
+g AS (
+  SELECT DISTINCT movie_id, lower(regexp_replace(u.genre, '^\s+|\s+$', '', 'g')) AS genre
+  FROM movies, unnest(genres) u(genre) WHERE regexp_replace(u.genre, '^\s+|\s+$', '', 'g') <> ''),
+prof AS (
+  SELECT cur.user_id, genre, count(*) AS ratings, avg(rating) AS mean_rating, avg(rating) - any_value(overall) AS preference
+  FROM cur JOIN g USING (movie_id) JOIN (SELECT user_id, avg(rating) AS overall FROM cur GROUP BY user_id) USING (user_id)
+  GROUP BY cur.user_id, genre)
+"""
+
+USER_GENRE_PROFILE_SQL = _GENRES + "SELECT * FROM prof"
+
+GENRE_PAIR_CORRELATION_SQL = _GENRES + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS common_users,
+       CASE WHEN min(a.mean_rating) < max(a.mean_rating) AND min(b.mean_rating) < max(b.mean_rating)
+            THEN corr(a.mean_rating, b.mean_rating) END AS correlation
+FROM prof a JOIN prof b ON a.user_id = b.user_id AND a.genre < b.genre GROUP BY a.genre, b.genre
+"""
+
+GENRE_DEMAND_TREND_SQL = _GENRES + """,
+y AS (SELECT year(rated_on) AS year, count(*) AS everything FROM cl GROUP BY 1),
+t AS (
+  SELECT genre, CAST(year(rated_on) AS INT) AS year, count(*) AS ratings, avg(rating) AS mean_rating,
+         count(*) / any_value(everything) AS share
+  FROM cl JOIN g USING (movie_id) JOIN y ON y.year = year(rated_on) GROUP BY genre, year(rated_on))
+SELECT t.*, t.share - before.share AS share_change FROM t LEFT JOIN t before ON before.genre = t.genre AND before.year = t.year - 1
+"""
+
+USER_RATING_STREAKS_SQL = _CHECKED + """,
+days AS (SELECT user_id, rated_on, count(*) AS n FROM cl GROUP BY user_id, rated_on),
+runs AS (SELECT *, rated_on - CAST(row_number() OVER (PARTITION BY user_id ORDER BY rated_on) AS INT) AS run FROM days)
+SELECT user_id, min(rated_on) AS first_day, max(rated_on) AS last_day, count(*) AS days, CAST(sum(n) AS BIGINT) AS ratings
+FROM runs GROUP BY user_id, run
+"""
+
+MOVIE_MEAN_BEFORE_RATING_SQL = _CHECKED + """
+SELECT event_id, movie_id, rated_on, count(*) OVER earlier AS prior_ratings, avg(rating) OVER earlier AS prior_mean
+FROM cl WINDOW earlier AS (PARTITION BY movie_id ORDER BY rated_on RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""

@@ -76,6 +76,12 @@ CASES = [
     (ratings.user_rating_span, ratings_sql.USER_RATING_SPAN_SQL),
     (ratings.monthly_cohort_retention, ratings_sql.MONTHLY_COHORT_RETENTION_SQL),
     (ratings.late_arrival_report, ratings_sql.LATE_ARRIVAL_REPORT_SQL),
+    (ratings.user_genre_profile, ratings_sql.USER_GENRE_PROFILE_SQL),
+    (ratings.genre_demand_trend, ratings_sql.GENRE_DEMAND_TREND_SQL),
+    (ratings.genre_pair_correlation, ratings_sql.GENRE_PAIR_CORRELATION_SQL),
+    (ratings.user_rating_streaks, ratings_sql.USER_RATING_STREAKS_SQL),
+    (ratings.movie_mean_before_rating, ratings_sql.MOVIE_MEAN_BEFORE_RATING_SQL),
+    (rating_log.rating_log_duplicate_lines, rating_log_sql.RATING_LOG_DUPLICATE_LINES_SQL),
     (stream_events.streaming_user_scores, ratings_sql.STREAMING_USER_SCORES_SQL),
     (stream_events.streaming_rating_histogram, ratings_sql.RATING_HISTOGRAM_EVENTS_SQL),
     (stream_events.streaming_current_ratings, ratings_sql.CURRENT_RATINGS_UPSERT_SQL),
