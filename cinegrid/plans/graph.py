@@ -9,11 +9,13 @@ most the round in flight, and each round's plan stays the same size.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinegrid.operators import graph as gr
+from cinegrid.operators import structure as st
 from cinegrid.operators.edges import StoredEdges
 from cinegrid.operators.pagerank import pagerank
 from cinegrid.session import new_run_dir, read_table, work_root
@@ -192,11 +194,11 @@ def weakly_connected(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def round_tables(spark: SparkSession, name: str):
-    """Persist each round as a Parquet table in the shared work folder."""
-    folder = new_run_dir(spark, name)
+    """Persist each table of an iteration as Parquet in the shared work folder."""
+    folder, number = new_run_dir(spark, name), count()
 
-    def persist(state: DataFrame, r: int) -> DataFrame:
-        return stored(spark, state, f"{folder}/round={r}")
+    def persist(state: DataFrame, _round: int) -> DataFrame:
+        return stored(spark, state, f"{folder}/{next(number)}")
 
     return persist
 
@@ -209,6 +211,34 @@ def page_ranks(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return pagerank(vertices, edges, round_tables(spark, "pagerank"))
 
 
+def _undirected(spark: SparkSession, lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Every id on a valid line, and the links between different ids."""
+    adjacency = read_graph(spark, lines)
+    edges = gr.edges_of(adjacency)
+    return gr.all_vertices(adjacency, edges), stored(spark, st.links_of(edges), new_run_dir(spark, name))
+
+
+def triangles(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Triangles around every id; direction, loops and repeats do not matter."""
+    return st.triangle_counts(*_undirected(spark, lines, "links"), round_tables(spark, "triangles"))
+
+
+def cores(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The core number of every id; direction, loops and repeats do not matter."""
+    vertices, links = _undirected(spark, lines, "links")
+    edges = StoredEdges.save(spark, st.both_ways(links), new_run_dir(spark, "links-by-source"))
+    return st.core_numbers(vertices, edges, round_tables(spark, "cores"))
+
+
+def strongly_connected(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``(id, label)``: the smallest id of each strongly connected component."""
+    adjacency = read_graph(spark, lines)
+    edges = gr.edges_of(adjacency)
+    return st.strongly_connected_components(
+        spark, gr.all_vertices(adjacency, edges), edges, round_tables(spark, "strong"), lambda: new_run_dir(spark, "strong-edges")
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -344,3 +374,15 @@ def graph_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ranks(spark, _lines(spark, tables_dir))
+
+
+def graph_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triangles(spark, _lines(spark, tables_dir))
+
+
+def graph_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cores(spark, _lines(spark, tables_dir))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return strongly_connected(spark, _lines(spark, tables_dir))

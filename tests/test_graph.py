@@ -260,3 +260,55 @@ def test_rounds_leave_stored_edges_in_place(spark, tmp_dir):
             depth = indent
             above.append(line)
     assert "Exchange" not in "".join(above[: next(k for k, line in enumerate(above) if "Join" in line)])
+
+
+def neighbours(texts):
+    edges, ids = edges_in(texts)
+    near = {v: set() for v in ids}
+    for v, w in edges:
+        if v != w:
+            near[v].add(w)
+            near[w].add(v)
+    return near
+
+
+def close_knit():
+    """Random edges, a hub, a clique, a chain and ids without links."""
+    clique = [f"{v}," + ",".join(str(w) for w in range(200, 207) if w != v) for v in range(200, 205)]
+    chain = [f"{v},{v + 1}" for v in range(300, 307)]
+    return random_graph(8, n=40, lines_n=70) + ["1," + ",".join(str(k) for k in range(2, 39))] + clique + chain + ["400", "401,401", "206,300"]
+
+
+def test_triangles_match_brute_force(spark):
+    near = neighbours(close_knit())
+    got = {r.id: (r.degree, r.triangles, r.clustering) for r in jobs.triangles(spark, lines(spark, close_knit())).collect()}
+    for v, ws in near.items():
+        closed = sum(b in near[a] for a in ws for b in ws if a < b)
+        assert got.pop(v) == (len(ws), closed, closed / (len(ws) * (len(ws) - 1) / 2) if len(ws) > 1 else None)
+    assert not got
+
+
+def test_cores_match_peeling(spark):
+    near, want, k = neighbours(close_knit()), {}, 0
+    while near:
+        weak = [v for v, ws in near.items() if len(ws) <= k]
+        k += not weak
+        for v in weak:
+            want[v] = k
+            for w in near.pop(v):
+                near[w].discard(v)
+    assert {r.id: r.core for r in jobs.cores(spark, lines(spark, close_knit())).collect()} == want
+
+
+def test_strong_components_match_mutual_reach(spark):
+    ring = [f"{v},{v % 7 + 501}" for v in range(501, 508)]
+    texts = random_graph(4, n=40, lines_n=60) + ring + ["503,601", "601,602", "602,601,700", "700,701", "801,801"]
+    edges, ids = edges_in(texts)
+    reach = {v: {v} for v in ids}
+    for _ in ids:
+        for v, w in edges:
+            reach[v] |= reach[w]
+    want = {v: min(w for w in reach[v] if v in reach[w]) for v in ids}
+    assert len(set(want.values())) < len(ids) - 8
+    assert {r.id: r.label for r in jobs.strongly_connected(spark, lines(spark, texts)).collect()} == want
+    assert [tuple(r) for r in jobs.strongly_connected(spark, lines(spark, ["4,5"])).orderBy("id").collect()] == [(4, 4), (5, 5)]
