@@ -130,7 +130,9 @@ def selection_plan(spark: SparkSession, units: DataFrame, mixture: Mixture) -> D
     running = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
     part = ordered.join(cut, [*LEVELS, "slice"]).withColumn("reached", F.col("before") + running).where("reached <= rest")
     cutoffs = whole.union(part.select(*LEVELS, "place")).groupBy(*LEVELS).agg(F.max("place").alias("cutoff"))
-    return budgets.select(*LEVELS, "epochs").join(cutoffs, list(LEVELS), "left")
+    # Saved, the plan shows Spark its true size: one row a leaf, which is sent to
+    # the documents; the documents never move.
+    return saved(spark, budgets.select(*LEVELS, "epochs").join(cutoffs, list(LEVELS), "left"), "mixing-plan")
 
 
 def copies_to_take(plan: DataFrame, units: DataFrame, seed: int) -> DataFrame:
