@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinegrid.llm.words import bounded
@@ -43,13 +43,19 @@ def learn_dictionaries(
     """One dictionary per value of ``lang``, from ``doc_id, text, lang`` rows.
 
     At most ``sample_documents`` documents per language are read, picked by a
-    hash of their id; each gives an equal share of the dictionary. Rows with a
-    null text or language teach nothing.
+    hash of their id. Each gives an equal share of the dictionary, from a place in
+    its text that the hash picks too, and only that share leaves the tasks. Rows
+    with a null text or language teach nothing.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(sample_documents))
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     picked = known.groupBy("lang", slot.alias("slot")).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "lang")
-    rows = known.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "doc_id", "text").distinct().collect()
+    documents = F.count("*").over(Window.partitionBy("lang"))
+    picked = picked.withColumn("share", F.floor(F.lit(dictionary_bytes) / documents).cast("int"))
+    spare = F.greatest(F.length("text") - F.col("share"), F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), spare).cast("int") + 1
+    part = F.substring("text", start, F.col("share")).alias("text")
+    rows = known.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "doc_id", part).distinct().collect()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
         if LETTER.search(row.text):

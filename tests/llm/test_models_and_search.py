@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinegrid.llm import exact_search, mixing, packing, queries, repetition
+from cinegrid.llm import exact_search, language, mixing, packing, queries, repetition
 from cinegrid.llm.words import owners
 
 
@@ -29,6 +29,21 @@ def test_language_on_held_out_documents(spark, tables):
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.95
 
 
+def test_languages_are_learned_below_a_shared_header(spark):
+    draw = random.Random(6)
+    words = {lang: ["".join(draw.choice(letters) for _ in range(6)) for _ in range(80)] for lang, letters in (("aa", "abcdefgh"), ("bb", "stuvwxyz"))}
+    header = "this notice stands above every text " * 200
+    rows = [(k, " ".join(draw.choices(words[lang], k=3000)), lang) for k, lang in enumerate(["aa", "bb"] * 15)]
+    learned = language.learn_dictionaries(spark.createDataFrame([(k, header + t, lang) for k, t, lang in rows], "doc_id long, text string, lang string"))
+    found = language.identify_language(spark.createDataFrame([(k, t[:500], lang) for k, t, lang in rows], "doc_id long, text string, lang string"), learned)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {k: lang for k, _, lang in rows}
+
+
+def test_the_mixture_never_moves_documents(spark, make_docs):
+    taken = mixing.take_mixture(spark, make_docs(["a b c"] * 20), queries.production_mixture())
+    assert "hashpartitioning" not in taken._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(exact_search, "SHARD_ROWS", 60)
     draw = np.random.default_rng(2)
