@@ -199,6 +199,7 @@ def resample(spark: SparkSession, docs: DataFrame, target: DataFrame, percent: i
     frequent = frequent_words(docs)
     gains = bucket_gains(bucket_totals(spark, docs, frequent), bucket_totals(spark, target, frequent))
     scored = weigh(spark, docs, frequent, gains).withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed))
+    scored = saved(spark, scored, "importance")  # a sort over tasks reads its input twice
     long_enough = F.col("n_words") >= SHORTEST_DRAWN
     placed = with_place(spark, scored, [long_enough.desc(), F.desc("score"), F.asc("doc_id")])
     drawn = placed.where(long_enough).count() * percent // 100
