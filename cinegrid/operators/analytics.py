@@ -199,3 +199,23 @@ def approx_score_percentiles(clean: DataFrame, percentiles: list[float] = PERCEN
     return qs.select(F.posexplode("q").alias("k", "value")).select(
         F.element_at(ps, F.col("k") + 1).alias("percentile"), "value"
     )
+
+
+def title_word_ratings(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How much and how well the movies with each title word are rated.
+
+    ``totals`` comes from :func:`per_movie_totals`, ``catalog`` has clean titles.
+    Words are runs of letters, marks and digits in lower case; ``difference``
+    compares a word's mean with that of all ratings.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    titles = catalog.select("movie_id", F.explode(words).alias("word"))
+    per = titles.join(totals, "movie_id", "left").groupBy("word").agg(
+        F.count(F.lit(1)).alias("movies"), F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), F.sum("total").alias("total")
+    )
+    everything = totals.agg((F.sum("total") / F.sum("n")).alias("overall"))
+    mean = _mean("total", "ratings")
+    # One row is joined to all.
+    return per.crossJoin(F.broadcast(everything)).select(
+        "word", "movies", "ratings", mean.alias("mean_rating"), (mean - F.col("overall")).alias("difference")
+    )

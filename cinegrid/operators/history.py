@@ -7,6 +7,8 @@ at most one row per calendar day, however many ratings it has.
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +21,27 @@ MIN_STRENGTH = 5
 SHIFTS_SCHEMA = "movie_id int, first_day date, last_day date, ratings long, mean_rating double, change double"
 
 
+def daily_ratings(clean: DataFrame) -> DataFrame:
+    """One row per user, movie and day: the event ingested last, then of the greatest id.
+    Repeated events and earlier results may be among the rows."""
+    last = F.max(F.struct("ingested_at", "event_id", "rating")).alias("last")
+    days = clean.groupBy("user_id", "movie_id", "rated_on").agg(last)
+    return days.select("user_id", "movie_id", "rated_on", "last.rating", "last.event_id", "last.ingested_at")
+
+
+def with_replacement(days: DataFrame) -> DataFrame:
+    """Add ``replaced_on``, the day of the user's next rating of the movie: a
+    rating is in force up to the day before."""
+    later = F.lead("rated_on").over(Window.partitionBy("user_id", "movie_id").orderBy("rated_on"))
+    return days.select("user_id", "movie_id", "rated_on", "rating", "event_id", later.alias("replaced_on"))
+
+
+def ratings_on(past: DataFrame, day: datetime.date) -> DataFrame:
+    """The ratings in force on ``day``, from a history with ``replaced_on``."""
+    in_force = (F.col("rated_on") <= F.lit(day)) & (F.col("replaced_on").isNull() | (F.col("replaced_on") > F.lit(day)))
+    return past.where(in_force).select("user_id", "movie_id", "rating", "rated_on", "event_id")
+
+
 def user_rating_streaks(clean: DataFrame) -> DataFrame:
     """Each user's runs of consecutive days with at least one rating."""
     daily = clean.groupBy("user_id", "rated_on").agg(F.count("*").alias("ratings"))

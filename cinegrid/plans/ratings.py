@@ -3,6 +3,8 @@ over the ``ratings`` and ``movies`` tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cinegrid.operators import history
 from cinegrid.operators import prediction as pr
 from cinegrid.operators import rating_log as rl
 from cinegrid.operators import recommend as rec
+from cinegrid.operators import segments as seg
 from cinegrid.operators import similarity as sim
 from cinegrid.operators.sampling import stratified_sample
 from cinegrid.session import new_run_dir, read_table, work_root
@@ -25,6 +28,7 @@ MERGED_EVENTS_SCHEMA = (
 CURRENT_SCHEMA = (
     "user_id int, movie_id int, rating int, rated_on date, event_id bigint, ingested_at timestamp, versions bigint"
 )
+HISTORY_SCHEMA = "user_id int, movie_id int, rated_on date, rating int, event_id bigint, ingested_at timestamp"
 
 
 # ---------------------------------------------------------------- jobs
@@ -45,51 +49,84 @@ def _by_bucket(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "bucket")
 
 
-class CurrentRatingsTable:
-    """A persistent table of one current rating per (user, movie).
-
-    Rows are split into ``buckets`` by a hash of ``user_id``; a merge reads
-    and rewrites only the buckets its events touch. Layout under ``path``:
+class BucketedTable:
+    """A persistent table split into ``buckets`` by a hash of ``user_id``; a
+    merge reads and rewrites only the buckets its rows touch. Layout under
+    ``path``:
 
-    * ``events/batch=<id>/bucket=<b>``: ids of the clean events each batch
-      merged. All copies of an event are the same row, hence in one bucket;
     * ``current/version=<id>/bucket=<b>``: a bucket as rewritten by batch
       ``id``;
     * ``manifest/version=<id>``: for every bucket, the version that holds it
       after batch ``id`` (one small row per bucket).
 
-    Merging a batch:
-
-    1. drops events already merged by an earlier batch (anti-join on
-       ``event_id`` against the touched buckets' ids), so a replayed batch
-       or repeated events change nothing;
-    2. saves the new event ids under the batch's own folder (a replay
-       overwrites it with the same rows);
-    3. folds the new events into the touched buckets' previous rows, saves
-       them as the batch's version and records the manifest.
-
-    Batch ids must increase. Folding is associative and commutative, so
-    batches of any size and order give the same table as one pass.
+    Batch ids must increase; a batch run again replaces its earlier attempt.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self.buckets = buckets
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
 
-    def _manifest_versions(self) -> list[int]:
-        return sorted(int(v) for v in complete_partitions(self.spark, f"{self.path}/manifest", "version"))
-
     def _manifest(self, before: int | None = None) -> dict[int, int]:
-        versions = [v for v in self._manifest_versions() if before is None or v < before]
+        versions = sorted(int(v) for v in complete_partitions(self.spark, f"{self.path}/manifest", "version"))
+        versions = [v for v in versions if before is None or v < before]
         if not versions:
             return {}
         rows = self.spark.read.parquet(f"{self.path}/manifest/version={versions[-1]}").collect()
         return {r["bucket"]: r["source"] for r in rows}
 
+    def _buckets_of(self, df: DataFrame) -> list[int]:
+        # At most ``buckets`` small rows reach the driver.
+        return [r["bucket"] for r in df.select("bucket").distinct().collect()]
+
+    def _rewrite(self, delta: DataFrame, touched: list[int], batch_id: int, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Fold ``delta`` into the rows of the ``touched`` buckets and record them as the batch's version."""
+        manifest = self._manifest(before=batch_id)
+        previous = [f"{self.path}/current/version={manifest[b]}/bucket={b}" for b in touched if b in manifest]
+        if previous:
+            delta = fold(self.spark.read.schema(self.schema).parquet(*previous), delta)
+        _by_bucket(delta.withColumn("bucket", self._bucket())).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/current/version={batch_id}"
+        )
+        manifest.update({b: batch_id for b in touched})
+        rows = sorted(manifest.items())
+        self.spark.createDataFrame(rows, "bucket int, source int").write.mode("overwrite").parquet(
+            f"{self.path}/manifest/version={batch_id}"
+        )
+
+    def _rows(self) -> DataFrame:
+        manifest = self._manifest()
+        if not manifest:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/current/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class CurrentRatingsTable(BucketedTable):
+    """A persistent table of one current rating per (user, movie).
+
+    Beside the buckets, ``events/batch=<id>/bucket=<b>`` holds the clean events
+    each batch merged. All copies of an event are the same row, hence in one
+    bucket. Merging a batch:
+
+    1. drops events already merged by an earlier batch (anti-join on
+       ``event_id`` against the touched buckets' ids), so a replayed batch
+       or repeated events change nothing;
+    2. saves the new events under the batch's own folder (a replay
+       overwrites it with the same rows);
+    3. folds the new events into the touched buckets' previous rows.
+
+    Folding is associative and commutative, so batches of any size and order
+    give the same table as one pass.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        super().__init__(spark, path, CURRENT_SCHEMA, buckets)
+
     def _merged_ids(self, batch_id: int, clean_batch: DataFrame) -> DataFrame | None:
         """Ids merged by earlier batches in the buckets ``clean_batch``
         touches (copies of an event share its user, so the raw batch names
@@ -102,10 +139,6 @@ class CurrentRatingsTable:
         reader = self.spark.read.schema(MERGED_EVENTS_SCHEMA + ", batch int").option("basePath", f"{self.path}/events")
         return reader.parquet(*paths).where(F.col("bucket").isin(touched)).select("event_id")
 
-    def _buckets_of(self, df: DataFrame) -> list[int]:
-        # At most ``buckets`` small rows reach the driver.
-        return [r["bucket"] for r in df.select("bucket").distinct().collect()]
-
     def merge(self, clean_batch: DataFrame, batch_id: int) -> None:
         new = ev.dedup_events(clean_batch).withColumn("bucket", self._bucket())
         merged = self._merged_ids(batch_id, clean_batch)
@@ -115,28 +148,35 @@ class CurrentRatingsTable:
         _by_bucket(new).write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
         new = self.spark.read.schema(MERGED_EVENTS_SCHEMA).parquet(batch_path)
         touched = self._buckets_of(new)
-        if not touched:
-            return
-        delta = ev.current_ratings(new.drop("bucket"))
-        manifest = self._manifest(before=batch_id)
-        previous = [f"{self.path}/current/version={manifest[b]}/bucket={b}" for b in touched if b in manifest]
-        if previous:
-            delta = ev.merge_current(self.spark.read.schema(CURRENT_SCHEMA).parquet(*previous), delta)
-        _by_bucket(delta.withColumn("bucket", self._bucket())).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.path}/current/version={batch_id}"
-        )
-        manifest.update({b: batch_id for b in touched})
-        rows = sorted(manifest.items())
-        self.spark.createDataFrame(rows, "bucket int, source int").write.mode("overwrite").parquet(
-            f"{self.path}/manifest/version={batch_id}"
-        )
+        if touched:
+            self._rewrite(ev.current_ratings(new.drop("bucket")), touched, batch_id, ev.merge_current)
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        if not manifest:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA).select(*ev.CURRENT_COLUMNS)
-        paths = [f"{self.path}/current/version={v}/bucket={b}" for b, v in sorted(manifest.items())]
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(*paths).select(*ev.CURRENT_COLUMNS)
+        return self._rows().select(*ev.CURRENT_COLUMNS)
+
+
+class RatingHistoryTable(BucketedTable):
+    """A persistent table of every rating a user ever gave a movie, one per day.
+
+    The latest event of a day stands, which is the same however often and in
+    whatever order events are merged. So no list of merged events is kept: a
+    batch reads the buckets it touches and nothing else of the past.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        super().__init__(spark, path, HISTORY_SCHEMA, buckets)
+
+    def merge(self, clean_batch: DataFrame, batch_id: int) -> None:
+        batch_path = f"{self.path}/batches/batch={batch_id}"
+        history.daily_ratings(clean_batch).withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(batch_path)
+        new = self.spark.read.schema(f"{self.schema}, bucket int").parquet(batch_path)
+        touched = self._buckets_of(new)
+        if touched:
+            self._rewrite(new.drop("bucket"), touched, batch_id, lambda old, new: history.daily_ratings(old.unionByName(new)))
+
+    def read(self) -> DataFrame:
+        """The ratings with the day from which each was replaced."""
+        return history.with_replacement(self._rows())
 
 
 def run_ratings_with_titles(current: DataFrame, movies: DataFrame, path: str) -> None:
@@ -169,6 +209,20 @@ def run_recommendation_quality(spark: SparkSession, current: DataFrame, path: st
     return judged
 
 
+def run_audience_segments(spark: SparkSession, profile: DataFrame, path: str) -> DataFrame:
+    """Group users by genre taste. Writes each user's segment to ``<path>/users``,
+    and each segment's number of users and mean preference per genre to
+    ``<path>/segments``."""
+    profile = stored(spark, profile, f"{path}/profile")
+    genres = seg.genre_names(profile)
+    tastes = stored(spark, seg.user_tastes(profile, genres), f"{path}/tastes")
+    grouped = stored(spark, seg.nearest_centre(tastes, seg.taste_centres(tastes)), f"{path}/grouped")
+    segments = stored(spark, seg.describe_segments(grouped), f"{path}/means")
+    named = F.arrays_zip(F.array(*map(F.lit, genres)).alias("genre"), F.col("mean_taste").alias("preference"))
+    segments.select("segment", "users", F.inline(named)).toDF("segment", "users", "genre", "mean_preference").write.mode("errorifexists").parquet(f"{path}/segments")
+    return stored(spark, seg.user_segments(grouped, segments), f"{path}/users")
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -350,3 +404,20 @@ def movie_mean_before_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.movie_rating_shifts(_clean(spark, tables_dir))
+
+
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = RatingHistoryTable(spark, f"{new_run_dir(spark, 'rating_history')}/history")
+    clean = _clean(spark, tables_dir)
+    table.merge(clean, 0)
+    return table.read()
+
+
+def title_word_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # One row per movie, read for the words and again for the mean of everything.
+    totals = stored(spark, an.per_movie_totals(_current(spark, tables_dir)), f"{new_run_dir(spark, 'title_word_ratings')}/totals")
+    return an.title_word_ratings(totals, cat.clean_catalog(_movies(spark, tables_dir)))
+
+
+def audience_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_audience_segments(spark, user_genre_profile(spark, tables_dir), new_run_dir(spark, "audience_segments"))

@@ -218,3 +218,22 @@ MOVIE_MEAN_BEFORE_RATING_SQL = _CHECKED + """
 SELECT event_id, movie_id, rated_on, count(*) OVER earlier AS prior_ratings, avg(rating) OVER earlier AS prior_mean
 FROM cl WINDOW earlier AS (PARTITION BY movie_id ORDER BY rated_on RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
 """
+
+RATING_HISTORY_SQL = _CHECKED + """,
+days AS (SELECT * FROM cl QUALIFY row_number() OVER (PARTITION BY user_id, movie_id, rated_on ORDER BY ingested_at DESC, event_id DESC) = 1)
+SELECT user_id, movie_id, rated_on, rating, event_id,
+       lead(rated_on) OVER (PARTITION BY user_id, movie_id ORDER BY rated_on) AS replaced_on
+FROM days
+"""
+
+TITLE_WORD_RATINGS_SQL = (
+    _CHECKED
+    + ","
+    + _CLEAN_CATALOG.strip().removeprefix("WITH")
+    + r""",
+w AS (SELECT DISTINCT movie_id, unnest(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{N}]+')) AS word FROM cc)
+SELECT word, count(DISTINCT w.movie_id) AS movies, count(rating) AS ratings, avg(rating) AS mean_rating,
+       avg(rating) - (SELECT avg(rating) FROM cur) AS difference
+FROM w LEFT JOIN cur USING (movie_id) GROUP BY word
+"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinegrid.operators import analytics as an
 from cinegrid.operators import catalog as cat
 from cinegrid.operators import events as ev
+from cinegrid.operators import history
 from cinegrid.operators.sampling import stratified_sample
 from cinegrid.plans import ratings as jobs
 from cinegrid.streaming import events as streams
@@ -290,3 +291,21 @@ def test_lateness_buckets(spark):
     ]
     got = {r.bucket: (r.events, r.max_lag_hours) for r in an.late_arrival_report(events(spark, rows)).collect()}
     assert got == {"early": (1, -1), "same_day": (1, 23), "week": (1, 145), "later": (1, 984)}
+
+
+def test_rating_history_merges_in_any_order(spark, tmp_dir):
+    rows = random_events(11)
+    best = {}
+    for e, user, movie, rating, day, ingested, _ in rows:
+        best[user, movie, day] = max(best.get((user, movie, day), (dt.datetime.min, 0, 0)), (ingested, e, rating))
+    want = {(*key, rating, e, min((d for u, m, d in best if (u, m) == key[:2] and d > key[2]), default=None)) for key, (_, e, rating) in best.items()}
+    random.Random(3).shuffle(rows)
+    table = jobs.RatingHistoryTable(spark, f"{tmp_dir}/history", buckets=4)
+    assert table.read().count() == 0
+    for batch_id, start in enumerate(range(0, len(rows), 120)):
+        table.merge(events(spark, rows[start : start + 120]), batch_id)
+    table.merge(events(spark, rows[:50]), 9)
+    assert {tuple(r) for r in table.read().collect()} == want
+    day = D + dt.timedelta(days=2)
+    in_force = {(r.user_id, r.movie_id, r.event_id) for r in history.ratings_on(table.read(), day).collect()}
+    assert in_force == {(u, m, e) for u, m, d, _, e, until in want if d <= day and (until is None or until > day)}

@@ -81,6 +81,8 @@ CASES = [
     (ratings.genre_pair_correlation, ratings_sql.GENRE_PAIR_CORRELATION_SQL),
     (ratings.user_rating_streaks, ratings_sql.USER_RATING_STREAKS_SQL),
     (ratings.movie_mean_before_rating, ratings_sql.MOVIE_MEAN_BEFORE_RATING_SQL),
+    (ratings.rating_history, ratings_sql.RATING_HISTORY_SQL),
+    (ratings.title_word_ratings, ratings_sql.TITLE_WORD_RATINGS_SQL),
     (rating_log.rating_log_duplicate_lines, rating_log_sql.RATING_LOG_DUPLICATE_LINES_SQL),
     (stream_events.streaming_user_scores, ratings_sql.STREAMING_USER_SCORES_SQL),
     (stream_events.streaming_rating_histogram, ratings_sql.RATING_HISTOGRAM_EVENTS_SQL),
