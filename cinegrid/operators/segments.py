@@ -44,7 +44,7 @@ def taste_centres(tastes: DataFrame, k: int = SEGMENTS, runs: int = RUNS) -> np.
     rows = kinds.select(array_to_vector("taste").alias("features"), "users").persist()
     best = None
     for seed in range(runs):
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0, weightCol="users").fit(rows)
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, weightCol="users").fit(rows)
         # A run that lost a centre is only taken if all did.
         result = (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost)
         if best is None or result < best[0]:

@@ -56,8 +56,8 @@ def run_until_caught_up(writer, checkpoint: str, available_now: bool = True):
 
 def _user_totals(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Running ``(user_id, ratings, total)`` over distinct clean events. The
-    de-duplication state keeps every event id seen; use a RocksDB state store
-    for large feeds."""
+    de-duplication state keeps every event id seen, on disk in sessions of
+    :func:`cinegrid.session.build_session`."""
     unique = clean_stream(events, movies).dropDuplicates(["event_id"])
     return unique.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total"))
 

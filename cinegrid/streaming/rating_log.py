@@ -8,7 +8,7 @@ micro-batch attaches headers to data lines on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinegrid.operators import rating_log as rl
@@ -37,14 +37,22 @@ def number_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """Give the text lines of a micro-batch their ``line_id`` and
     ``line_order``, as the batch reader does.
 
-    The id holds the batch (20 bits), the split (13) and the line within the
-    split (30), so it is unique over all batches and the same on a replay.
+    The lines of each split are counted first, and each split's numbers start
+    where those of the one before it end. So a batch may have any number of
+    splits; the id holds the batch (20 bits) and the line within the batch (43),
+    is unique over all batches and the same on a replay.
     """
     place = F.monotonically_increasing_id()
-    numbered = batch.withColumn("_split", F.shiftright(place, 33)).withColumn("_line", place.bitwiseAND(2**33 - 1))
-    fits = (F.col("_split") < 2**13) & (F.col("_line") < 2**30) & F.lit(batch_id < 2**20)
-    line_id = F.lit(batch_id * 2**43).cast("bigint") + F.col("_split") * F.lit(2**30) + F.col("_line")
-    numbered = numbered.withColumn("line_id", F.when(fits, line_id).otherwise(F.raise_error(F.lit("too many lines for one batch"))))
+    lines = batch.withColumn("_split", F.shiftright(place, 33)).withColumn("_line", place.bitwiseAND(2**33 - 1))
+    before = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row for each task of the scan.
+    starts = lines.groupBy("_split").agg(F.count(F.lit(1)).alias("_lines"))
+    starts = starts.select("_split", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_start"))
+    within = F.col("_start") + F.col("_line")
+    line_id = F.when((within < 2**43) & F.lit(batch_id < 2**20), F.lit(batch_id * 2**43).cast("bigint") + within)
+    numbered = lines.join(F.broadcast(starts), "_split").withColumn(
+        "line_id", F.coalesce(line_id, F.raise_error(F.lit("too many lines or batches to number")).cast("bigint"))
+    )
     return numbered.select("log_file", "line_id", F.struct(F.col("block").alias("_block"), "line_id").alias("line_order"), "line")
 
 

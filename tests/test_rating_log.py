@@ -131,6 +131,14 @@ def test_text_logs_stream_in_batches_and_across_a_restart(spark, tmp_dir):
     assert len({r.line_id for r in got}) == len(got) == 4
 
 
+def test_lines_are_numbered_over_any_number_of_splits(spark):
+    lines = spark.range(0, 120, 1, 40).where("id not between 10 and 19")
+    batch = lines.selectExpr("'a' as log_file", "0L as block", "cast(id as string) as line")
+    got = stream_jobs.number_lines(batch, 3).select("line_id", F.col("line").cast("int").alias("line")).orderBy("line_id").collect()
+    assert [r.line_id - 3 * 2**43 for r in got] == list(range(110))
+    assert [r.line for r in got] == [*range(10), *range(20, 120)]
+
+
 def test_log_table_stored_as_a_folder_streams_whole(spark, tmp_dir):
     texts = ["3:", "1,2,1/1/2020", "4:", "2,5,1/1/2020"]
     lines_df(spark, texts).coalesce(1).write.parquet(f"{tmp_dir}/rating_log.parquet")
