@@ -22,6 +22,7 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MAX_LONGEST_REPEAT = 50
+COMPARED_AT_ONCE = 1 << 18
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -32,55 +33,100 @@ SCHEMA = (
 def _heads(first: np.ndarray) -> np.ndarray:
     """For a sorted sequence with ``first`` marking new values, the index at
     which each element's value starts."""
-    return np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    return np.maximum.accumulate(np.where(first, np.arange(len(first), dtype=np.int32), np.int32(0)))
 
 
-def longest_repeats(ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each word position, the length in words of the longest passage that
-    starts there and occurs again in the same text (overlaps count).
+def _suffix_order(key: np.ndarray) -> np.ndarray:
+    """The suffix array of ``key``, whose numbers are 0 or more.
 
-    Ranks of all suffixes come from prefix doubling: each step sorts only the
-    suffixes that are still tied, by the rank of what follows.
+    Ranks come from prefix doubling: each step sorts only the suffixes that are
+    still tied, by the rank of what follows.
     """
-    n = len(ids)
-    repeats = np.zeros(n, np.int64)
-    if n < 2:
-        return repeats
-    key = owner.astype(np.int64) * (int(ids.max()) + 1) + ids
-    order = np.argsort(key, kind="stable")
-    ordered = key[order]
-    rank = np.empty(n + 1, np.int64)
+    n = len(key)
+    order = np.argsort(key, kind="stable").astype(np.int32)
+    first = np.append(True, key[order[1:]] != key[order[:-1]])
+    rank = np.empty(n + 1, np.int32)
     rank[n] = -1
-    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     rank[order] = _heads(first)
-    levels = [rank.copy()]
-    width = 1
     tied = order[~(first & np.append(first[1:], True))]
+    del order
+    width = 1
     while len(tied):
-        follow = rank[np.minimum(tied + width, n)]
-        by = np.lexsort((follow, rank[tied]))
-        tied, follow = tied[by], follow[by]
-        group = rank[tied]
-        new_group = np.concatenate([[True], group[1:] != group[:-1]])
-        new = new_group | np.concatenate([[True], follow[1:] != follow[:-1]])
-        rank[tied] = group + _heads(new) - _heads(new_group)
-        levels.append(rank.copy())
+        # Both ranks in one number, which sorts as the pair does.
+        pair = rank[tied].astype(np.int64) * (n + 1) + rank[np.minimum(tied.astype(np.int64) + width, n)] + 1
+        by = np.argsort(pair, kind="stable")
+        tied, pair = tied[by], pair[by]
+        del by
+        new = np.append(True, pair[1:] != pair[:-1])
+        pair //= n + 1
+        new_group = np.append(True, pair[1:] != pair[:-1])
+        pair += _heads(new)
+        pair -= _heads(new_group)
+        rank[tied] = pair
+        del pair
         width *= 2
         tied = tied[~(new & np.append(new[1:], True))]
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank[:n]] = np.arange(n)
-    a, b = suffixes[:-1], suffixes[1:]
-    same = np.flatnonzero(levels[0][a] == levels[0][b])
-    a, b = a[same], b[same]
-    at_a, at_b, common = a.copy(), b.copy(), np.zeros(len(a), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        equal = (levels[level][at_a] == levels[level][at_b]) & (at_a < n) & (at_b < n)
-        step = equal * (1 << level)
-        common += step
-        at_a = np.minimum(at_a + step, n)
-        at_b = np.minimum(at_b + step, n)
-    np.maximum.at(repeats, a, common)
-    np.maximum.at(repeats, b, common)
+    suffixes = np.empty(n, np.int32)
+    suffixes[rank[:n]] = np.arange(n, dtype=np.int32)
+    return suffixes
+
+
+def _common_prefixes(key: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The length of the common prefix of the suffixes at ``a`` and at ``b``,
+    compared in blocks whose size grows as fewer pairs are left."""
+    n = len(key)
+    padded = np.append(key, -1)
+    common, left, done = np.zeros(len(a), np.int64), np.arange(len(a)), 0
+    while len(left):
+        size = max(1, COMPARED_AT_ONCE // len(left))
+        ahead = np.arange(done, done + size)
+        differ = padded[np.minimum(a[left, None] + ahead, n)] != padded[np.minimum(b[left, None] + ahead, n)]
+        # Both sides read the end mark once the later one has passed the end.
+        differ |= np.maximum(a[left], b[left])[:, None] + ahead >= n
+        found = differ.any(axis=1)
+        common[left] = done + np.where(found, differ.argmax(axis=1), size)
+        left = left[~found]
+        done += size
+    return common
+
+
+def longest_repeats(ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each word position, the length in words of the longest passage that
+    starts there and occurs again in the same text (overlaps count).
+
+    That is the longer common prefix with the neighbours in the suffix array.
+    Where the word before a suffix equals the word before its neighbour, the
+    prefix is one shorter than that of the suffix one word earlier; only the others are compared.
+    Memory grows with the words alone, however much they repeat.
+    """
+    n = len(ids)
+    if n < 2:
+        return np.zeros(n, np.int64)
+    # Words of different texts never match, so no passage leaves its text.
+    words = int(ids.max()) + 1
+    kind = np.int32 if (int(owner.max()) + 1) * words < 2**31 else np.int64
+    key = owner.astype(kind) * kind(words) + ids.astype(kind)
+    suffixes = _suffix_order(key)
+    # The suffix sorted before each one, or n for the first.
+    previous = np.empty(n, np.int32)
+    previous[suffixes] = np.append(np.int32(n), suffixes[:-1])
+    del suffixes
+    before = np.append(key[0], key[:-1])
+    inherits = previous < n
+    inherits[0] = False
+    at = np.flatnonzero(inherits)
+    inherits[at] = (previous[at] > 0) & (before[at] == before[previous[at]])
+    anchors = np.flatnonzero(~inherits)
+    other = previous[anchors].astype(np.int64)
+    prefix = np.zeros(len(anchors), np.int64)
+    paired = np.flatnonzero(other < n)
+    prefix[paired] = _common_prefixes(key, anchors[paired], other[paired])
+    # Each position takes what is left of the last compared prefix.
+    lengths = np.repeat(prefix + anchors, np.diff(np.append(anchors, n)))
+    lengths -= np.arange(n)
+    repeats = lengths.copy()
+    inner = np.flatnonzero(previous < n)
+    repeats[previous[inner]] = np.maximum(repeats[previous[inner]], lengths[inner])
     return repeats
 
 
