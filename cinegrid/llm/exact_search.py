@@ -48,12 +48,19 @@ def _tree(key: tuple, table: pa.Table) -> pa.Table:
     values = table.column("vector").combine_chunks()
     width = len(values.flatten()) // len(ids)
     vectors = np.floor(values.flatten().to_numpy(zero_copy_only=False) * SCALE).reshape(-1, width)
+    asked = table.column("query").to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        # All rows with one id are in this shard; the smallest vector stands for them.
+        order = np.lexsort((*vectors.T[::-1], ids))
+        first = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
+        asked = np.logical_or.reduceat(asked[order], first)
+        ids, vectors = ids[order[first]], vectors[order[first]]
     leaves = build_leaves(vectors)
     order = np.concatenate(leaves)
     arrays = [
         ids[order],
         vectors[order],
-        table.column("query").to_numpy()[order],
+        asked[order],
         np.array([len(leaf) for leaf in leaves]),
         np.array([vectors[leaf].min(axis=0) for leaf in leaves]),
         np.array([vectors[leaf].max(axis=0) for leaf in leaves]),
@@ -105,7 +112,8 @@ def top_products(spark: SparkSession, vectors: DataFrame, vec_id: str, vector: s
     numbers; they are exact below 2**53. Every row but the query's own is a
     candidate; ties go to the smaller id. Rows with a null id, a null vector, or
     a null or non-finite component take no part, and vectors of different
-    lengths are not compared. Repeated rows count as often as they occur.
+    lengths are not compared. Rows with the same id count as one, with the
+    smallest of their vectors. An empty table has no results.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     values = F.col(vector).cast("array<double>")

@@ -3,6 +3,7 @@ against plain computations."""
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -61,6 +62,28 @@ def test_search_equals_all_products(spark, monkeypatch):
     assert {tuple(r) for r in got} == want and len(got) == 100
 
 
+def test_search_counts_a_repeated_id_once(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(30)]
+    frame = spark.createDataFrame(rows + rows[:1] * 3 + rows[25:] * 2, "vec_id long, embedding array<double>")
+    got = exact_search.top_products(spark, frame, "vec_id", "embedding", F.col("vec_id") == 0, 10).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, k) for k in range(1, 11)]
+    assert exact_search.top_products(spark, frame.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
+
+
+def test_repetition_counts_equal_a_plain_count(spark, make_docs):
+    draw = random.Random(9)
+    texts = ["".join(draw.choice(["a ", "b ", "a ", "c#\n", "\n", "é\t", "\x1c"]) for _ in range(draw.randrange(50))) for _ in range(400)]
+    got = {r.doc_id: r for r in repetition.repetition_rules(make_docs(texts)).collect()}
+    for k, text in enumerate(texts, 1):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(words), sum(map(len, words)), text.count("#"), len(lines) - len(set(lines)), len(repeated))
+        assert (got[k].n_words, got[k].word_chars, got[k].n_symbols, got[k].n_dup_lines, got[k].n_repeat_words) == want
+        assert got[k].base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
 def test_token_ids_equal_the_plain_tokenizer():
     encoder = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     draw = random.Random(5)
