@@ -3,13 +3,17 @@
 Entities that fixed rules recognise are seeds. The words around a seed are a
 lexical pattern; a pattern that mostly surrounds trusted identifiers is trusted
 itself, and so are the identifiers it surrounds. A few rounds over the graph of
-patterns and identifiers find number-like identifiers that no rule describes.
+patterns and identifiers, with tokens that look like numbers, name the patterns
+worth a second look. Then every token in the place of such a pattern counts,
+ordinary words too; patterns still trusted find identifiers of any form, also
+short ones and names of accounts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +36,15 @@ ROUNDS = 3
 MIN_SUPPORT = 5
 MIN_TRUST = 0.8
 CONTEXT_CHARS = 80
+#: Patterns are looked up by a checksum in a table of this fixed size, and exactly afterwards.
+LOOKUP = 1 << 20
 
 SPAN = "struct<kind:string,start:long,stop:long>"
 SCAN_SCHEMA = (
     f"doc_id long, base array<{SPAN}>, "
     "mentions array<struct<start:long,stop:long,value:string,seed:boolean,patterns:array<string>>>"
 )
+Spans = list[tuple[str, int, int]]
 
 
 def _emails(text: str) -> Iterator[tuple[str, int, int]]:
@@ -115,13 +122,52 @@ def _identifiers(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int
     return spans
 
 
-def _mentions(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds, and other tokens or groups with enough figures to identify someone."""
-    spans = [(start, stop, True) for _, start, stop in base]
+def _mention(text: str, start: int, stop: int, seed: bool) -> dict:
+    return {"start": start, "stop": stop, "value": text[start:stop], "seed": seed, "patterns": _context(text, start, stop)}
+
+
+def _number_mentions(text: str, base: Spans) -> list[dict]:
+    """Seeds, and other tokens or groups that look like numbers of some length."""
+    found = [_mention(text, start, stop, True) for _, start, stop in base]
     if DIGIT.search(text):
-        found = _identifiers(text, base)
-        spans += [(a, b, False) for a, b in found if b - a >= MIN_DIGITS and len(_digits(text[a:b])) >= MIN_DIGITS]
-    return [{"start": a, "stop": b, "value": text[a:b], "seed": seed, "patterns": _context(text, a, b)} for a, b, seed in spans]
+        spans = _identifiers(text, base)
+        found += [_mention(text, a, b, False) for a, b in spans if b - a >= MIN_DIGITS and len(_digits(text[a:b])) >= MIN_DIGITS]
+    return found
+
+
+class Slots:
+    """The places that a set of patterns points to, for a quick first look."""
+
+    def __init__(self, patterns: DataFrame):
+        word = F.explode(F.slice(F.split("pattern", " "), 1, 2))
+        self.patterns = self._buckets(patterns.select("pattern"))
+        self.words = self._buckets(patterns.select(word))
+
+    @staticmethod
+    def _buckets(texts: DataFrame) -> frozenset[int]:
+        # At most LOOKUP numbers reach the driver, whatever the corpus.
+        return frozenset(r[0] for r in texts.select(F.crc32(F.col(texts.columns[0])) % LOOKUP).distinct().collect())
+
+    def mentions(self, text: str, base: Spans) -> list[dict]:
+        """Seeds and all other whole tokens or groups in a place of these patterns."""
+        spans = [(start, stop, True) for _, start, stop in base]
+        known: dict[str, bool] = {}
+        for start, stop in _identifiers(text, base) if self.words else ():
+            word = text[max(0, start - CONTEXT_CHARS) : start].rsplit(None, 1)[-1:]
+            if not word:
+                continue
+            if (near := known.get(word[0])) is None:
+                near = known[word[0]] = self._bucket(re.sub("[0-9]", "0", word[0].lower())) in self.words
+            if near and not (text[start - 1].isalnum() or text[stop : stop + 1].isalnum()):
+                spans.append((start, stop, False))
+        found = [_mention(text, *span) for span in spans]
+        for mention in found:
+            mention["patterns"] = [p for p in mention["patterns"] if self._bucket(p) in self.patterns]
+        return [mention for mention in found if mention["patterns"]]
+
+    @staticmethod
+    def _bucket(text: str) -> int:
+        return zlib.crc32(text.encode()) % LOOKUP
 
 
 def trusted_values(mentions: DataFrame, rounds: int = ROUNDS, min_support: float = MIN_SUPPORT, min_trust: float = MIN_TRUST) -> DataFrame:
@@ -144,14 +190,8 @@ def trusted_values(mentions: DataFrame, rounds: int = ROUNDS, min_support: float
     return patterns.select("pattern")
 
 
-def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Find personal identifiers in every whole text.
-
-    Returns ``doc_id``, ``found`` (spans of the fixed rules by kind, then
-    start) and ``learned`` (spans found through trusted contexts, by start);
-    offsets are code points, ends exclusive. One row per input row; a null text
-    has no spans. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
+def _scan(docs: DataFrame, mentions_of: Callable[[str, Spans], list[dict]]) -> DataFrame:
+    """The fixed rules' finds in every text, and the mentions that ``mentions_of`` picks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = {"start": pa.int64(), "stop": pa.int64()}
@@ -161,7 +201,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 own = base_entities(text or "")
                 found.append([{"kind": k, "start": a, "stop": b} for k, a, b in own])
-                mentions.append(_mentions(text or "", own))
+                mentions.append(mentions_of(text or "", own))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
@@ -171,9 +211,24 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 ["doc_id", "base", "mentions"],
             )
 
-    rows = docs.select("doc_id", "text").mapInArrow(scan, SCAN_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    return docs.select("doc_id", "text").mapInArrow(scan, SCAN_SCHEMA)
+
+
+def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Find personal identifiers in every whole text.
+
+    Returns ``doc_id``, ``found`` (spans of the fixed rules by kind, then
+    start) and ``learned`` (spans found through trusted contexts, by start);
+    offsets are code points, ends exclusive. One row per input row; a null text
+    has no spans. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    numbers = _scan(docs, _number_mentions).select(F.inline("mentions")).select(F.explode("patterns").alias("pattern"), "value", "seed")
+    edges = numbers.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    promising = saved(spark, trusted_values(saved(spark, edges, "number-contexts")), "promising-contexts")
+    rows = _scan(docs, Slots(promising).mentions).withColumn("row", F.monotonically_increasing_id())
     rows = saved(spark, rows, "personal-data")
     mentions = rows.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
+    mentions = mentions.join(promising, "pattern", "left_semi")
     trusted = trusted_values(mentions.select("pattern", "value", "seed"))
     span = F.struct(F.lit(LEARNED).alias("kind"), "start", "stop")
     learned = mentions.where(~F.col("seed")).join(trusted, "pattern").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("learned"))
