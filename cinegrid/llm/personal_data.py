@@ -122,6 +122,21 @@ def _identifiers(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int
     return spans
 
 
+def _group_stop(text: str, start: int, stop: int, taken: Spans) -> int:
+    """Where the identifier that starts with this token ends, by the rule of
+    :func:`_identifiers`; 0 if the token itself is ``taken``."""
+    end = 0
+    grouped = DIGIT.search(text, start, stop) and text[start:stop] == text[start:stop].upper()
+    while not any(start < b and a < stop for _, a, b in taken):
+        if not end or DIGIT.search(text, start, stop):
+            end = stop
+        follow = IDENTIFIER.match(text, stop + 1) if grouped and text[stop : stop + 1] == " " else None
+        if not follow or follow[0] != follow[0].upper():
+            break
+        start, stop = follow.span()
+    return end
+
+
 def _mention(text: str, start: int, stop: int, seed: bool) -> dict:
     return {"start": start, "stop": stop, "value": text[start:stop], "seed": seed, "patterns": _context(text, start, stop)}
 
@@ -152,14 +167,19 @@ class Slots:
         """Seeds and all other whole tokens or groups in a place of these patterns."""
         spans = [(start, stop, True) for _, start, stop in base]
         known: dict[str, bool] = {}
-        for start, stop in _identifiers(text, base) if self.words else ():
-            word = text[max(0, start - CONTEXT_CHARS) : start].rsplit(None, 1)[-1:]
-            if not word:
+        end = 0
+        for m in IDENTIFIER.finditer(text) if self.words else ():
+            start = m.start()
+            # The word before a token rules out nearly all of them.
+            word = text[max(0, start - CONTEXT_CHARS) : start].rsplit(None, 1)
+            if start < end or not word:
                 continue
-            if (near := known.get(word[0])) is None:
-                near = known[word[0]] = self._bucket(re.sub("[0-9]", "0", word[0].lower())) in self.words
-            if near and not (text[start - 1].isalnum() or text[stop : stop + 1].isalnum()):
-                spans.append((start, stop, False))
+            if (near := known.get(word[-1])) is None:
+                near = known[word[-1]] = self._bucket(re.sub("[0-9]", "0", word[-1].lower())) in self.words
+            if near:
+                end = _group_stop(text, start, m.end(), base)
+                if end and not (text[start - 1].isalnum() or text[end : end + 1].isalnum()):
+                    spans.append((start, end, False))
         found = [_mention(text, *span) for span in spans]
         for mention in found:
             mention["patterns"] = [p for p in mention["patterns"] if self._bucket(p) in self.patterns]
