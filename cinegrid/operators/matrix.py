@@ -12,8 +12,11 @@ Blocks are ``(bi, bj, data)`` with ``data`` a row-major ARRAY<DOUBLE> of
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,9 @@ NEGATIVE_INDEX = r"^(-0*[1-9][0-9]*\s*,\s*[+-]?[0-9]+|[+-]?[0-9]+\s*,\s*-0*[1-9]
 BLOCK_ROWS = 100
 BLOCK_COLS = 100
 
+# Dense blocks that a task builds at a time.
+BLOCKS_AT_ONCE = 256
+
 
 # ---------------------------------------------------------------- parsing
 
@@ -108,66 +114,102 @@ def block_coords(entries: DataFrame, rows: int = BLOCK_ROWS, cols: int = BLOCK_C
 # ---------------------------------------------------------------- dense blocks
 
 
-def _dense_rows(pdf: pd.DataFrame, key: list[str], rows: int, cols: int, chunk: int = 256):
-    """Dense blocks of cells sorted by ``key``, ``chunk`` blocks at a time."""
-    k = pdf[key]
-    starts = np.flatnonzero((k != k.shift()).any(axis=1).to_numpy())
-    ends = np.append(starts[1:], len(pdf))
+def _whole_blocks(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key`` in batches that end with a block: one that goes on
+    in the next batch is carried over."""
+    carry = None
+    for batch in batches:
+        pdf = batch.to_pandas()
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = (pdf[key] == pdf[key].iloc[-1]).all(axis=1).to_numpy()
+        carry = pdf[last]
+        if not last.all():
+            yield pdf[~last].reset_index(drop=True)
+    if carry is not None:
+        yield carry.reset_index(drop=True)
+
+
+def _block_bounds(pdf: pd.DataFrame, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """First row of each block and the row after its last."""
+    starts = np.flatnonzero((pdf[key] != pdf[key].shift()).any(axis=1).to_numpy())
+    return starts, np.append(starts[1:], len(pdf))
+
+
+def _dense_rows(pdf: pd.DataFrame, key: list[str], rows: int, cols: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Keys and elements of the dense blocks of cells sorted by ``key``,
+    ``BLOCKS_AT_ONCE`` at a time and one block a row."""
+    starts, ends = _block_bounds(pdf, key)
     offset = (pdf["li"].to_numpy() * cols + pdf["lj"].to_numpy()).astype(np.int64)
     values = pdf["v"].to_numpy(dtype=np.float64)
-    for first in range(0, len(starts), chunk):
-        s, e = starts[first : first + chunk], ends[first : first + chunk]
+    for first in range(0, len(starts), BLOCKS_AT_ONCE):
+        s, e = starts[first : first + BLOCKS_AT_ONCE], ends[first : first + BLOCKS_AT_ONCE]
         data = np.zeros((len(s), rows * cols))
         block = np.repeat(np.arange(len(s)), e - s)
         span = np.arange(s[0], e[-1])
         data[block, offset[span]] = values[span]
-        out = k.iloc[s].reset_index(drop=True)
-        out["data"] = list(data + 0.0)
-        yield out
+        yield pdf[key].iloc[s], data + 0.0
 
 
-def to_blocks(
-    cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS, in_order: bool = False
-) -> DataFrame:
+def _batch(keys: pd.DataFrame, name: str, column: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(keys[k]) for k in keys), column], [*keys, name])
+
+
+def _arrays(blocks: Sequence[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, blocks)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(blocks)))
+
+
+def to_blocks(cells: DataFrame, keys: tuple[str, ...] = ("matrix",), rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
     """Gather distinct cells ``(*keys, i, j, v)`` into zero-filled dense blocks.
 
     Cells are clustered by block and sorted inside each partition, then
     scattered into zero arrays with numpy, many blocks per Arrow batch; a
     block that continues into the next batch is carried over, so memory
     stays at one batch plus one block (at most ``rows * cols`` cells)
-    whatever the data size. A stored -0.0 becomes +0.0. With ``in_order`` the
-    cells are sorted over all partitions, so the blocks come out in order of
-    their keys and no dense block is ever sorted.
+    whatever the data size. A stored -0.0 becomes +0.0.
     """
+    return _gather(cells, keys, rows, cols, False, "data array<double>", _arrays)
+
+
+def to_grids(cells: DataFrame, rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:
+    """The blocks of distinct cells ``(i, j, v)`` as ``(bi, bj, grid)`` in order of
+    their keys, with ``grid`` the block's text. The sparse cells are sorted, never
+    dense blocks, and each block is printed where it is built, so a task holds few
+    of them at a time."""
+    return _gather(cells, (), rows, cols, True, "grid string", lambda blocks: pa.array(_grids(blocks, cols), pa.string()))
+
+
+def _gather(
+    cells: DataFrame, keys: tuple[str, ...], rows: int, cols: int, in_order: bool, column: str, finish: Callable[[np.ndarray], pa.Array]
+) -> DataFrame:
     key = [*keys, "bi", "bj"]
     c = block_coords(cells, rows, cols).select(*key, "li", "lj", "v")
     key_types = ", ".join(f"{k} {c.schema[k].dataType.simpleString()}" for k in key)
-    # A dense block is far larger than its cells, so Spark must not merge tasks by
-    # the size of the cells: the number of tasks is given.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = c.repartitionByRange if in_order else c.repartition
-    clustered = deal(tasks, *key).sortWithinPartitions(*key)
 
     def scatter(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = (pdf[key] == pdf[key].iloc[-1]).all(axis=1).to_numpy()
-            carry = pdf[last]
-            done = pdf[~last]
-            if len(done):
-                yield from _dense_rows(done.reset_index(drop=True), key, rows, cols)
-        if carry is not None and len(carry):
-            yield from _dense_rows(carry.reset_index(drop=True), key, rows, cols)
+        for pdf in _whole_blocks(batches, key):
+            for blocks, data in _dense_rows(pdf, key, rows, cols):
+                yield _batch(blocks, column.split()[0], finish(data))
+
+    return _clustered(c, key, in_order).mapInArrow(scatter, f"{key_types}, {column}")
 
-    return clustered.mapInPandas(scatter, f"{key_types}, data array<double>")
+
+def _clustered(rows: DataFrame, key: list[str], in_order: bool = False) -> DataFrame:
+    """Rows of one block side by side in one partition."""
+    # A dense block is far larger than its cells, so Spark must not merge tasks by
+    # the size of the cells: the number of tasks is given.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deal = rows.repartitionByRange if in_order else rows.repartition
+    return deal(tasks, *key).sortWithinPartitions(*key)
 
 
-def _add_arrays(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
+def _elements(blocks: DataFrame, of_m: bool) -> DataFrame:
+    """The non-zero elements of each block, and its last one, which tells its length."""
+    each = blocks.select("bi", "bj", F.size("data").alias("size"), F.posexplode("data").alias("k", "v"))
+    return each.where("v != 0 or k = size - 1").select("bi", "bj", F.lit(of_m).alias("of_m"), "k", "v")
 
 
 def block_add(m_blocks: DataFrame, n_blocks: DataFrame, how: str = "outer") -> DataFrame:
@@ -176,16 +218,28 @@ def block_add(m_blocks: DataFrame, n_blocks: DataFrame, how: str = "outer") -> D
     ``how='outer'`` keeps a block present in either operand (a missing block
     reads as zeros, so a one-sided block comes out unchanged);
     ``how='inner'`` keeps blocks present in both.
+
+    Blocks meet as their non-zero elements: dense blocks are neither shuffled nor
+    sorted nor broadcast, and are mostly zeros.
     """
-    m = m_blocks.select("bi", "bj", F.col("data").alias("_m"))
-    n = n_blocks.select("bi", "bj", F.col("data").alias("_n"))
-    if how == "inner":
-        return m.join(n, ["bi", "bj"], "inner").select("bi", "bj", _add_arrays(F.col("_m"), F.col("_n")).alias("data"))
-    if how != "outer":
+    if how not in ("outer", "inner"):
         raise ValueError("how must be 'outer' or 'inner'")
-    joined = m.join(n, ["bi", "bj"], "full")
-    data = F.coalesce(_add_arrays(F.col("_m"), F.col("_n")), F.col("_m"), F.col("_n"))
-    return joined.select("bi", "bj", data.alias("data"))
+    key = ["bi", "bj"]
+    elements = _elements(m_blocks, True).union(_elements(n_blocks, False))
+
+    def add(batches):
+        for pdf in _whole_blocks(batches, key):
+            of_m, k, v = (pdf[name].to_numpy() for name in ("of_m", "k", "v"))
+            bounds = list(zip(*_block_bounds(pdf, key), strict=True))
+            if how == "inner":
+                bounds = [(s, e) for s, e in bounds if of_m[s:e].any() and not of_m[s:e].all()]
+            for first in range(0, len(bounds), BLOCKS_AT_ONCE):
+                some = bounds[first : first + BLOCKS_AT_ONCE]
+                # An element comes at most once from each operand.
+                sums = [np.bincount(k[s:e], weights=v[s:e]) + 0.0 for s, e in some]
+                yield _batch(pdf[key].iloc[[s for s, _ in some]], "data", _arrays(sums))
+
+    return _clustered(elements, key).mapInArrow(add, "bi int, bj int, data array<double>")
 
 
 # ---------------------------------------------------------------- sparse sums
@@ -303,35 +357,38 @@ def validation_report(lines: DataFrame, order_col: str = "line_id") -> DataFrame
 # ---------------------------------------------------------------- text layout
 
 
-def _grid_text(cols: int):
-    """A vectorized function from block arrays to their grids: lines of
-    ``cols`` cells ``<TAB>%.3f``, each followed by a line feed. An all-zero
-    line, the bulk of a sparse block, is one shared constant."""
+def _grids(blocks: Iterable[np.ndarray], cols: int) -> list[str]:
+    """The grid of each block: lines of ``cols`` cells ``<TAB>%.3f``, each
+    followed by a line feed. An all-zero line, the bulk of a sparse block, is
+    one shared constant."""
     zero_line = "\t0.000" * cols + "\n"
     line = "\t%.3f" * cols + "\n"
+    out = []
+    for values in blocks:
+        grid_rows = round_half_up(np.asarray(values, dtype=np.float64)).reshape(-1, cols)
+        filled = np.asarray(values).reshape(-1, cols).any(axis=1)
+        out.append("".join(line % tuple(row) if some else zero_line for row, some in zip(grid_rows, filled, strict=True)))
+    return out
+
+
+def grid_text(data: Column, cols: int = BLOCK_COLS) -> Column:
+    """The grids of dense blocks that are at hand; :func:`to_grids` prints cells."""
 
     @F.pandas_udf("string")
     def grid(data: pd.Series) -> pd.Series:
-        out = []
-        for values in data:
-            grid_rows = round_half_up(np.asarray(values, dtype=np.float64)).reshape(-1, cols)
-            filled = np.asarray(values).reshape(-1, cols).any(axis=1)
-            out.append("".join(line % tuple(row) if some else zero_line for row, some in zip(grid_rows, filled, strict=True)))
-        return pd.Series(out, dtype=object)
+        return pd.Series(_grids(data, cols), dtype=object)
 
-    return grid
+    return grid(data)
 
 
-def tsv_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
+def tsv_block_record(bi: Column, bj: Column, grid: Column) -> Column:
     """``bi<TAB>bj<TAB>``, the grid, then an empty line."""
-    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), _grid_text(cols)(data), F.lit("\n"))
+    return F.concat(bi.cast("string"), F.lit("\t"), bj.cast("string"), F.lit("\t\n"), grid, F.lit("\n"))
 
 
-def tuple_block_record(bi: Column, bj: Column, data: Column, cols: int = BLOCK_COLS) -> Column:
+def tuple_block_record(bi: Column, bj: Column, grid: Column) -> Column:
     """``((bi,bj),``, the grid, then ``)``."""
-    return F.concat(
-        F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), _grid_text(cols)(data), F.lit(")\n")
-    )
+    return F.concat(F.lit("(("), bi.cast("string"), F.lit(","), bj.cast("string"), F.lit("),\n"), grid, F.lit(")\n"))
 
 
 def nonzero_cells(blocks: DataFrame, rows: int = BLOCK_ROWS, cols: int = BLOCK_COLS) -> DataFrame:

@@ -59,9 +59,9 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_in_order(blocks: DataFrame, path: str, layout: str, cols: int) -> None:
+def _write_in_order(grids: DataFrame, path: str, layout: str) -> None:
     make = mx.tsv_block_record if layout == "tsv" else mx.tuple_block_record
-    records = blocks.select(make(F.col("bi"), F.col("bj"), F.col("data"), cols).alias("record"))
+    records = grids.select(make(F.col("bi"), F.col("bj"), F.col("grid")).alias("record"))
     # The text writer ends every record with a line feed; the record already
     # ends with one, so drop it from the value.
     value = F.expr("substring(record, 1, length(record) - 1)")
@@ -72,7 +72,8 @@ def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols:
     """Write one text record per stored block, ascending by ``(bi, bj)``; ``cols``
     is the block width. If the cells are at hand, :func:`write_cell_records` sorts
     those instead."""
-    _write_in_order(blocks.select("bi", "bj", "data").orderBy("bi", "bj"), path, layout, cols)
+    in_order = blocks.select("bi", "bj", "data").orderBy("bi", "bj")
+    _write_in_order(in_order.select("bi", "bj", mx.grid_text(F.col("data"), cols).alias("grid")), path, layout)
 
 
 def write_cell_records(cells: DataFrame, path: str, layout: str = "tsv") -> None:
@@ -80,7 +81,7 @@ def write_cell_records(cells: DataFrame, path: str, layout: str = "tsv") -> None
 
     The sparse cells are sorted, and each block is built and printed once.
     """
-    _write_in_order(mx.to_blocks(cells, keys=(), in_order=True), path, layout, mx.BLOCK_COLS)
+    _write_in_order(mx.to_grids(cells), path, layout)
 
 
 def read_block_records(spark: SparkSession, path: str, layout: str = "tsv") -> DataFrame:

@@ -236,3 +236,14 @@ def test_product_of_text_files_is_written_as_coordinates(spark, tmp_dir):
     got = jobs.matrix_multiply_job(spark, f"{tmp_dir}/M.txt", f"{tmp_dir}/N.txt", f"{tmp_dir}/out")
     assert [tuple(r) for r in got.collect()] == [(0, 5, 5.0, 2)]
     assert [r.value for r in spark.read.text(f"{tmp_dir}/out").collect()] == ["0,5,5.0"]
+
+
+def test_blocks_are_added_without_copying_them_to_every_task(spark):
+    cells = spark.range(40).selectExpr("cast(id * 100 as int) i", "0 j", "cast(id as double) v")
+    m, n = mx.to_blocks(cells, keys=()), mx.to_blocks(cells.where("i >= 1000"), keys=())
+    for how, blocks in (("inner", 30), ("outer", 40)):
+        added = mx.block_add(m, n, how)
+        assert "Broadcast" not in added._jdf.queryExecution().executedPlan().toString()
+        got = {r.bi: r.data for r in added.collect()}
+        assert len(got) == blocks and all(len(data) == 10000 for data in got.values())
+        assert all(got[b][0] == (b if b < 10 else 2 * b) and not any(got[b][1:]) for b in got)
