@@ -247,3 +247,11 @@ def test_blocks_are_added_without_copying_them_to_every_task(spark):
         got = {r.bi: r.data for r in added.collect()}
         assert len(got) == blocks and all(len(data) == 10000 for data in got.values())
         assert all(got[b][0] == (b if b < 10 else 2 * b) and not any(got[b][1:]) for b in got)
+
+
+def test_grids_are_printed_where_blocks_are_built(spark):
+    cells = spark.createDataFrame([(0, 1, 12.5), (3, 0, -0.0)], "i int, j int, v double")
+    grids = mx.to_grids(cells, rows=2, cols=2)
+    assert [tuple(r) for r in grids.collect()] == [(0, 0, "\t0.000\t12.500\n\t0.000\t0.000\n"), (1, 0, "\t0.000\t0.000\n\t0.000\t0.000\n")]
+    # Dense blocks never travel in the large batches of a column function.
+    assert "ArrowEvalPython" not in grids._jdf.queryExecution().executedPlan().toString()
