@@ -6,8 +6,10 @@ For movies ``a < b`` the sufficient statistics over users who rated both are
 user-by-movie rating matrix ``X`` and its indicator ``I``:
 ``n = I'I``, ``sum x = X'I``, ``sum xy = X'X`` and so on.
 
-The products are computed as a block matrix multiplication instead of a
-self-join on the user: movies are hashed into ``nb`` blocks and users into
+Pairs with many common raters are found by :func:`frequent_pair_statistics`.
+:func:`pair_statistics` gives all pairs, however few their raters, which suits
+catalogs of a few thousand movies. It computes the products as a block matrix
+multiplication instead of a self-join on the user: movies are hashed into ``nb`` blocks and users into
 ``chunks``; every rating is sent to the ``nb`` block pairs that contain its
 movie's block, and one task per ``(chunk, block a, block b)`` multiplies
 the dense chunk slices with numpy and emits one row of summed statistics per
@@ -18,8 +20,6 @@ partial sums of all chunks are then added in one grouped aggregate.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,14 +78,6 @@ def _block_pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({k: np.rint(v).astype("int64") for k, v in out.items()})
 
 
-def block_layout(ratings: int, movies: int, block_movies: int = 512, chunk_ratings: int = 1_000_000) -> tuple[int, int]:
-    """``(nb, chunks)``: movie blocks of about ``block_movies`` movies and
-    user chunks of about ``chunk_ratings`` ratings."""
-    nb = max(1, math.ceil(movies / block_movies))
-    chunks = max(1, math.ceil(ratings / chunk_ratings))
-    return nb, chunks
-
-
 def pair_statistics(current: DataFrame, nb: int, chunks: int) -> DataFrame:
     """Summed co-rating statistics of every movie pair with a common rater.
 
@@ -135,9 +127,60 @@ def pearson(stats: DataFrame, min_common: int = 50) -> DataFrame:
     )
 
 
-def movie_pair_correlation(current: DataFrame, min_common: int = 50, block_movies: int = 512, chunk_ratings: int = 1_000_000) -> DataFrame:
-    """Correlation of every movie pair with at least ``min_common`` common
-    raters. Sizes the blocks from one cheap pass over ``current``."""
-    sizes = current.agg(F.count(F.lit(1)).alias("r"), F.approx_count_distinct("movie_id").alias("m")).first()
-    nb, chunks = block_layout(sizes["r"], sizes["m"], block_movies, chunk_ratings)
-    return pearson(pair_statistics(current, nb, chunks), min_common)
+def frequent_pair_statistics(current: DataFrame, min_common: int) -> DataFrame:
+    """Co-rating statistics of the movie pairs with ``min_common`` common raters.
+
+    Movies with fewer raters are in no such pair. Each user's other movies are
+    listed from the least rated to the most rated, and every movie is sent those
+    after it: a movie that many rated has few partners left, so no task gets most
+    of the pairs. The pairs are unfolded where they are summed.
+
+    Half of ``min_common`` users, the most active, are left out of the lists, whose
+    pairs grow with the square of a user's ratings. A pair that reaches
+    ``min_common`` with them has the other half without them, so only such pairs
+    are looked up in their ratings.
+    """
+    raters = current.groupBy("movie_id").agg(F.count("*").alias("raters")).where(F.col("raters") >= min_common)
+    rated = current.join(raters, "movie_id")
+    active = current.groupBy("user_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "user_id").limit(min_common // 2)
+    active = F.broadcast(active.select("user_id"))
+
+    ranked = F.sort_array(F.collect_list(F.struct("raters", "movie_id", "rating"))).alias("ranked")
+    lists = rated.join(active, "user_id", "left_anti").groupBy("user_id").agg(ranked).where(F.size("ranked") > 1)
+    lists = lists.select(F.col("ranked.movie_id").alias("movies"), F.col("ranked.rating").alias("ratings"))
+    each = lists.select("movies", "ratings", F.posexplode("movies").alias("at", "movie")).where("at < size(movies) - 1")
+    later = [F.expr(f"slice({name}, at + 2, size({name}))").alias(name) for name in ("movies", "ratings")]
+    sent = each.select("movie", F.expr("ratings[at]").alias("x"), *later)
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = sent.repartition(tasks, "movie").select("movie", "x", "ratings", F.posexplode("movies").alias("at", "other"))
+    pairs = pairs.select("movie", "other", F.col("x").cast("bigint").alias("x"), F.expr("ratings[at]").cast("bigint").alias("y"))
+    sums = {"n": F.lit(1), "sum_x": F.col("x"), "sum_y": F.col("y"), "sum_xx": F.expr("x * x"), "sum_yy": F.expr("y * y"), "sum_xy": F.expr("x * y")}
+    stats = pairs.groupBy("movie", "other").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    stats = stats.where(F.col("n") >= min_common - min_common // 2)
+
+    by_active = rated.join(active, "user_id", "left_semi").groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("user_id", "rating"))).alias("by"))
+    stats = stats.join(by_active.toDF("movie", "by_x"), "movie", "left").join(by_active.toDF("other", "by_y"), "other", "left")
+    both = "transform(array_intersect(map_keys(by_x), map_keys(by_y)), u -> struct(bigint(by_x[u]) as x, bigint(by_y[u]) as y))"
+    stats = stats.withColumn("both", F.expr(f"coalesce({both}, array())"))
+    more = {"n": "1L", "sum_x": "p.x", "sum_y": "p.y", "sum_xx": "p.x * p.x", "sum_yy": "p.y * p.y", "sum_xy": "p.x * p.y"}
+    total = {name: F.expr(f"aggregate(both, {name}, (total, p) -> total + {value})") for name, value in more.items()}
+    in_order = F.col("movie") < F.col("other")
+
+    def side(a: F.Column, b: F.Column) -> F.Column:
+        return F.when(in_order, a).otherwise(b)
+
+    return stats.select(
+        F.least("movie", "other").alias("movie_a"),
+        F.greatest("movie", "other").alias("movie_b"),
+        total["n"].alias("n"),
+        side(total["sum_x"], total["sum_y"]).alias("sum_a"),
+        side(total["sum_y"], total["sum_x"]).alias("sum_b"),
+        side(total["sum_xx"], total["sum_yy"]).alias("sum_aa"),
+        side(total["sum_yy"], total["sum_xx"]).alias("sum_bb"),
+        total["sum_xy"].alias("sum_ab"),
+    )
+
+
+def movie_pair_correlation(current: DataFrame, min_common: int = 50) -> DataFrame:
+    """Correlation of every movie pair with at least ``min_common`` common raters."""
+    return pearson(frequent_pair_statistics(current, min_common), min_common)

@@ -83,6 +83,22 @@ def test_threshold_and_order_of_pair(spark):
     assert_close(got, brute_force(rows, 50))
 
 
+def test_pairs_over_the_threshold_match_brute_force(spark):
+    rows = random_current(9)
+    current = spark.createDataFrame(rows, CURRENT)
+    for least in (1, 2, 5, 9):
+        assert_close(as_dict(sim.movie_pair_correlation(current, least)), brute_force(rows, least))
+
+
+def test_ratings_are_not_copied_for_every_part_of_the_catalog(spark):
+    # 3,000 movies that one user each rated, and two that sixty users did.
+    rows = [(u, m, 1 + (u * m) % 5) for u in range(60) for m in (7, 8)] + [(100 + m, 100 + m, 3) for m in range(3000)]
+    pairs = sim.movie_pair_correlation(spark.createDataFrame(rows, CURRENT))
+    assert set(as_dict(pairs)) == {(7, 8)}
+    # Only dense movie blocks would need their ratings in Python.
+    assert "InPandas" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_are_the_best_unseen_movies(spark):
     rnd = random.Random(11)
     rows = []
