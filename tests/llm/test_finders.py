@@ -93,3 +93,11 @@ def test_overlong_examples_teach_no_format(spark, make_docs):
 def test_keyword_letters_are_ascii_only():
     assert secret_scan.base_secrets("PassWord: abcdef")[0][:3] == ("assign", 0, 16)
     assert secret_scan.base_secrets("paſsword: abcdef") == []
+
+
+def test_ordinary_words_are_learned_from_whole_texts(spark, make_docs):
+    words = [f"{a}{b}{c}" for a in "bcdfghklmn" for b in "aeiou" for c in "prstvwxyz"]
+    texts = [" ".join(words), " ".join(reversed(words)), "only here"]
+    _, model = secret_scan.learn_formats(spark, make_docs(texts))
+    assert model.totals[""] == 4 * len(words)
+    assert model.after["ba"] == dict.fromkeys("prstvwxyz", 1)
