@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinegrid.operators.catalog import movie_genres
+from cinegrid.operators.skew import dealt
 
 
 def _mean(total: str, count: str):
@@ -128,13 +129,21 @@ def source_breakdown(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_rating_span(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("user_id").agg(
+def user_rating_span(clean: DataFrame, tasks: int | None = None) -> DataFrame:
+    """First and last day, days, ratings and movies of each user. ``tasks`` group
+    the events, see :func:`~cinegrid.operators.skew.dealt`. A movie counts on the
+    first day the user rated it, so that no event is copied for the distinct counts."""
+    rated = dealt(clean.select("user_id", "movie_id", "rated_on"), tasks, "user_id", "movie_id")
+    pairs = rated.groupBy("user_id", "movie_id", "rated_on").agg(F.count("*").alias("ratings"))
+    first = F.min("rated_on").over(Window.partitionBy("user_id", "movie_id"))
+    pairs = pairs.select("user_id", "rated_on", "ratings", (F.col("rated_on") == first).cast("long").alias("movies"))
+    days = dealt(pairs, tasks, "user_id", "rated_on").groupBy("user_id", "rated_on").agg(F.sum("ratings").alias("ratings"), F.sum("movies").alias("movies"))
+    return dealt(days, tasks, "user_id").groupBy("user_id").agg(
         F.min("rated_on").alias("first_rated_on"),
         F.max("rated_on").alias("last_rated_on"),
-        F.countDistinct("rated_on").alias("active_days"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("movie_id").alias("movies"),
+        F.count("*").alias("active_days"),
+        F.sum("ratings").alias("ratings"),
+        F.sum("movies").alias("movies"),
     )
 
 

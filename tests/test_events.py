@@ -12,6 +12,7 @@ from cinegrid.operators import catalog as cat
 from cinegrid.operators import events as ev
 from cinegrid.operators import history
 from cinegrid.operators.sampling import stratified_sample
+from cinegrid.operators.skew import grouping_tasks
 from cinegrid.plans import ratings as jobs
 from cinegrid.streaming import events as streams
 
@@ -309,3 +310,26 @@ def test_rating_history_merges_in_any_order(spark, tmp_dir):
     day = D + dt.timedelta(days=2)
     in_force = {(r.user_id, r.movie_id, r.event_id) for r in history.ratings_on(table.read(), day).collect()}
     assert in_force == {(u, m, e) for u, m, d, _, e, until in want if d <= day and (until is None or until > day)}
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_number_of_grouping_tasks_follows_the_rows(spark):
+    assert grouping_tasks(spark.range(100), rows_per_task=100) is None
+    assert grouping_tasks(spark.range(1000), rows_per_task=10) == 100
+
+
+def test_user_spans_over_many_tasks(spark):
+    data = random_events(21)
+    got = an.user_rating_span(events(spark, data), tasks=37)
+    want = {}
+    for user in {r[1] for r in data}:
+        own = [r for r in data if r[1] == user]
+        days = {r[4] for r in own}
+        want[user] = (min(days), max(days), len(days), len(own), len({r[2] for r in own}))
+    assert {r.user_id: tuple(r)[1:] for r in got.collect()} == want
+    assert got.rdd.getNumPartitions() == 37
+    # Distinct counts must not multiply the events.
+    assert "Expand" not in plan(got)
