@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinegrid.operators.skew import dealt
+
 #: The fewest ratings on either side of a shift, and the least strength of one.
 MIN_SIDE = 30
 MIN_STRENGTH = 5
@@ -42,9 +44,11 @@ def ratings_on(past: DataFrame, day: datetime.date) -> DataFrame:
     return past.where(in_force).select("user_id", "movie_id", "rating", "rated_on", "event_id")
 
 
-def user_rating_streaks(clean: DataFrame) -> DataFrame:
-    """Each user's runs of consecutive days with at least one rating."""
-    daily = clean.groupBy("user_id", "rated_on").agg(F.count("*").alias("ratings"))
+def user_rating_streaks(clean: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each user's runs of consecutive days with at least one rating. ``tasks``
+    group the events, see :func:`~cinegrid.operators.skew.dealt`."""
+    events = dealt(clean.select("user_id", "rated_on"), tasks, "user_id", "rated_on")
+    daily = dealt(events.groupBy("user_id", "rated_on").agg(F.count("*").alias("ratings")), tasks, "user_id")
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("rated_on"))
     # Day and number grow together within a run, so their difference names it.
     runs = daily.withColumn("run", F.date_sub("rated_on", number)).groupBy("user_id", "run")

@@ -333,3 +333,11 @@ def test_user_spans_over_many_tasks(spark):
     assert got.rdd.getNumPartitions() == 37
     # Distinct counts must not multiply the events.
     assert "Expand" not in plan(got)
+
+
+def test_streaks_over_many_tasks(spark):
+    data = events(spark, [(k, k % 5, 1, 3, D + dt.timedelta(days=k // 5 + k // 20), T, "web") for k in range(40)])
+    got = history.user_rating_streaks(data, tasks=37)
+    runs = [(D, D + dt.timedelta(days=3), 4, 4), (D + dt.timedelta(days=5), D + dt.timedelta(days=8), 4, 4)]
+    assert sorted(map(tuple, got.collect())) == [(user, *run) for user in range(5) for run in runs]
+    assert got.rdd.getNumPartitions() == 37
