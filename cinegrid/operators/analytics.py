@@ -106,12 +106,20 @@ def user_activity_distribution(clean: DataFrame) -> DataFrame:
     return per.groupBy("ratings_per_user").agg(F.count(F.lit(1)).alias("users"))
 
 
-def monthly_rating_trend(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(F.trunc("rated_on", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("user_id").alias("users"),
-        F.countDistinct("movie_id").alias("movies"),
-        F.avg("rating").alias("mean_rating"),
+def monthly_rating_trend(clean: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Ratings, users and movies of each month. ``tasks`` group the events, see
+    :func:`~cinegrid.operators.skew.dealt`. A user counts with the first movie of a
+    month, so that no event is copied for the distinct counts."""
+    rated = clean.select(F.trunc("rated_on", "month").alias("month"), "user_id", "movie_id", "rating")
+    pairs = dealt(rated, tasks, "month", "user_id").groupBy("month", "user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    first = F.min("movie_id").over(Window.partitionBy("month", "user_id"))
+    pairs = pairs.select("month", "movie_id", "n", "total", (F.col("movie_id") == first).cast("long").alias("users"))
+    movies = pairs.groupBy("month", "movie_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "users")))
+    return movies.groupBy("month").agg(
+        F.sum("n").alias("ratings"),
+        F.sum("users").alias("users"),
+        F.count("*").alias("movies"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
 
 

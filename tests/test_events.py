@@ -341,3 +341,14 @@ def test_streaks_over_many_tasks(spark):
     runs = [(D, D + dt.timedelta(days=3), 4, 4), (D + dt.timedelta(days=5), D + dt.timedelta(days=8), 4, 4)]
     assert sorted(map(tuple, got.collect())) == [(user, *run) for user in range(5) for run in runs]
     assert got.rdd.getNumPartitions() == 37
+
+
+def test_months_over_many_tasks(spark):
+    data = [(*r[:4], r[4] + dt.timedelta(days=20 * (r[0] % 4)), *r[5:]) for r in random_events(22, 60)]
+    got = an.monthly_rating_trend(events(spark, data), tasks=37)
+    want = {}
+    for month in {r[4].replace(day=1) for r in data}:
+        own = [r for r in data if r[4].replace(day=1) == month]
+        want[month] = (len(own), len({r[1] for r in own}), len({r[2] for r in own}), sum(r[3] for r in own) / len(own))
+    assert {r.month: tuple(r)[1:] for r in got.collect()} == want
+    assert ", 37), REPARTITION_BY_NUM" in plan(got) and "Expand" not in plan(got)
