@@ -84,6 +84,14 @@ def test_repetition_counts_equal_a_plain_count(spark, make_docs):
         assert got[k].base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_complete_tokenizer_is_loaded_only_for_special_tokens():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode_all(["plain words", "other  space\t", ""])
+    assert "full" not in vars(encoder)
+    encoder.encode_all([f"a {encoder.special[0]} b"])
+    assert "full" in vars(encoder)
+
+
 def test_token_ids_equal_the_plain_tokenizer():
     encoder = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     draw = random.Random(5)
