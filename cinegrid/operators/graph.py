@@ -15,15 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegrid.functions.text import parsed_once, split_fields, strip_space
 from cinegrid.operators.edges import StoredEdges
 
-#: Tasks that share the pairs of one vertex when components are found.
-HUB_PARTS = 8
-
 # A vertex id: a whole number from 0 to 2^63 - 1.
 VERTEX_ID = r"^[0-9]+$"
 
@@ -204,52 +201,48 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """Add to each pair ``(a, b)`` the smallest neighbour ``m`` of ``a``. The
-    pairs of one vertex are dealt to ``HUB_PARTS`` tasks."""
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("m"))
-    smallest = smallest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))))
-    return pairs.withColumn("part", F.pmod(F.hash("b"), F.lit(HUB_PARTS))).join(smallest, ["a", "part"]).drop("part")
-
-
-def large_star(pairs: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of ``u`` to the smallest of ``u`` and
-    its neighbours."""
-    larger = _with_smallest(_both_ways(pairs)).where(F.col("b") > F.col("a"))
-    out = larger.select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
-    return _undirected(out)
-
+def _first_near(pairs: DataFrame, step: int) -> DataFrame:
+    """``(id, near)`` of every vertex in ``pairs``: which of the vertices at most two
+    links away comes first in an order that each step draws anew."""
 
-def small_star(pairs: DataFrame) -> DataFrame:
-    """Connect ``u`` and its smaller neighbours to the smallest of them."""
-    linked = _with_smallest(pairs)
-    return _undirected(linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")))
+    def placed(vertex: str) -> Column:
+        return F.struct(F.xxhash64(vertex, F.lit(step)).alias("place"), F.col(vertex).alias("id"))
 
-
-def is_star_forest(pairs: DataFrame) -> bool:
-    """True when every component is a star around its smallest vertex: no
-    vertex has both a smaller neighbour and more than one neighbour."""
-    s = _both_ways(pairs).groupBy("a").agg(F.min("b").alias("lo"), F.count(F.lit(1)).alias("deg"))
-    return s.where((F.col("lo") < F.col("a")) & (F.col("deg") > 1)).limit(1).count() == 0
+    links = _both_ways(pairs)
+    first = links.groupBy("a").agg(F.min(placed("b")).alias("first"))
+    first = first.select(F.col("a").alias("b"), F.least("first", placed("a")).alias("first"))
+    # A neighbour's first one is never behind the vertex itself or its own first one.
+    return links.join(first, "b").groupBy(F.col("a").alias("id")).agg(F.min("first")["id"].alias("near"))
 
 
 def connected_components(
     vertices: DataFrame, edges: DataFrame, persist: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """``(id, label)``: the smallest vertex id of each connected component of
-    the undirected graph, by alternating large-star and small-star steps
-    until the pairs form stars (Kiveris et al., 2014). The number of steps
-    grows with the logarithm of the component size, not its diameter.
+    the undirected graph, by contraction (Bögeholz, Brand and Todor, 2020).
+
+    In each step every vertex is merged into the first one near it in a random
+    order, until no edge is left. At most two thirds of the vertices are expected
+    to remain, whatever the graph's shape, and few around hubs, so all later steps
+    together take little more than the first. Then the merges are followed backwards.
     """
     pairs = persist(_undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), 0)
-    step = 0
-    while not is_star_forest(pairs):
-        step += 1
-        pairs = persist(small_star(large_star(pairs)), step)
-    centre = _both_ways(pairs).groupBy("a").agg(F.min("b").alias("lo"))
-    return vertices.join(centre, vertices["id"] == centre["a"], "left").select(
-        "id", F.least(F.col("id"), F.coalesce(F.col("lo"), F.col("id"))).alias("label")
-    )
+    merges: list[DataFrame] = []
+    while not pairs.isEmpty():
+        merges.append(persist(_first_near(pairs, len(merges)), len(merges)))
+        for end in ("a", "b"):
+            pairs = pairs.join(merges[-1].withColumnRenamed("id", end), end).drop(end).withColumnRenamed("near", end)
+        pairs = persist(_undirected(pairs), len(merges))
+    if not merges:
+        return vertices.select("id", F.col("id").alias("label"))
+    members = merges.pop().withColumnRenamed("near", "root")
+    while merges:
+        later = members.withColumnRenamed("id", "near")
+        merged = merges.pop().join(later, "near", "left")
+        members = persist(merged.select("id", F.coalesce("root", "near").alias("root")), len(merges))
+    smallest = members.groupBy("root").agg(F.min("id").alias("label"))
+    labels = members.join(smallest, "root").select("id", "label")
+    return vertices.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 # ---------------------------------------------------------------- reports

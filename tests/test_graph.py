@@ -157,6 +157,21 @@ def test_long_chain_components(spark):
     assert set(got.values()) == {0} and len(got) == 201
 
 
+def test_links_between_components_parts_shrink_with_each_step(spark):
+    links = spark.range(300).selectExpr("id as src", "id + 1 as dst")
+    left = []
+
+    def persist(table, step):
+        table = table.localCheckpoint()
+        if table.columns == ["a", "b"]:
+            left.append(table.count())
+        return table
+
+    labels = gr.connected_components(spark.range(301), links, persist).collect()
+    assert len(labels) == 301 and {r.label for r in labels} == {0}
+    assert left[0] == 300 and left[-1] == 0 and sum(left) < 2.5 * left[0]
+
+
 def test_snapshots_and_resume(spark, tmp_dir):
     texts = random_graph(11)
     jobs.label_propagation(spark, lines(spark, texts), 2, "keep", f"{tmp_dir}/state")
