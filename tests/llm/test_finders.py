@@ -101,3 +101,13 @@ def test_ordinary_words_are_learned_from_whole_texts(spark, make_docs):
     _, model = secret_scan.learn_formats(spark, make_docs(texts))
     assert model.totals[""] == 4 * len(words)
     assert model.after["ba"] == dict.fromkeys("prstvwxyz", 1)
+
+
+def test_formats_are_learned_from_all_credentials(spark, make_docs):
+    draw = random.Random(5)
+    texts = [f"token = {'q' if k % 2 else 'z'}{''.join(draw.choice('0123456789') for _ in range(11))}" for k in range(3000)]
+    (learned,), _ = secret_scan.learn_formats(spark, make_docs(texts))
+    assert learned.visits[0] >= 3000 and sum(learned.endings) == 3000
+    assert learned.taken[0]["q"] == learned.taken[0]["z"] == 1500
+    scores = sorted(learned.score(text.removeprefix("token = ")) for text in texts)
+    assert scores[60] - secret_scan.SCORE_STEP <= learned.threshold <= scores[60]
