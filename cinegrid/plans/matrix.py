@@ -59,29 +59,37 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_in_order(grids: DataFrame, path: str, layout: str) -> None:
+#: A dense block is some 60,000 characters of text, nearly all of them zeros.
+COMPRESSION = "gzip"
+#: Compressed files are read whole by one task each.
+RECORDS_PER_FILE = 10_000
+
+
+def _write_in_order(grids: DataFrame, path: str, layout: str, compression: str) -> None:
     make = mx.tsv_block_record if layout == "tsv" else mx.tuple_block_record
     records = grids.select(make(F.col("bi"), F.col("bj"), F.col("grid")).alias("record"))
     # The text writer ends every record with a line feed; the record already
     # ends with one, so drop it from the value.
     value = F.expr("substring(record, 1, length(record) - 1)")
-    records.select(value.alias("value")).write.mode("errorifexists").text(path)
+    writer = records.select(value.alias("value")).write.mode("errorifexists").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.text(path, compression=compression)
 
 
-def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols: int = mx.BLOCK_COLS) -> None:
+def write_block_records(blocks: DataFrame, path: str, layout: str = "tsv", cols: int = mx.BLOCK_COLS, compression: str = "none") -> None:
     """Write one text record per stored block, ascending by ``(bi, bj)``; ``cols``
     is the block width. If the cells are at hand, :func:`write_cell_records` sorts
     those instead."""
     in_order = blocks.select("bi", "bj", "data").orderBy("bi", "bj")
-    _write_in_order(in_order.select("bi", "bj", mx.grid_text(F.col("data"), cols).alias("grid")), path, layout)
+    _write_in_order(in_order.select("bi", "bj", mx.grid_text(F.col("data"), cols).alias("grid")), path, layout, compression)
 
 
-def write_cell_records(cells: DataFrame, path: str, layout: str = "tsv") -> None:
+def write_cell_records(cells: DataFrame, path: str, layout: str = "tsv", compression: str = "none") -> None:
     """Write the blocks of distinct cells ``(i, j, v)`` as text records in order.
 
     The sparse cells are sorted, and each block is built and printed once.
+    ``compression`` is one of Spark's for text files.
     """
-    _write_in_order(mx.to_grids(cells), path, layout)
+    _write_in_order(mx.to_grids(cells), path, layout, compression)
 
 
 def read_block_records(spark: SparkSession, path: str, layout: str = "tsv") -> DataFrame:
@@ -283,14 +291,14 @@ def block_add_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def block_text_sink_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "block_text_sink_tsv")
     summed = mx.sparse_sum(*_operands(spark, tables_dir))
-    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tsv")
+    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tsv", COMPRESSION)
     return read_block_records(spark, f"{run}/blocks", "tsv")
 
 
 def block_text_sink_tuple(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "block_text_sink_tuple")
     summed = mx.sparse_sum_shared_blocks(*_operands(spark, tables_dir))
-    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tuple")
+    write_cell_records(stored(spark, summed, f"{run}/cells"), f"{run}/blocks", "tuple", COMPRESSION)
     return read_block_records(spark, f"{run}/blocks", "tuple")
 
 

@@ -255,3 +255,16 @@ def test_grids_are_printed_where_blocks_are_built(spark):
     assert [tuple(r) for r in grids.collect()] == [(0, 0, "\t0.000\t12.500\n\t0.000\t0.000\n"), (1, 0, "\t0.000\t0.000\n\t0.000\t0.000\n")]
     # Dense blocks never travel in the large batches of a column function.
     assert "ArrowEvalPython" not in grids._jdf.queryExecution().executedPlan().toString()
+
+
+def folder_bytes(path):
+    return sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path))
+
+
+def test_text_of_blocks_is_compressed(spark, tmp_dir):
+    cells = spark.createDataFrame([(100 * k, 7, k / 4) for k in range(40)], "i int, j int, v double")
+    jobs.write_cell_records(cells, f"{tmp_dir}/plain", "tsv")
+    jobs.write_cell_records(cells, f"{tmp_dir}/small", "tsv", jobs.COMPRESSION)
+    assert 20 * folder_bytes(f"{tmp_dir}/small") < folder_bytes(f"{tmp_dir}/plain")
+    plain, small = (sorted(map(tuple, jobs.read_block_records(spark, f"{tmp_dir}/{name}").collect())) for name in ("plain", "small"))
+    assert len(plain) == 40 and plain == small
