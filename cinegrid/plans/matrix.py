@@ -121,15 +121,15 @@ def run_matrix_add_outer(
 
     Writes rejected lines to ``quarantine_path``, each operand's dense blocks
     to its blocks path, and the summed blocks as tab-separated grids to
-    ``output_path``. Returns the sparse sum: one ``(i, j, v)`` row per cell
-    held by M or N.
+    ``output_path``, in text files compressed by gzip. Returns the sparse sum:
+    one ``(i, j, v)`` row per cell held by M or N.
     """
     m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
     save_blocks(mx.to_blocks(m, keys=()), m_blocks_path)
     save_blocks(mx.to_blocks(n, keys=()), n_blocks_path)
     # Cells are added before they become dense: only sparse rows are joined up.
     summed = stored(spark, mx.sparse_sum(m, n), new_run_dir(spark, "matrix_sum"))
-    write_cell_records(summed, output_path, "tsv")
+    write_cell_records(summed, output_path, "tsv", COMPRESSION)
     return summed
 
 
@@ -141,13 +141,14 @@ def run_matrix_add_inner(
     quarantine_path: str,
     order_col: str = "line_id",
 ) -> DataFrame:
-    """M + N over the blocks both operands touch, written as tuple-style grids.
+    """M + N over the blocks both operands touch, written as tuple-style
+    grids in text files compressed by gzip.
 
     Returns the sparse sum over the kept blocks.
     """
     m, n = _parse_operands(spark, m_lines, n_lines, quarantine_path, order_col)
     kept = stored(spark, mx.sparse_sum_shared_blocks(m, n), new_run_dir(spark, "matrix_sum"))
-    write_cell_records(kept, output_path, "tuple")
+    write_cell_records(kept, output_path, "tuple", COMPRESSION)
     return kept
 
 

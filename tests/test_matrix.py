@@ -268,3 +268,11 @@ def test_text_of_blocks_is_compressed(spark, tmp_dir):
     assert 20 * folder_bytes(f"{tmp_dir}/small") < folder_bytes(f"{tmp_dir}/plain")
     plain, small = (sorted(map(tuple, jobs.read_block_records(spark, f"{tmp_dir}/{name}").collect())) for name in ("plain", "small"))
     assert len(plain) == 40 and plain == small
+
+
+def test_sum_is_written_compressed(spark, tmp_dir):
+    m, n = (spark.createDataFrame([(k, f"{100 * k},{j},1.5") for k in range(40)], "line_id long, line string") for j in (3, 5))
+    jobs.run_matrix_add_outer(spark, m, n, *(f"{tmp_dir}/{name}" for name in ("m", "n", "sum", "rejected")))
+    records = jobs.read_block_records(spark, f"{tmp_dir}/sum").collect()
+    assert [(r.bi, r.bj) for r in sorted(records)] == [(k, 0) for k in range(40)]
+    assert 20 * folder_bytes(f"{tmp_dir}/sum") < sum(len(r.record) for r in records)
