@@ -87,27 +87,35 @@ def read_user_scores(spark: SparkSession, results_path: str) -> DataFrame:
 # ---------------------------------------------------------------- histogram
 
 
+#: Users are kept in this many groups, each one row of streaming state. A
+#: checkpoint is bound to the number.
+USER_GROUPS = 1024
+
+
 def _score_moves(key, batches, state):
-    """Per user, fold the new events into the running ``(ratings, total)``
-    kept in streaming state and emit the user's old and new score (the old
-    one null for a new user). Scores are ``(total / ratings) * 10``
+    """Fold a group's new events into its users' running ``(ratings, total)``
+    kept in streaming state, and emit the old and new score of each user who has
+    events (the old one null for a new user). Scores are ``(total / ratings) * 10``
     truncated, in double precision, as in the batch job."""
+    import numpy as np
     import pandas as pd
 
-    ratings, total = state.get if state.exists else (0, 0)
-    old = int((total / ratings) * 10) if ratings else None
-    for pdf in batches:
-        ratings += len(pdf)
-        total += int(pdf["rating"].sum())
-    state.update((ratings, total))
-    yield pd.DataFrame({"user_id": [key[0]], "old_score": [old], "new_score": [int((total / ratings) * 10)]})
+    users, ratings, total = (np.frombuffer(column, np.int64) for column in (state.get if state.exists else (b"", b"", b"")))
+    before = pd.DataFrame({"ratings": ratings, "total": total}, index=users)
+    added = [events.groupby("user_id")["rating"].agg(ratings="size", total="sum") for events in batches]
+    after = pd.concat([before, *added]).groupby(level=0).sum()
+    state.update(tuple(column.to_numpy(np.int64).tobytes() for column in (after.index, after["ratings"], after["total"])))
+    moved = pd.concat(added).index.unique()
+    old, new = ((totals["total"] / totals["ratings"] * 10) // 1 for totals in (before.reindex(moved), after.loc[moved]))
+    yield pd.DataFrame({"old_score": old.astype("Int32"), "new_score": new.astype("Int32")})
 
 
 def run_streaming_rating_histogram(spark: SparkSession, events: DataFrame, movies: DataFrame, state_path: str, checkpoint: str, available_now: bool = True):
     """Keep the users-per-score histogram current.
 
     Each user's running ``(ratings, total)`` lives in Spark's keyed streaming
-    state (``applyInPandasWithState``), which emits, per micro-batch, only
+    state (``applyInPandasWithState``), where a row holds a group of users: calling
+    Python once a user would take most of the time. It emits, per micro-batch, only
     the users whose events arrived, with their old and new score. The sink
     moves each such user out of the old bucket and into the new one and
     saves the (small) histogram as the batch's version, so a batch's work is
@@ -115,18 +123,19 @@ def run_streaming_rating_histogram(spark: SparkSession, events: DataFrame, movie
     """
     hist_path = f"{state_path}/histogram"
     unique = clean_stream(events, movies).dropDuplicates(["event_id"]).select("user_id", "rating")
-    moves = unique.groupBy("user_id").applyInPandasWithState(
+    grouped = unique.withColumn("users", F.pmod(F.hash("user_id"), F.lit(USER_GROUPS)))
+    moves = grouped.groupBy("users").applyInPandasWithState(
         _score_moves,
-        outputStructType="user_id int, old_score int, new_score int",
-        stateStructType="ratings long, total long",
+        outputStructType="old_score int, new_score int",
+        stateStructType="users binary, ratings binary, total binary",
         outputMode="update",
         timeoutConf="NoTimeout",
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.select(F.col("new_score").alias("score"), F.lit(1).alias("d")).unionByName(
-            batch.where(F.col("old_score").isNotNull()).select(F.col("old_score").alias("score"), F.lit(-1).alias("d"))
-        )
+        # Both buckets come from one pass: reading the batch twice would compute it twice.
+        buckets = F.create_map(F.lit(1), "new_score", F.lit(-1), "old_score")
+        delta = batch.select(F.explode(buckets).alias("d", "score")).where(F.col("score").isNotNull()).select("score", "d")
         older = [b for b in committed_batches(spark, hist_path) if b < batch_id]
         if older:
             last = spark.read.parquet(f"{hist_path}/batch_id={older[-1]}").select("score", F.col("users").alias("d"))

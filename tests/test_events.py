@@ -352,3 +352,17 @@ def test_months_over_many_tasks(spark):
         want[month] = (len(own), len({r[1] for r in own}), len({r[2] for r in own}), sum(r[3] for r in own) / len(own))
     assert {r.month: tuple(r)[1:] for r in got.collect()} == want
     assert ", 37), REPARTITION_BY_NUM" in plan(got) and "Expand" not in plan(got)
+
+
+def test_histogram_state_holds_users_in_groups(spark, tmp_dir):
+    for batch, rating in enumerate((2, 5)):
+        rows = spark.range(3000).selectExpr(
+            f"id + {3000 * batch} AS event_id", "cast(id AS int) AS user_id", "1 AS movie_id", f"{rating} AS rating",
+            "date'2024-01-01' AS rated_on", "timestamp'2024-01-02 00:00:00' AS ingested_at", "'web' AS source",
+        )
+        rows.where(f"user_id < {3000 - 1000 * batch}").write.mode("append").parquet(f"{tmp_dir}/events")
+        feed = streams.event_stream(spark, f"{tmp_dir}/events")
+        query = streams.run_streaming_rating_histogram(spark, feed, movies(spark), f"{tmp_dir}/state", f"{tmp_dir}/checkpoint")
+        used = [p for p in query.recentProgress if p["numInputRows"]][-1]["stateOperators"]
+        assert min(operator["numRowsTotal"] for operator in used) <= streams.USER_GROUPS
+    assert {tuple(r) for r in streams.read_histogram(spark, f"{tmp_dir}/state").collect()} == {(2.0, 1000), (3.5, 2000)}
