@@ -1,12 +1,15 @@
 """Audience segments: users grouped by their taste in genres.
 
-A taste is one number per genre, a user's preference or 0. Spark's k-means finds
-the centres; users are then given to the nearest one where they are, without a
+A taste is one number per genre, a user's preference or 0. Spark's k-means begins
+several runs, which then settle together, so that one pass over the tastes moves the
+centres of all of them; users are then given to the nearest one where they are, without a
 shuffle, so that equal tastes always share a segment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 SEGMENTS = 8
 RUNS = 6
 MAX_ITERATIONS = 60
+TOLERANCE = 1e-3
 
 
 def genre_names(profile: DataFrame) -> list[str]:
@@ -34,23 +38,52 @@ def user_tastes(profile: DataFrame, genres: list[str]) -> DataFrame:
     return users.select("user_id", F.array(*taste).alias("taste"))
 
 
+def _near_totals(centres: np.ndarray):
+    """Per run and centre: the number of users nearest to it, the sum of their
+    squared distances and the sum of their tastes, as one row of numbers."""
+
+    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        runs, k, genres = centres.shape
+        totals = np.zeros((runs, k, 2 + genres))
+        for part in parts:
+            if part.empty:
+                continue
+            points, users = np.stack(part["taste"].to_numpy()), part["users"].to_numpy()
+            lengths = (points**2).sum(axis=1)
+            for run, own in enumerate(centres):
+                squares = (own**2).sum(axis=1) - 2 * points @ own.T
+                near = squares.argmin(axis=1)
+                distance = np.maximum(squares[np.arange(len(near)), near] + lengths, 0)
+                weights = np.where(near[:, None] == np.arange(k), users[:, None], 0.0)
+                totals[run] += np.column_stack([weights.sum(axis=0), weights.T @ distance, weights.T @ points])
+        yield pd.DataFrame({"run": np.repeat(np.arange(runs), k), "centre": np.tile(np.arange(k), runs), "totals": list(totals.reshape(runs * k, -1))})
+
+    return add_up
+
+
 def taste_centres(tastes: DataFrame, k: int = SEGMENTS, runs: int = RUNS) -> np.ndarray:
     """The best ``k`` centres of several k-means runs, or every distinct taste if
     there are no more than ``k``. Equal tastes are counted first and weigh as many."""
-    kinds = tastes.groupBy("taste").agg(F.count("*").cast("double").alias("users"))
+    kinds = tastes.groupBy("taste").agg(F.count("*").cast("double").alias("users")).persist()
     few = [r.taste for r in kinds.select("taste").limit(k + 1).collect()]
     if len(few) <= k:
+        kinds.unpersist()
         return np.array(few)
-    rows = kinds.select(array_to_vector("taste").alias("features"), "users").persist()
-    best = None
-    for seed in range(runs):
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, weightCol="users").fit(rows)
-        # A run that lost a centre is only taken if all did.
-        result = (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost)
-        if best is None or result < best[0]:
-            best = (result, np.array(model.clusterCenters()))
-    rows.unpersist()
-    return best[1]
+    rows = kinds.select(array_to_vector("taste").alias("features"), "users")
+    begun = [KMeans(k=k, seed=seed, maxIter=1, weightCol="users").fit(rows).clusterCenters() for seed in range(runs)]
+    # Fewer centres than asked for come out where some were alike.
+    centres = np.array([[*own, *[own[0]] * (k - len(own))] for own in begun])
+    for _ in range(MAX_ITERATIONS):
+        near = kinds.mapInPandas(_near_totals(centres), "run int, centre int, totals array<double>")
+        summed = near.groupBy("run", "centre").agg(vector_to_array(Summarizer.sum(array_to_vector("totals"))).alias("totals"))
+        totals = np.array([r.totals for r in sorted(summed.collect())]).reshape(runs, k, -1)
+        users, before = totals[:, :, :1], centres
+        centres = np.where(users > 0, totals[:, :, 2:] / np.maximum(users, 1), before)
+        if ((centres - before) ** 2).sum(axis=2).max() <= TOLERANCE**2:
+            break
+    kinds.unpersist()
+    # A run that lost a centre is only taken if all did.
+    return centres[min(range(runs), key=lambda run: (-(users[run] > 0).sum(), totals[run, :, 1].sum()))]
 
 
 def nearest_centre(tastes: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -1,8 +1,10 @@
 """Audience segments against plain k-means runs, on made-up users."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from cinegrid.operators.segments import _near_totals
 from cinegrid.plans.ratings import run_audience_segments
 
 SCHEMA = "user_id int, genre string, ratings long, mean_rating double, preference double"
@@ -39,3 +41,16 @@ def test_few_tastes_and_no_users(spark, tmp_dir):
     got = run_audience_segments(spark, spark.createDataFrame(rows, SCHEMA), f"{tmp_dir}/few").collect()
     assert {(r.segment, r.user_id % 3 == 0, r.distance) for r in got} == {(1, False, 0.0), (2, True, 0.0)}
     assert run_audience_segments(spark, spark.createDataFrame([], SCHEMA), f"{tmp_dir}/none").count() == 0
+
+
+def test_one_pass_serves_all_runs():
+    draw = np.random.default_rng(2)
+    points, users, centres = draw.normal(size=(50, 3)), draw.integers(1, 5, 50).astype(float), draw.normal(size=(4, 5, 3))
+    table = pd.DataFrame({"taste": list(points), "users": users})
+    (got,) = _near_totals(centres)(iter([table[:20], table[20:20], table[20:]]))
+    squares = ((points[None, :, None] - centres[:, None]) ** 2).sum(axis=3)
+    for run, centre, totals in got.itertuples(index=False):
+        near = squares[run].argmin(axis=1) == centre
+        want = [users[near].sum(), (users * squares[run, :, centre])[near].sum(), *(users[near] @ points[near])]
+        assert np.allclose(totals, want)
+    assert len(got) == 20
